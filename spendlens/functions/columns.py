@@ -88,5 +88,6 @@ def series_keys(df: DataFrame, by: Sequence[str]) -> tuple[DataFrame, list[str]]
     return df.withColumn(ALL_KEY, F.lit(True)), [ALL_KEY]
 
 
-def drop_series_key(df: DataFrame) -> DataFrame:
-    return df.drop(ALL_KEY) if ALL_KEY in df.columns else df
+def drop_series_key(df: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Undo :func:`series_keys`: drop the constant key if ``by`` was empty."""
+    return df.drop(ALL_KEY) if not by and ALL_KEY in df.columns else df

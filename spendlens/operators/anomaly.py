@@ -49,7 +49,7 @@ def recent_baseline(
         F.min("daily_spend").alias("min_spend"),
         F.max("daily_spend").alias("max_spend"),
     )
-    return drop_series_key(out)
+    return drop_series_key(out, by)
 
 
 def weekday_baseline(daily: DataFrame, by: Sequence[str] = ("project_id",), min_samples: int = 2) -> DataFrame:
@@ -159,7 +159,7 @@ def score_anomalies(
         v["message"].alias("message"),
         F.coalesce(F.col("baseline_days"), F.lit(0)).alias("baseline_days"),
     )
-    return drop_series_key(out)
+    return drop_series_key(out, by)
 
 
 def anomaly_history(
@@ -204,4 +204,4 @@ def anomaly_history(
         F.col("__n").cast("int").alias("baseline_days"),
         *rounded_verdict_columns(F.col("daily_spend"), F.col("__mean"), v)[1:],
     )
-    return drop_series_key(out)
+    return drop_series_key(out, by)

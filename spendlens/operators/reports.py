@@ -121,7 +121,7 @@ def service_share(lines: DataFrame, as_of, by: Sequence[str] = ("project_id",))
         .where(F.col("gross").isNotNull())
         .select(*keys, "service_name", money("gross").alias("total_cost"), "percentage_of_total")
     )
-    return drop_series_key(out)
+    return drop_series_key(out, by)
 
 
 def today_spend(skus: DataFrame, by: Sequence[str] = ("project_id",), top_n: int | None = None) -> DataFrame:
@@ -143,7 +143,7 @@ def cost_velocity(hourly: DataFrame, by: Sequence[str] = ("project_id",), preced
     out = hourly.withColumn("rolling_24h_avg", F.avg("hourly_spend").over(w)).withColumn(
         "rolling_24h_stddev", F.stddev_samp("hourly_spend").over(w)
     )
-    return drop_series_key(out)
+    return drop_series_key(out, by)
 
 
 def _asc(cols: Sequence[str]) -> list[Column]:
@@ -221,4 +221,4 @@ def remediation_target(lines: DataFrame, as_of, by: Sequence[str] = ("project_id
         F.coalesce("resource_name", F.lit("unknown")).alias("target_resource"),
         F.coalesce(money("cost"), F.lit(0.0)).alias("target_cost"),
     )
-    return drop_series_key(out)
+    return drop_series_key(out, by)

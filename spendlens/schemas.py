@@ -187,6 +187,38 @@ CONTRIBUTORS = ArrayType(
     )
 )
 
+OUTBOX = StructType(
+    [
+        StructField("check_hour", TimestampType()),
+        StructField("project_id", StringType()),
+        StructField("recipient", StringType()),
+        StructField("badge", StringType()),
+        StructField("severity", StringType()),
+        StructField("month_total", DoubleType()),
+        StructField("budget_percent", DoubleType()),
+        StructField("contributors", CONTRIBUTORS),
+        StructField("target_resource", StringType()),
+        StructField("estimated_savings", DoubleType()),
+    ]
+)
+
+CHECKS = StructType(
+    [
+        StructField("project_id", StringType()),
+        StructField("month_total", DoubleType()),
+        StructField("today_spend", DoubleType()),
+        StructField("baseline", DoubleType()),
+        StructField("z_score", DoubleType()),
+        StructField("deviation_percent", DoubleType()),
+        StructField("is_anomaly", BooleanType()),
+        StructField("severity", StringType()),
+        StructField("budget_limit", DoubleType()),
+        StructField("budget_exceeded", BooleanType()),
+        StructField("budget_percent", DoubleType()),
+        StructField("check_hour", TimestampType()),
+    ]
+)
+
 TABLES = {
     "billing_export": BILLING,
     "project_budgets": BUDGETS,
