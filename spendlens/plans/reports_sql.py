@@ -91,8 +91,7 @@ VERDICT_Z = """CASE WHEN COALESCE(n, 0) < 3 THEN 0.0
      WHEN flat THEN CASE WHEN cur > m THEN 5.0 ELSE 0.0 END
      ELSE (cur - m) / s END"""
 VERDICT_DEV = "CASE WHEN COALESCE(n, 0) >= 3 AND m > 0 THEN (cur - m) / m * 100 ELSE 0.0 END"
-VERDICT_OUT = """round_even(cur, 2) AS current,
-       CASE WHEN COALESCE(n, 0) >= 3 THEN round_even(m, 2) ELSE 0.0 END AS baseline,
+VERDICT_REST = """CASE WHEN COALESCE(n, 0) >= 3 THEN round_even(m, 2) ELSE 0.0 END AS baseline,
        round_even(z, 2) AS z_score,
        round_even(dev, 1) AS deviation_percent,
        COALESCE(n, 0) >= 3 AND z > 2.5 AS is_anomaly,
@@ -100,6 +99,7 @@ VERDICT_OUT = """round_even(cur, 2) AS current,
             WHEN NOT (z > 2.5) THEN 'normal'
             WHEN z > 3 THEN 'critical' WHEN z > 2.5 THEN 'high' WHEN z > 2 THEN 'medium'
             ELSE 'low' END AS severity"""
+VERDICT_OUT = "round_even(cur, 2) AS current,\n       " + VERDICT_REST
 
 CURRENT_MONTH_TOTAL_SQL = PRELUDE + """
 SELECT COALESCE(CAST(SUM(cost) AS DOUBLE), 0.0) AS month_total FROM mtd WHERE cost > 0
@@ -186,7 +186,7 @@ joined AS (
 ),
 scored AS (SELECT *, {VERDICT_Z} AS z, {VERDICT_DEV} AS dev FROM joined)
 SELECT {keys}, date, round_even(cur, 2) AS current, CAST(COALESCE(n, 0) AS INTEGER) AS baseline_days,
-       {VERDICT_OUT.split("AS current,", 1)[1]}
+       {VERDICT_REST}
 FROM scored
 """
 
