@@ -86,6 +86,11 @@ def issue_grants(alerts: DataFrame, as_of, ttl_hours: int = 4) -> DataFrame:
 
 def with_grants(requests: DataFrame, grants: DataFrame) -> DataFrame:
     """Requests (one per id) with their grant's claims; a missing grant gives nulls."""
+    return join_grants(distinct_requests(requests), grants)
+
+
+def join_grants(requests: DataFrame, grants: DataFrame) -> DataFrame:
+    """Requests with their grant's claims (grant columns renamed where they clash)."""
     g = grants.select(
         "grant_id",
         "project_id",
@@ -96,7 +101,7 @@ def with_grants(requests: DataFrame, grants: DataFrame) -> DataFrame:
         "issued_at",
         "expires_at",
     )
-    return distinct_requests(requests).join(g, "grant_id", "left")
+    return requests.join(g, "grant_id", "left")
 
 
 def validation_status(granted: DataFrame) -> DataFrame:
@@ -266,29 +271,30 @@ def _sessions(candidates: DataFrame, width: int) -> DataFrame:
 
 
 def _admit_batches(limit: int, width: int):
-    """Admit rows sorted by user, session, time and id, carrying at most ``limit`` times."""
+    """Admit rows sorted by user, session, time and id, carrying at most ``limit`` times.
+
+    Forced rows were admitted earlier (for example by a stream before a
+    restart): they are kept admitted and use quota.
+    """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         key = None
         recent: list[int] = []
         for pdf in batches:
-            users = pdf["__user"].tolist()
-            sessions = pdf["__session"].tolist()
-            times = pdf["__t"].tolist()
-            quota = pdf["__quota"].tolist()
             limited = []
-            for user, session, t, uses in zip(users, sessions, times, quota):
+            rows = zip(pdf["__user"].tolist(), pdf["__session"].tolist(), pdf["__t"].tolist(),
+                       pdf["__quota"].tolist(), pdf["__forced"].tolist())
+            for user, session, t, uses, forced in rows:
                 if (user, session) != key:
                     key = (user, session)
                     recent = []
-                if len(recent) >= limit and recent[-limit] > t - width:
+                if not forced and len(recent) >= limit and recent[-limit] > t - width:
                     limited.append(True)
                     continue
                 limited.append(False)
-                if uses:
+                if uses or forced:
                     recent.append(t)
-                    if len(recent) > limit:
-                        recent.pop(0)
+                    del recent[:-limit]
             yield pd.DataFrame({"request_id": pdf["request_id"], "limited": limited})
 
     return run
@@ -301,6 +307,7 @@ def admit_in_order(
     window_hours: int = 1,
     user: str = "user_email",
     ts: str = "request_ts",
+    forced: str | None = None,
 ) -> DataFrame:
     """Adds ``limited``: refused because ``limit`` earlier admissions of the user fall in the hour.
 
@@ -309,7 +316,8 @@ def admit_in_order(
     ``(t - 1 h, t]``; refused requests and those whose ``uses_quota`` column is
     false use none. This is a recurrence, so each session runs in order in one
     task, streamed in Arrow batches with at most ``limit`` times of state;
-    sessions of one user run in parallel.
+    sessions of one user run in parallel. Rows whose ``forced`` column is true
+    are earlier admissions that seed the limit.
     """
     width = window_hours * MICROS_PER_HOUR
     quota = F.lit(True) if uses_quota is None else F.coalesce(F.col(uses_quota), F.lit(False))
@@ -318,6 +326,7 @@ def admit_in_order(
         F.col(user).alias("__user"),
         F.unix_micros(ts).alias("__t"),
         quota.alias("__quota"),
+        (F.lit(False) if forced is None else F.coalesce(F.col(forced), F.lit(False))).alias("__forced"),
     )
     sessions = _sessions(slim, width)
     ordered = sessions.repartition("__user", "__session").sortWithinPartitions(
@@ -337,6 +346,37 @@ def eligible_for_admission(granted: DataFrame) -> DataFrame:
     )
 
 
+def stage_decisions(
+    validated: DataFrame,
+    inventory: DataFrame,
+    tags=PROTECTED_TAGS,
+    default_zone: str = DEFAULT_ZONE,
+) -> DataFrame:
+    """Row-wise steps of a decision: lookup and protection; ``pre_status`` is the
+    status when one of them (or the token check) already decides the request,
+    else null. Works on batch and streaming requests alike.
+    """
+    resolved = resolve_instances(validated, inventory, default_zone)
+    reason = protection_reason(F.col("instance_labels"), tags)
+    pre = (
+        F.when(F.col("validation") != "valid", F.col("validation"))
+        .when(F.col("instance_id").isNull(), F.lit("not_found"))
+        .when(reason.isNotNull(), F.lit("blocked"))
+    )
+    return resolved.withColumn("protection_reason", reason).withColumn("pre_status", pre)
+
+
+def final_status(limited, dry_run: bool):
+    """Status after the row-wise steps: rate limit, already stopped, dry run or approved."""
+    return F.coalesce(
+        F.col("pre_status"),
+        F.when(limited, F.lit("rate_limited"))
+        .when(F.col("status") == "TERMINATED", F.lit("already_stopped"))
+        .when(F.lit(dry_run), F.lit("dry_run"))
+        .otherwise(F.lit("approved")),
+    )
+
+
 def decide_actions(
     requests: DataFrame,
     grants: DataFrame,
@@ -352,15 +392,7 @@ def decide_actions(
     that pass them enter the ordered rate limit, and only approvals use quota,
     so in a dry run nothing is limited and no ordered pass runs at all.
     """
-    granted = validation_status(with_grants(requests, grants))
-    resolved = resolve_instances(granted, inventory, default_zone)
-    reason = protection_reason(F.col("instance_labels"), tags)
-    pre = (
-        F.when(F.col("validation") != "valid", F.col("validation"))
-        .when(F.col("instance_id").isNull(), F.lit("not_found"))
-        .when(reason.isNotNull(), F.lit("blocked"))
-    )
-    staged = resolved.withColumn("protection_reason", reason).withColumn("pre_status", pre)
+    staged = stage_decisions(validation_status(with_grants(requests, grants)), inventory, tags, default_zone)
     if dry_run:
         decided = staged.withColumn("limited", F.lit(False))
     else:
@@ -370,14 +402,9 @@ def decide_actions(
         limited = admit_in_order(candidates.select("request_id", "user_email", "request_ts", "__uses_quota"),
                                  "__uses_quota", limit)
         decided = staged.join(limited.select("request_id", "limited"), "request_id", "left")
-    final = F.coalesce(
-        F.col("pre_status"),
-        F.when(F.col("limited"), F.lit("rate_limited"))
-        .when(F.col("status") == "TERMINATED", F.lit("already_stopped"))
-        .when(F.lit(dry_run), F.lit("dry_run"))
-        .otherwise(F.lit("approved")),
+    return decided.withColumn("decision", final_status(F.col("limited"), dry_run)).withColumn(
+        "dry_run", F.lit(dry_run)
     )
-    return decided.withColumn("decision", final).withColumn("dry_run", F.lit(dry_run))
 
 
 def check_safety(decisions: DataFrame, threshold: float = 100.0) -> DataFrame:
