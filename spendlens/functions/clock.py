@@ -42,3 +42,8 @@ def as_of_from(value: AsOf | datetime | str) -> AsOf:
 def end_of_hour(hour: datetime) -> datetime:
     """The last microsecond of the hour starting at ``hour``."""
     return hour + timedelta(hours=1) - timedelta(microseconds=1)
+
+
+def from_micros(micros: int) -> datetime:
+    """A naive UTC datetime from microseconds since the epoch."""
+    return datetime(1970, 1, 1) + timedelta(microseconds=micros)

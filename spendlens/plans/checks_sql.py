@@ -4,10 +4,15 @@ Built on the report prelude: the check time is the end of the newest usage
 hour; ``win30`` holds the trailing thirty days of shards and ``mtd`` the month.
 """
 
-from spendlens.plans.reports_sql import PRELUDE, VERDICT_DEV, VERDICT_REST, VERDICT_Z
+from spendlens.plans.reports_sql import CLOCK_LATEST_EXPORT, PRELUDE, VERDICT_DEV, VERDICT_REST, VERDICT_Z, prelude
 
-# Per project: month total, today's charges (cur) and baseline statistics.
-_PROJECT_SCORES = PRELUDE + """,
+
+def project_scores(start: str) -> str:
+    """Per project: month total, today's charges, verdict, budget and message."""
+    return start + _PROJECT_SCORES_BODY
+
+
+_PROJECT_SCORES_BODY = """,
 series AS (
   SELECT project_id,
          COALESCE(CAST(SUM(CASE WHEN shard_date >= (SELECT month_start FROM clock) AND cost > 0 THEN cost END)
@@ -50,12 +55,16 @@ checks AS (
 )
 """
 
-PROJECT_COST_CHECK_SQL = _PROJECT_SCORES + """
+_PROJECT_SCORES = project_scores(PRELUDE)
+
+_CHECK_COLUMNS = """
 SELECT project_id, month_total, today_spend, baseline, z_score, deviation_percent, is_anomaly, severity,
        budget_limit, budget_exceeded, budget_percent
 FROM checks
 """
 
+PROJECT_COST_CHECK_SQL = _PROJECT_SCORES + _CHECK_COLUMNS
+
 ANOMALY_SCORES_SQL = _PROJECT_SCORES + """
 SELECT project_id, today_spend AS current, baseline, z_score, deviation_percent, is_anomaly, severity,
        threshold, message
@@ -168,3 +177,6 @@ SELECT project_id, date, month_total, month_total > lim * frac AS budget_exceede
        CASE WHEN lim <= 0 THEN 0.0 ELSE month_total / lim * 100 END AS budget_percent
 FROM b
 """
+
+# The check a stream has produced once the whole table arrived: as of the newest export time.
+STREAM_COST_MONITOR_SQL = project_scores(prelude(CLOCK_LATEST_EXPORT)) + _CHECK_COLUMNS

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta, timezone
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.functions.clock import AsOf, as_of_from, end_of_hour
+from spendlens.functions.clock import AsOf, as_of_from, end_of_hour, from_micros
 from spendlens.session import use_utc
 from spendlens.sources.billing import flatten_billing, read_billing
 from spendlens.sources.tables import read_table, table_path
@@ -24,14 +24,10 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 
 
-def _from_micros(micros: int) -> datetime:
-    return datetime(1970, 1, 1, tzinfo=timezone.utc).replace(tzinfo=None) + timedelta(microseconds=micros)
-
-
 def latest_usage_hour(lines: DataFrame) -> datetime | None:
     """Start of the newest usage hour in the export (one small aggregate job)."""
     micros = lines.agg(F.unix_micros(F.max(F.date_trunc("hour", "usage_start_time")))).first()[0]
-    return None if micros is None else _from_micros(micros)
+    return None if micros is None else from_micros(micros)
 
 
 def default_as_of(lines: DataFrame) -> AsOf:

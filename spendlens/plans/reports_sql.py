@@ -6,13 +6,23 @@ end of the newest usage hour, as in the jobs' default. Tests run these next to
 the Spark jobs and compare the rows.
 """
 
-# Check time, flat lines and the period windows every report starts from.
-PRELUDE = """
+# Check clocks: the end of the newest usage hour (the jobs' default) and the
+# newest export time (what a stream has seen once the whole table arrived).
+CLOCK_LATEST_USAGE_HOUR = """SELECT date_trunc('hour', max(timezone('UTC', usage_start_time)))
+               + INTERVAL 1 HOUR - INTERVAL 1 MICROSECOND AS t
+        FROM billing_export"""
+CLOCK_LATEST_EXPORT = "SELECT max(timezone('UTC', export_time)) AS t FROM billing_export"
+
+
+def prelude(clock: str) -> str:
+    """Check time, flat lines and the period windows every report starts from."""
+    return PRELUDE_TEMPLATE.replace("{clock}", clock)
+
+
+PRELUDE_TEMPLATE = """
 WITH clock AS (
   SELECT t, CAST(t AS DATE) AS day, CAST(date_trunc('month', t) AS DATE) AS month_start
-  FROM (SELECT date_trunc('hour', max(timezone('UTC', usage_start_time)))
-               + INTERVAL 1 HOUR - INTERVAL 1 MICROSECOND AS t
-        FROM billing_export)
+  FROM ({clock})
 ),
 lines AS (
   SELECT billing_account_id, project.id AS project_id, project.name AS project_name,
@@ -85,6 +95,8 @@ service_shares AS (
 )
 """
 
+PRELUDE = prelude(CLOCK_LATEST_USAGE_HOUR)
+
 # The anomaly verdict over columns cur (current), n (baseline rows), m (mean),
 # s (sample deviation) and flat (all baseline values equal).
 VERDICT_Z = """CASE WHEN COALESCE(n, 0) < 3 THEN 0.0
