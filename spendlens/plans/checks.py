@@ -7,13 +7,15 @@ given they write under a new folder in the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.functions.clock import AsOf
-from spendlens.operators import anomaly, monitor, policy, reports
-from spendlens.plans.common import billing_lines, resolve_as_of, table
+from spendlens.operators import monitor, policy, replay, reports
+from spendlens.plans.common import billing_lines, latest_usage_hour, resolve_as_of, table
 from spendlens.functions.columns import ts_lit
 from spendlens.schemas import BASELINE, CHECKS, OUTBOX
 from spendlens.session import run_dir
@@ -153,3 +155,46 @@ def daily_budget_history(spark: SparkSession, data_dir: str, as_of=None, setting
     return monitor.budget_history(lines, t, _budgets(spark, data_dir), settings)
 
 
+
+
+REPLAY_OUTPUT = ("check_hour", *CHECK_OUTPUT)
+
+
+def _period(lines: DataFrame, start, end):
+    """Whole check hours; by default the last day of checks ending at the newest usage hour."""
+    from spendlens.functions.clock import as_of_from
+
+    end = latest_usage_hour(lines) if end is None else as_of_from(end).hour
+    start = end - timedelta(hours=23) if start is None else as_of_from(start).hour
+    return start, end
+
+
+def hourly_check_replay(
+    spark: SparkSession, data_dir: str, start=None, end=None, settings: Settings = Settings()
+) -> DataFrame:
+    """The project check for every hour of a period, as the hourly scheduler would have produced it."""
+    lines = billing_lines(spark, data_dir)
+    start, end = _period(lines, start, end)
+    checks = replay.replay_checks(lines, start, end, _budgets(spark, data_dir), settings)
+    return checks.select(*REPLAY_OUTPUT)
+
+
+def alert_history_replay(
+    spark: SparkSession, data_dir: str, start=None, end=None, warehouse: str | None = None,
+    settings: Settings = Settings(),
+) -> DataFrame:
+    """The alert outbox rebuilt for every hour of a period, repeated alerts included.
+
+    Writes the outbox partitioned by check hour (rerunning an hour replaces its
+    partition) and returns the rows of the period.
+    """
+    lines = billing_lines(spark, data_dir)
+    start, end = _period(lines, start, end)
+    alerts = replay.replay_alerts(lines, start, end, _budgets(spark, data_dir), settings)
+    path = f"{warehouse or run_dir(spark, 'alert_history_replay')}/outbox"
+    write_alerts(alerts, path)
+    try:
+        written = spark.read.schema(OUTBOX).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], OUTBOX)
+    return written.where(F.col("check_hour").between(ts_lit(start), ts_lit(end))).select(*OUTBOX.fieldNames())
