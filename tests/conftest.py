@@ -7,12 +7,17 @@ from __future__ import annotations
 
 import os
 import sys
+import time
 
 import pytest
 from pyspark.sql import SparkSession
 
 sys.path.insert(0, os.path.dirname(__file__))
 
+# Hand-built rows use naive datetimes, which Spark reads in the process zone.
+os.environ["TZ"] = "UTC"
+time.tzset()
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
