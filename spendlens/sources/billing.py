@@ -9,7 +9,7 @@ from spendlens.schemas import BILLING, BILLING_WITHOUT_SHARD, FLAT_BILLING
 from spendlens.settings import RESOURCE_LABEL_KEY
 
 # Shard suffix of a table or folder name, such as ``gcp_billing_export_20260301``.
-_SUFFIX_PATTERN = r"_(\d{8})(?:/|\.[a-z]+)?(?:/[^/]*)?$"
+_SUFFIX_PATTERN = r"_(\d{8})(?:\.[A-Za-z0-9]+)?(?:/[^/]+)?$"
 
 
 def read_billing(
@@ -29,7 +29,7 @@ def read_billing(
         raise ValueError(f"shard_from must be 'column' or 'suffix', not {shard_from!r}")
     raw = spark.read.schema(BILLING_WITHOUT_SHARD).format(fmt).load(paths)
     suffix = F.regexp_extract(F.col("_metadata.file_path"), _SUFFIX_PATTERN, 1)
-    return raw.withColumn("shard_date", F.try_to_date(suffix, F.lit("yyyyMMdd")))
+    return raw.withColumn("shard_date", F.try_to_date(suffix, "yyyyMMdd"))
 
 
 def first_label_value(labels: Column, key: str) -> Column:
