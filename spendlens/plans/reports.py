@@ -121,7 +121,7 @@ def daily_anomaly_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_anomaly_history_with_today(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same history with each day inside its own baseline, as the original detector did."""
+    """The same history with each day counted inside its own baseline (z then stays below about 2.27)."""
     lines = billing_lines(spark, data_dir)
     return anomaly.anomaly_history(reports.daily_rollup(lines, P), P, include_current=True)
 
