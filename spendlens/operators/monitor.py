@@ -26,7 +26,8 @@ from spendlens.functions.columns import (
 )
 from spendlens.operators import anomaly, reports
 from spendlens.operators.filters import charges_only, month_to_date, trailing_days
-from spendlens.settings import Settings
+from spendlens.schemas import CONTRIBUTORS
+from spendlens.settings import RESOURCE_LABEL_KEY, Settings
 
 CHECK_COLUMNS = (
     "month_total",
@@ -139,30 +140,82 @@ def estimate_savings(scored: DataFrame) -> DataFrame:
     )
 
 
-def contributor_lists(lines: DataFrame, as_of, by: Sequence[str] = ("project_id",), k: int = 5) -> DataFrame:
-    """Per series, its ``k`` costliest services this month as an ordered array.
+# grouping_id() of each set over (project_id, date, service_name, resource_name).
+_BY_DAY, _BY_SERVICE, _BY_RESOURCE = 3, 5, 6
 
-    Each array holds at most ``k`` entries, so collecting it is bounded.
+
+def check_and_alert_rollup(
+    lines: DataFrame, as_of, days: int = 30, label_key: str = RESOURCE_LABEL_KEY
+) -> DataFrame:
+    """One scan for a check with alerts: three small rollups from one aggregation.
+
+    Grouping sets give, per project, the daily rollup of :func:`check_rollup`,
+    month-to-date charges per service, and month-to-date charges per named VM
+    (one row per VM label, so a line naming two VMs counts for both), all
+    from one read of the trailing shard window and one shuffle. Split the
+    result with :func:`split_alert_rollup`.
     """
+    as_of = as_of_from(as_of)
+    window = trailing_days(lines, as_of, days)
+    vms = F.transform(F.filter("labels", lambda l: l["key"] == F.lit(label_key)), lambda l: l["value"])
+    rows = window.select(
+        "project_id", "service_name", "cost", "shard_date", usage_date().alias("date"),
+        F.posexplode_outer(vms).alias("vm_pos", "resource_name"),
+    )
+    once = F.col("vm_pos").isNull() | (F.col("vm_pos") == 0)
+    named = F.col("vm_pos").isNotNull()
+    charge = F.col("cost") > 0
+    in_month = (F.col("shard_date") >= date_lit(as_of.month_start)) & charge
+    keys = ["project_id", "date", "service_name", "resource_name"]
+    return rows.groupingSets(
+        [["project_id", "date"], ["project_id", "service_name"], ["project_id", "resource_name"]], *keys
+    ).agg(
+        F.grouping_id().alias("set_id"),
+        F.sum(F.when(once & charge, F.col("cost"))).alias("daily"),
+        F.sum(F.when(once & in_month, F.col("cost"))).alias("mtd"),
+        F.sum(F.when(named & in_month, F.col("cost"))).alias("vm_cost"),
+        F.max(named & in_month).alias("vm_named"),
+    )
+
+
+def split_alert_rollup(rollup: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The daily rollup, service totals and VM totals of :func:`check_and_alert_rollup`."""
+    daily = rollup.where(F.col("set_id") == _BY_DAY).select("project_id", "date", "daily", "mtd")
+    services = rollup.where((F.col("set_id") == _BY_SERVICE) & F.col("mtd").isNotNull()).select(
+        "project_id", "service_name", money("mtd").alias("total_cost")
+    )
+    resources = rollup.where((F.col("set_id") == _BY_RESOURCE) & F.col("vm_named")).select(
+        "project_id", "resource_name", F.col("vm_cost").alias("cost")
+    )
+    return daily, services, resources
+
+
+def contributor_lists(services: DataFrame, k: int = 5) -> DataFrame:
+    """Per project, its ``k`` costliest services as an ordered array (bounded by ``k``)."""
     top = reports.top_k(
-        reports.service_share(lines, as_of, by),
-        by,
-        k,
-        [F.desc("total_cost"), F.asc_nulls_last("service_name")],
-        rank_col="__rank",
+        services, ("project_id",), k, [F.desc("total_cost"), F.asc_nulls_last("service_name")], rank_col="__rank"
     )
     ordered = F.sort_array(F.collect_list(F.struct("__rank", "service_name", "total_cost")))
-    return top.groupBy(*by).agg(
-        F.transform(ordered, lambda e: F.struct(e["service_name"].alias("service_name"), e["total_cost"].alias("total_cost"))).alias("contributors")
+    return top.groupBy("project_id").agg(
+        F.transform(
+            ordered,
+            lambda e: F.struct(e["service_name"].alias("service_name"), e["total_cost"].alias("total_cost")),
+        ).alias("contributors")
     )
 
 
+def costliest_resource(resources: DataFrame) -> DataFrame:
+    """Per project, the named VM with the largest charges (ties by name)."""
+    best = reports.top_k(resources, ("project_id",), 1, [F.desc("cost"), F.asc_nulls_last("resource_name")])
+    return best.select("project_id", F.col("resource_name").alias("target_resource"))
+
+
 def build_alerts(
     checks: DataFrame,
-    lines: DataFrame,
+    contributors: DataFrame,
+    targets: DataFrame,
     as_of,
     budgets: DataFrame | None = None,
-    settings: Settings = Settings(),
 ) -> DataFrame:
     """One outbox row per anomalous project check, in place of an email.
 
@@ -178,14 +231,14 @@ def build_alerts(
         )
     else:
         anomalous = anomalous.withColumn("recipient", F.lit(None).cast("string"))
-    contributors = contributor_lists(lines, as_of, ("project_id",), settings.contributors)
-    targets = reports.remediation_target(lines, as_of, ("project_id",), settings.resource_label_key)
     badge = (
         F.when(F.col("severity") == "critical", F.lit("CRITICAL"))
         .when(F.col("severity") == "high", F.lit("HIGH"))
         .otherwise(F.lit("MODERATE"))
     )
-    joined = null_safe_join(null_safe_join(anomalous, contributors, ["project_id"], "left"), targets, ["project_id"], "left")
+    joined = null_safe_join(
+        null_safe_join(anomalous, contributors, ["project_id"], "left"), targets, ["project_id"], "left"
+    )
     return joined.select(
         ts_lit(as_of.hour).alias("check_hour"),
         "project_id",
@@ -194,14 +247,44 @@ def build_alerts(
         "severity",
         "month_total",
         "budget_percent",
-        F.coalesce("contributors", F.array().cast("array<struct<service_name:string,total_cost:double>>")).alias(
-            "contributors"
-        ),
+        F.coalesce("contributors", F.array().cast(CONTRIBUTORS)).alias("contributors"),
         F.coalesce("target_resource", F.lit("unknown")).alias("target_resource"),
         "estimated_savings",
     )
 
 
+def check_with_alerts(
+    lines: DataFrame,
+    as_of,
+    budgets: DataFrame | None = None,
+    settings: Settings = Settings(),
+    baseline_daily: DataFrame | None = None,
+    rollup: DataFrame | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """The per-project check and its alert rows from one scan of the export.
+
+    The small rollup is checkpointed to the shared folder once, so the check,
+    the service lists and the target VMs all read it instead of the export
+    (the optimizer would otherwise push each use's filter into its own scan).
+    Pass a ``rollup`` from :func:`check_and_alert_rollup` to reuse one.
+    """
+    as_of = as_of_from(as_of)
+    if rollup is None:
+        rollup = check_and_alert_rollup(
+            lines, as_of, settings.baseline_days, settings.resource_label_key
+        ).checkpoint()
+    daily, services, resources = split_alert_rollup(rollup)
+    checks = cost_check(daily, as_of, ("project_id",), budgets, settings, baseline_daily)
+    alerts = build_alerts(
+        checks.withColumnRenamed("today_spend", "current"),
+        contributor_lists(services, settings.contributors),
+        costliest_resource(resources),
+        as_of,
+        budgets,
+    )
+    return checks, alerts
+
+
 def budget_history(
     lines: DataFrame, as_of, budgets: DataFrame | None = None, settings: Settings = Settings()
 ) -> DataFrame:

@@ -107,8 +107,8 @@ def savings_estimates(spark: SparkSession, data_dir: str, as_of=None, settings:
 
 
 def alerts_for(lines: DataFrame, budgets: DataFrame, t: AsOf, settings: Settings = Settings()) -> DataFrame:
-    checks = check_projects(lines, budgets, t, settings).withColumnRenamed("today_spend", "current")
-    return monitor.build_alerts(checks, lines, t, budgets, settings)
+    """Alert rows of the check at ``t``; the check and its alerts share one scan."""
+    return monitor.check_with_alerts(lines, t, budgets, settings)[1]
 
 
 def cost_alert_outbox(

@@ -47,15 +47,15 @@ def _check_batch(spark: SparkSession, state_dir: str, budgets: DataFrame, settin
             batch.unpersist()
         as_of = AsOf(from_micros(current_as_of_micros(spark, state_dir)))
         lines = spark.read.schema(landed_schema).parquet(landed)
-        rollup = monitor.check_rollup(lines, as_of, ("project_id",), settings.baseline_days).checkpoint()
-        save_baseline(monitor.daily_from_rollup(rollup, ("project_id",)), f"{state_dir}/baseline", as_of)
+        rollup = monitor.check_and_alert_rollup(
+            lines, as_of, settings.baseline_days, settings.resource_label_key
+        ).checkpoint()
+        daily, _, _ = monitor.split_alert_rollup(rollup)
+        save_baseline(monitor.daily_from_rollup(daily, ("project_id",)), f"{state_dir}/baseline", as_of)
         stored = load_baseline(spark, f"{state_dir}/baseline")
-        checks = monitor.cost_check(rollup, as_of, ("project_id",), budgets, settings, stored)
+        checks, alerts = monitor.check_with_alerts(lines, as_of, budgets, settings, stored, rollup)
         hour = ts_lit(as_of.hour)
         write_partitioned(checks.select(*CHECK_OUTPUT).withColumn("check_hour", hour), f"{state_dir}/checks", "check_hour")
-        alerts = monitor.build_alerts(
-            checks.withColumnRenamed("today_spend", "current"), lines, as_of, budgets, settings
-        )
         write_alerts(alerts, f"{state_dir}/outbox")
 
     return run
