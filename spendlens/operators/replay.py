@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from spendlens.functions.clock import end_of_hour
 from spendlens.functions.columns import date_lit, money, null_safe_join, positive_cost, ts_lit
 from spendlens.operators import anomaly, monitor, reports
-from spendlens.operators.filters import with_label
 from spendlens.settings import Settings
 
 P = ("project_id",)
@@ -56,15 +55,17 @@ def replay_checks(
     end: datetime,
     budgets: DataFrame | None = None,
     settings: Settings = Settings(),
+    rollup: DataFrame | None = None,
 ) -> DataFrame:
     """The per-project check for every hour from ``start`` to ``end`` (whole hours, inclusive).
 
     Rows for one hour equal one run of the check at the end of that hour.
-    Keeps ``threshold``-free verdict columns plus ``current`` for alerts.
+    ``rollup`` may be the per-project part of :func:`alert_replay_rollup`.
     """
     keys = list(P)
     days = settings.baseline_days
-    rollup = _visible_rollup(lines, start.date() - timedelta(days=days), end, keys)
+    if rollup is None:
+        rollup = _visible_rollup(lines, start.date() - timedelta(days=days), end, keys)
     fanned = _fan_to_days(rollup, start, end, F.date_add("shard_date", days))
     fanned = fanned.withColumn("in_month", F.col("shard_date") >= F.trunc("D", "month"))
     kd = [*keys, "D"]
@@ -121,12 +122,16 @@ def replay_checks(
     return monitor.budget_status(scored, budgets, settings).withColumnRenamed("current", "today_spend")
 
 
-def _amounts_at(lines: DataFrame, anomalous: DataFrame, start: datetime, end: datetime, dim: str) -> DataFrame:
-    """Month-to-date charges per project and ``dim`` at each anomalous check hour."""
-    first_shard = start.date().replace(day=1)
-    rollup = _visible_rollup(lines, first_shard, end, list(P), extra=[dim]).where(F.col("pos").isNotNull())
-    month_end = F.last_day("shard_date")
-    fanned = _fan_to_days(rollup, start, end, month_end)
+def _amounts_at(rollup: DataFrame, anomalous: DataFrame, start: datetime, end: datetime, dim: str) -> DataFrame:
+    """Month-to-date charges per project and ``dim`` at each anomalous check hour.
+
+    ``rollup`` holds charges per project, ``dim``, shard and usage hour. Rows
+    fan out to the check days of their shard's month; rows from before the
+    check day collapse to one, so each check hour meets at most 25 rows per
+    project and ``dim``.
+    """
+    charged = rollup.where(F.col("pos").isNotNull())
+    fanned = _fan_to_days(charged, start, end, F.last_day("shard_date"))
     before_day = F.to_timestamp(F.col("D")) - _hour()
     collapsed = fanned.withColumn("uh", F.when(F.col("u") < F.col("D"), before_day).otherwise(F.col("uh")))
     per_hour = collapsed.groupBy(*P, dim, "D", "uh").agg(F.sum("pos").alias("pos"))
@@ -138,6 +143,52 @@ def _amounts_at(lines: DataFrame, anomalous: DataFrame, start: datetime, end: da
     )
 
 
+# grouping_id() of each set over (project_id, service_name, resource_name, shard_date, uh).
+_PROJECT_SET, _SERVICE_SET, _RESOURCE_SET = 12, 4, 8
+
+
+def alert_replay_rollup(
+    lines: DataFrame, start: datetime, end: datetime, settings: Settings = Settings()
+) -> DataFrame:
+    """One read of the export for a replay with alerts.
+
+    Grouping sets give, per shard and usage hour, the per-project rollup of the
+    check, charges per project and service, and charges per project and named
+    VM (one row per VM label). The baseline window reaches back further than
+    the month, so it covers both.
+    """
+    first_shard = start.date() - timedelta(days=settings.baseline_days)
+    window = lines.where(
+        (F.col("shard_date") >= date_lit(first_shard))
+        & (F.col("shard_date") <= date_lit(end.date()))
+        & (F.col("usage_start_time") <= ts_lit(end_of_hour(end)))
+    )
+    key = settings.resource_label_key
+    vms = F.transform(F.filter("labels", lambda l: l["key"] == F.lit(key)), lambda l: l["value"])
+    rows = window.select(
+        "project_id", "service_name", "cost", "shard_date", F.date_trunc("hour", "usage_start_time").alias("uh"),
+        F.posexplode_outer(vms).alias("vm_pos", "resource_name"),
+    )
+    once = F.col("vm_pos").isNull() | (F.col("vm_pos") == 0)
+    named = F.col("vm_pos").isNotNull()
+    charge = F.col("cost") > 0
+    cols = ["project_id", "service_name", "resource_name", "shard_date", "uh"]
+    return rows.groupingSets(
+        [
+            ["project_id", "shard_date", "uh"],
+            ["project_id", "service_name", "shard_date", "uh"],
+            ["project_id", "resource_name", "shard_date", "uh"],
+        ],
+        *cols,
+    ).agg(
+        F.grouping_id().alias("set_id"),
+        F.sum(F.when(once & charge, F.col("cost"))).alias("pos"),
+        F.count(F.when(once, F.lit(1))).alias("n"),
+        F.sum(F.when(named & charge, F.col("cost"))).alias("vm_pos_cost"),
+        F.max(named).alias("named"),
+    )
+
+
 def replay_alerts(
     lines: DataFrame,
     start: datetime,
@@ -146,11 +197,14 @@ def replay_alerts(
     settings: Settings = Settings(),
 ) -> DataFrame:
     """Outbox rows for every hour from ``start`` to ``end``; a lasting anomaly alerts every hour."""
-    checks = replay_checks(lines, start, end, budgets, settings)
+    rollup = alert_replay_rollup(lines, start, end, settings).checkpoint()
+    per_project = rollup.where(F.col("set_id") == _PROJECT_SET).select(*P, "shard_date", "uh", "pos", "n")
+    checks = replay_checks(lines, start, end, budgets, settings, per_project)
     anomalous = checks.where(F.col("is_anomaly")).withColumn("D", F.to_date("check_hour"))
     anomalous = anomalous.withColumnRenamed("today_spend", "current")
     keyed = [*P, "check_hour"]
-    services = _amounts_at(lines, anomalous, start, end, "service_name")
+    per_service = rollup.where(F.col("set_id") == _SERVICE_SET).select(*P, "service_name", "shard_date", "uh", "pos")
+    services = _amounts_at(per_service, anomalous, start, end, "service_name")
     top = reports.top_k(
         services.withColumnRenamed("amount", "total_cost"), keyed, settings.contributors,
         [F.desc("total_cost"), F.asc_nulls_last("service_name")], rank_col="__rank",
@@ -161,8 +215,10 @@ def replay_alerts(
             lambda e: F.struct(e["service_name"].alias("service_name"), e["total_cost"].alias("total_cost")),
         ).alias("contributors")
     )
-    named = with_label(lines, settings.resource_label_key)
-    resources = _amounts_at(named, anomalous, start, end, "resource_name")
+    per_vm = rollup.where((F.col("set_id") == _RESOURCE_SET) & F.col("named")).select(
+        *P, "resource_name", "shard_date", "uh", F.col("vm_pos_cost").alias("pos")
+    )
+    resources = _amounts_at(per_vm, anomalous, start, end, "resource_name")
     target = reports.top_k(resources, keyed, 1, [F.desc("amount"), F.asc_nulls_last("resource_name")])
     rows = null_safe_join(null_safe_join(anomalous, contributors, keyed, "left"),
                           target.select(*keyed, F.col("resource_name").alias("target_resource")), keyed, "left")
