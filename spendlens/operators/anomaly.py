@@ -162,6 +162,55 @@ def score_anomalies(
     return drop_series_key(out, by)
 
 
+def score_daily(
+    rollup: DataFrame,
+    as_of,
+    by: Sequence[str] = ("project_id",),
+    n: int = 7,
+    threshold: float = 2.5,
+    min_rows: int = 3,
+    extra: Sequence[Column] = (),
+) -> DataFrame:
+    """Score today's spend of every series from its daily rollup in one aggregation.
+
+    ``rollup`` has one row per series and date with ``daily`` charges (null
+    when the series had lines but no charge that day). Every series in it is
+    scored: ``current`` is its charges dated ``as_of``'s day (0 if none) and
+    its baseline the newest ``n`` days with charges before that day. A rank
+    over each series' days picks the baseline rows, so one groupBy yields
+    current, baseline statistics and any ``extra`` aggregates together.
+    """
+    as_of = as_of_from(as_of)
+    day = date_lit(as_of.day)
+    rollup, keys = series_keys(rollup, by)
+    eligible = (F.col("date") < day) & F.col("daily").isNotNull()
+    w = Window.partitionBy(*keys).orderBy(F.desc(eligible), F.desc("date"))
+    ranked = rollup.withColumn("__in", eligible & (F.row_number().over(w) <= n))
+    value = F.when(F.col("__in"), F.col("daily").cast("double"))
+    stats = ranked.groupBy(*keys).agg(
+        F.coalesce(F.sum(F.when(F.col("date") == day, F.col("daily"))).cast("double"), F.lit(0.0)).alias("current"),
+        F.count(value).cast("int").alias("baseline_days"),
+        F.avg(value).alias("mean_spend"),
+        F.stddev_samp(value).alias("stddev_spend"),
+        (F.min(value) == F.max(value)).alias("__flat"),
+        *extra,
+    )
+    v = verdict(
+        F.col("current"), F.col("baseline_days"), F.col("mean_spend"), F.col("stddev_spend"), F.col("__flat"),
+        threshold, min_rows,
+    )
+    out = stats.select(
+        *keys,
+        *[c for c in stats.columns if c not in keys and not c.startswith("__")
+          and c not in ("current", "baseline_days", "mean_spend", "stddev_spend")],
+        *rounded_verdict_columns(F.col("current"), F.col("mean_spend"), v),
+        F.when(v["enough"], F.lit(float(threshold))).alias("threshold"),
+        v["message"].alias("message"),
+        F.col("baseline_days"),
+    )
+    return drop_series_key(out, by)
+
+
 def anomaly_history(
     daily: DataFrame,
     by: Sequence[str] = ("project_id",),

@@ -112,25 +112,32 @@ def cost_check(
     ``baseline_days`` and ``alert_fraction`` for alerts.
     """
     as_of = as_of_from(as_of)
-    rollup, keys = series_keys(rollup, by)
-    day = date_lit(as_of.day)
-    series = rollup.groupBy(*keys).agg(
-        F.coalesce(money(F.sum("mtd")), F.lit(0.0)).alias("month_total"),
-        F.coalesce(money(F.sum(F.when(F.col("date") == day, F.col("daily")))), F.lit(0.0)).alias("current"),
-    )
-    daily = daily_from_rollup(rollup, keys) if baseline_daily is None else series_keys(baseline_daily, by)[0]
-    baseline = anomaly.recent_baseline(
-        daily, as_of, keys, settings.baseline_rows, include_current=include_current
-    )
-    scored = anomaly.score_anomalies(
-        series.select(*keys, "current"), baseline, keys, settings.z_threshold, settings.min_baseline_rows
-    )
-    checked = null_safe_join(series.select(*keys, "month_total"), scored, keys, "left")
-    if by == ("project_id",) or list(by) == ["project_id"]:
+    if baseline_daily is None and not include_current:
+        scored = anomaly.score_daily(
+            rollup, as_of, by, settings.baseline_rows, settings.z_threshold, settings.min_baseline_rows,
+            extra=[F.coalesce(money(F.sum("mtd")), F.lit(0.0)).alias("month_total")],
+        )
+        checked = scored
+    else:
+        rollup, keys = series_keys(rollup, by)
+        day = date_lit(as_of.day)
+        series = rollup.groupBy(*keys).agg(
+            F.coalesce(money(F.sum("mtd")), F.lit(0.0)).alias("month_total"),
+            F.coalesce(money(F.sum(F.when(F.col("date") == day, F.col("daily")))), F.lit(0.0)).alias("current"),
+        )
+        daily = daily_from_rollup(rollup, keys) if baseline_daily is None else series_keys(baseline_daily, by)[0]
+        baseline = anomaly.recent_baseline(
+            daily, as_of, keys, settings.baseline_rows, include_current=include_current
+        )
+        scored = anomaly.score_anomalies(
+            series.select(*keys, "current"), baseline, keys, settings.z_threshold, settings.min_baseline_rows
+        )
+        checked = drop_series_key(null_safe_join(series.select(*keys, "month_total"), scored, keys, "left"), by)
+    if list(by) == ["project_id"]:
         checked = budget_status(checked, budgets, settings)
     else:
         checked = budget_status(checked, None, settings)
-    return drop_series_key(checked.withColumnRenamed("current", "today_spend"), by)
+    return checked.withColumnRenamed("current", "today_spend")
 
 
 def estimate_savings(scored: DataFrame) -> DataFrame:
@@ -290,17 +297,21 @@ def budget_history(
 ) -> DataFrame:
     """Per project and day of the month so far, the month total at day end and its budget status.
 
-    A line counts from the later of its shard date and usage date. Days are a
-    generated sequence per project (at most 31), joined to daily sums and
-    accumulated by a running window, so nothing is rescanned per day.
+    A line counts from the later of its shard date and usage date. Daily sums
+    are gathered per project into a map of at most 31 days, each day of the
+    month so far is generated from it and a running window accumulates them,
+    so the export is read once and nothing is rescanned per day.
     """
     as_of = as_of_from(as_of)
     mtd = charges_only(month_to_date(lines, as_of))
     counted_from = F.greatest(F.col("shard_date"), usage_date())
     per_day = mtd.groupBy("project_id", counted_from.alias("date")).agg(F.sum("cost").alias("cost"))
+    by_day = per_day.groupBy("project_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("date", "cost"))).alias("by_day")
+    )
     days = F.sequence(date_lit(as_of.month_start), date_lit(as_of.day))
-    grid = per_day.select("project_id").distinct().select("project_id", F.explode(days).alias("date"))
-    filled = null_safe_join(grid, per_day, ["project_id", "date"], "left")
+    grid = by_day.select("project_id", F.explode(days).alias("date"), "by_day")
+    filled = grid.select("project_id", "date", F.try_element_at("by_day", F.col("date")).alias("cost"))
     running = F.sum("cost").over(
         Window.partitionBy("project_id").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
     )

@@ -60,12 +60,14 @@ def replay_checks(
     """The per-project check for every hour from ``start`` to ``end`` (whole hours, inclusive).
 
     Rows for one hour equal one run of the check at the end of that hour.
-    ``rollup`` may be the per-project part of :func:`alert_replay_rollup`.
+    The small rollup is checkpointed to the shared folder so its several uses
+    below share one read of the export; ``rollup`` may instead be the
+    per-project part of :func:`alert_replay_rollup`.
     """
     keys = list(P)
     days = settings.baseline_days
     if rollup is None:
-        rollup = _visible_rollup(lines, start.date() - timedelta(days=days), end, keys)
+        rollup = _visible_rollup(lines, start.date() - timedelta(days=days), end, keys).checkpoint()
     fanned = _fan_to_days(rollup, start, end, F.date_add("shard_date", days))
     fanned = fanned.withColumn("in_month", F.col("shard_date") >= F.trunc("D", "month"))
     kd = [*keys, "D"]

@@ -20,7 +20,6 @@ from spendlens.functions.columns import (
     drop_series_key,
     hours_between,
     money,
-    null_safe_join,
     positive_cost,
     series_keys,
     ts_lit,
@@ -209,16 +208,25 @@ def top_contributors(lines: DataFrame, as_of, by: Sequence[str] = ("project_id",
 
 
 def remediation_target(lines: DataFrame, as_of, by: Sequence[str] = ("project_id",), label_key: str = RESOURCE_LABEL_KEY) -> DataFrame:
-    """Per series of :func:`month_total`, its costliest named VM this month, or ``unknown``."""
-    named = with_label(charges_only(month_to_date(lines, as_of)), label_key)
-    named, keys = series_keys(named, by)
-    per_resource = named.groupBy(*keys, "resource_name").agg(F.sum("cost").alias("cost"))
-    best = top_k(per_resource, keys, 1, [F.desc("cost"), F.asc_nulls_last("resource_name")])
-    totals = month_total(lines, as_of, by)
-    totals, _ = series_keys(totals, by)
-    out = null_safe_join(totals.select(*keys), best, keys, "left").select(
+    """Per series with charges this month, its costliest named VM, or ``unknown`` with cost 0.
+
+    One pass: lines keep one row per VM label (or one unnamed row), sums per
+    resource, then a rank per series puts the costliest named resource first.
+    """
+    mtd = charges_only(month_to_date(lines, as_of))
+    mtd, keys = series_keys(mtd, by)
+    vms = F.transform(F.filter("labels", lambda l: l["key"] == F.lit(label_key)), lambda l: l["value"])
+    rows = mtd.select(*keys, "cost", F.posexplode_outer(vms).alias("vm_pos", "resource_name"))
+    per = rows.groupBy(*keys, "resource_name", F.col("vm_pos").isNotNull().alias("named")).agg(
+        F.sum("cost").alias("cost")
+    )
+    order = [F.desc("named"), F.desc("cost"), F.asc_nulls_last("resource_name")]
+    best = top_k(per, keys, 1, order)
+    out = best.select(
         *keys,
-        F.coalesce("resource_name", F.lit("unknown")).alias("target_resource"),
-        F.coalesce(money("cost"), F.lit(0.0)).alias("target_cost"),
+        F.when(F.col("named"), F.coalesce("resource_name", F.lit("unknown"))).otherwise(F.lit("unknown")).alias(
+            "target_resource"
+        ),
+        F.when(F.col("named"), money("cost")).otherwise(F.lit(0.0)).alias("target_cost"),
     )
     return drop_series_key(out, by)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.functions.columns import date_lit, money, null_safe_join, usage_date
+from spendlens.functions.columns import date_lit, money, positive_cost, usage_date
 from spendlens.operators import anomaly, reports
 from spendlens.operators.filters import (
     charges_only,
@@ -173,14 +173,10 @@ def remediation_targets(spark: SparkSession, data_dir: str, as_of=None) -> DataF
 def sku_anomaly_scores(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Today's spend of every project, service and SKU scored against its recent baseline."""
     lines, t = _setup(spark, data_dir, as_of)
-    window = trailing_days(lines, t, 30)
-    today = usage_date() == date_lit(t.day)
-    current = window.groupBy(*PSK).agg(
-        F.coalesce(money(F.sum(F.when(today & (F.col("cost") > 0), F.col("cost")))), F.lit(0.0)).alias("current")
+    rollup = trailing_days(lines, t, 30).groupBy(*PSK, usage_date().alias("date")).agg(
+        F.sum(positive_cost()).alias("daily")
     )
-    baseline = anomaly.recent_baseline(reports.daily_rollup(window, PSK), t, PSK)
-    scored = anomaly.score_anomalies(current, baseline, PSK)
-    return scored.select(
+    return anomaly.score_daily(rollup, t, PSK).select(
         *PSK, "current", "baseline", "z_score", "deviation_percent", "is_anomaly", "severity"
     )
 
