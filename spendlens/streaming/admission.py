@@ -37,13 +37,16 @@ from pyspark.sql.types import (
 from spendlens.functions.columns import MICROS_PER_HOUR
 from spendlens.operators import policy
 from spendlens.plans.common import table
-from spendlens.schemas import AUDIT, REQUESTS
+from spendlens.schemas import REQUESTS
 from spendlens.session import run_dir
 from spendlens.sources.sinks import append_audit
 from spendlens.streaming.common import read_batches, read_stream, run_available, stream_source
 
 DEFAULT_DELAY = "30 minutes"
 
+# Batch folder of decisions made once input has ended; it sorts after every micro-batch.
+END_OF_INPUT_BATCH = 999_999_999
+
 _JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 _STATE = StructType(
@@ -226,7 +229,7 @@ def _finish(done: DataFrame, candidates: DataFrame, log: str, limit: int, uses_q
     final = decided.where(~F.col("__forced")).select(
         "request_id", "user_email", "request_ts", (~F.col("limited")).alias("admitted")
     )
-    final.write.mode("overwrite").parquet(f"{log}/batch_id=999999999")
+    final.write.mode("overwrite").parquet(f"{log}/batch_id={END_OF_INPUT_BATCH}")
 
 
 def stream_action_admission(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -361,7 +364,7 @@ def _finish_decisions(spark, done, remaining, log, state_dir, audit_table, limit
     decided = decided.withColumn("decision", policy.final_status(F.col("limited"), False)).select(
         *[F.col("decision").alias("status") if c == "status" else c for c in _DECISION_COLUMNS]
     )
-    path = f"{log}/batch_id=999999999"
+    path = f"{log}/batch_id={END_OF_INPUT_BATCH}"
     decided.write.mode("overwrite").parquet(path)
     append_audit(_audit_rows(spark.read.parquet(path)), audit_table, f"{state_dir}/audit_staging/final")
 

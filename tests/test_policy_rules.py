@@ -9,7 +9,6 @@ from datetime import datetime, timedelta
 
 import pytest
 from hypothesis import given, settings as hsettings, strategies as st
-from pyspark.sql import functions as F
 
 from builders import GRANTS, INVENTORY, REQUESTS, STEP_RESULTS, frame
 from spendlens.operators import policy

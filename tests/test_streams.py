@@ -6,7 +6,6 @@ import os
 import time
 
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
 
 import oracle
