@@ -135,17 +135,30 @@ def parse_resource(granted: DataFrame, default_zone: str = DEFAULT_ZONE) -> Data
     return granted.withColumn("instance_name", F.substring_index("resource_id", "/", -1)).withColumn("zone", zone)
 
 
+INSTANCE_KEY = ("project_id", "zone", "instance_name")
+
+
+def one_instance_per_name(inventory: DataFrame) -> DataFrame:
+    """One inventory row per (project, zone, name): the latest listed, then highest id.
+
+    Only the instance id is unique in an inventory; a name listed twice must
+    still resolve to a single instance, so each request keeps one row.
+    """
+    newest = F.max_by(F.struct(*[c for c in inventory.columns if c not in INSTANCE_KEY]),
+                      F.struct("listed_at", "instance_id"))
+    return inventory.groupBy(*INSTANCE_KEY).agg(newest.alias("__row")).select(*INSTANCE_KEY, "__row.*")
+
+
 def resolve_instances(granted: DataFrame, inventory: DataFrame, default_zone: str = DEFAULT_ZONE) -> DataFrame:
     """Find each request's instance in the inventory by the grant's project, zone and name.
 
-    A plain equi-join: the inventory is one row per VM, and adaptive execution
-    broadcasts it when its measured size allows, else shuffles both sides.
+    A plain equi-join against one row per name; adaptive execution broadcasts
+    the inventory when its measured size allows, else shuffles both sides.
     """
-    inv = inventory.select(
-        "project_id", "zone", "instance_name", "instance_id", "status",
-        F.col("labels").alias("instance_labels"), "disks",
+    inv = one_instance_per_name(inventory).select(
+        *INSTANCE_KEY, "instance_id", "status", F.col("labels").alias("instance_labels"), "disks",
     )
-    return parse_resource(granted, default_zone).join(inv, ["project_id", "zone", "instance_name"], "left")
+    return parse_resource(granted, default_zone).join(inv, list(INSTANCE_KEY), "left")
 
 
 def protection_reason(labels, tags=PROTECTED_TAGS):

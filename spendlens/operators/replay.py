@@ -128,21 +128,24 @@ def _amounts_at(rollup: DataFrame, anomalous: DataFrame, start: datetime, end: d
     """Month-to-date charges per project and ``dim`` at each anomalous check hour.
 
     ``rollup`` holds charges per project, ``dim``, shard and usage hour. Rows
-    fan out to the check days of their shard's month; rows from before the
-    check day collapse to one, so each check hour meets at most 25 rows per
-    project and ``dim``.
+    fan out to the check days of their shard's month that have an anomaly;
+    rows from before the check day collapse to one, and each row then fans out
+    to the check hours of its day from its usage hour on (at most 24).
     """
     charged = rollup.where(F.col("pos").isNotNull())
     fanned = _fan_to_days(charged, start, end, F.last_day("shard_date"))
-    before_day = F.to_timestamp(F.col("D")) - _hour()
-    collapsed = fanned.withColumn("uh", F.when(F.col("u") < F.col("D"), before_day).otherwise(F.col("uh")))
+    alert_days = anomalous.select(*P, "D").distinct()
+    fanned = null_safe_join(fanned, alert_days, [*P, "D"], "left_semi")
+    day_start = F.to_timestamp(F.col("D"))
+    collapsed = fanned.withColumn("uh", F.when(F.col("u") < F.col("D"), day_start).otherwise(F.col("uh")))
     per_hour = collapsed.groupBy(*P, dim, "D", "uh").agg(F.sum("pos").alias("pos"))
-    pairs = null_safe_join(anomalous.select(*P, "D", "check_hour"), per_hour, [*P, "D"], "inner")
-    return (
-        pairs.where(F.col("uh") <= F.col("check_hour"))
-        .groupBy(*P, "check_hour", dim)
-        .agg(money(F.sum("pos")).alias("amount"))
+    lo = F.greatest(F.col("uh"), ts_lit(start))
+    hi = F.least(day_start + F.expr("INTERVAL 23 HOURS"), ts_lit(end))
+    hours = per_hour.where(lo <= hi).select(
+        *P, dim, "pos", F.explode(F.sequence(lo, hi, _hour())).alias("check_hour")
     )
+    amounts = hours.groupBy(*P, "check_hour", dim).agg(money(F.sum("pos")).alias("amount"))
+    return null_safe_join(amounts, anomalous.select(*P, "check_hour"), [*P, "check_hour"], "left_semi")
 
 
 # grouping_id() of each set over (project_id, service_name, resource_name, shard_date, uh).

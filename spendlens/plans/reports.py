@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.functions.columns import date_lit, money, positive_cost, usage_date
-from spendlens.operators import anomaly, reports
+from spendlens.operators import anomaly, policy, reports
 from spendlens.operators.filters import (
     charges_only,
     month_to_date,
@@ -228,7 +228,7 @@ def non_running_instance_costs(spark: SparkSession, data_dir: str, as_of=None) -
     per_vm = named.groupBy("project_id", "zone", "resource_name").agg(
         money(F.sum("cost")).alias("total_cost"), F.count(F.lit(1)).alias("lines")
     )
-    inventory = table(spark, data_dir, "vm_inventory").select(
+    inventory = policy.one_instance_per_name(table(spark, data_dir, "vm_inventory")).select(
         "project_id", "zone", F.col("instance_name").alias("resource_name"), "status"
     )
     joined = per_vm.join(inventory, ["project_id", "zone", "resource_name"], "left")

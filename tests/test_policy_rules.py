@@ -190,3 +190,11 @@ def test_recent_action_counts_use_the_half_open_hour(spark):
     )
     out = {r.request_id: r.recent_count for r in policy.recent_action_counts(pending, audit).collect()}
     assert out == {1: 1, 2: 2, 3: 0}
+
+
+def test_a_name_listed_twice_resolves_to_one_instance(spark):
+    later = vm(2, status="TERMINATED")
+    later = later[:8] + (T0, T0 + timedelta(hours=1))
+    out = decide(spark, [grant("g1")], [request(1, "g1")], [vm(1), later])
+    assert len(out) == 1
+    assert (out[1].instance_id, out[1].decision) == (2, "already_stopped")
