@@ -9,6 +9,8 @@ from datetime import datetime, timedelta
 
 import pytest
 from hypothesis import given, settings as hsettings, strategies as st
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from builders import GRANTS, INVENTORY, REQUESTS, STEP_RESULTS, frame
 from spendlens.operators import policy
@@ -198,3 +200,24 @@ def test_a_name_listed_twice_resolves_to_one_instance(spark):
     out = decide(spark, [grant("g1")], [request(1, "g1")], [vm(1), later])
     assert len(out) == 1
     assert (out[1].instance_id, out[1].decision) == (2, "already_stopped")
+
+
+def test_no_user_exceeds_the_limit_in_any_hour(spark, medium):
+    """Over real requests (one user sends a large share): at most three admissions in any (t - 1 h, t]."""
+    from spendlens.plans import remediation
+
+    admitted = remediation.action_admission(spark, medium).where("admitted").select(
+        "user_email", F.unix_micros("request_ts").alias("t")
+    )
+    w = Window.partitionBy("user_email").orderBy("t").rangeBetween(-3_599_999_999, 0)
+    worst = admitted.select(F.max(F.count(F.lit(1)).over(w)).over(Window.partitionBy()).alias("m")).first()
+    assert worst is None or worst.m <= 3
+    requests = policy.distinct_requests(spark.read.schema(REQUESTS).parquet(f"{medium}/action_requests.parquet"))
+    live = (
+        remediation.action_request_decisions(spark, medium, dry_run=False)
+        .join(requests.select("request_id", "request_ts"), "request_id")
+        .where(F.col("status") == "approved")
+        .select("user_email", F.unix_micros("request_ts").alias("t"))
+    )
+    worst_live = live.select(F.max(F.count(F.lit(1)).over(w)).over(Window.partitionBy()).alias("m")).first()
+    assert worst_live is None or worst_live.m <= 3
