@@ -267,20 +267,25 @@ def check_with_alerts(
     settings: Settings = Settings(),
     baseline_daily: DataFrame | None = None,
     rollup: DataFrame | None = None,
+    parts: tuple[DataFrame, DataFrame, DataFrame] | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """The per-project check and its alert rows from one scan of the export.
 
     The small rollup is checkpointed to the shared folder once, so the check,
     the service lists and the target VMs all read it instead of the export
     (the optimizer would otherwise push each use's filter into its own scan).
-    Pass a ``rollup`` from :func:`check_and_alert_rollup` to reuse one.
+    Pass a ``rollup`` from :func:`check_and_alert_rollup` to reuse one, or
+    ``parts`` (daily rollup, service totals, VM totals) built elsewhere, such
+    as from :func:`parts_from_deltas`.
     """
     as_of = as_of_from(as_of)
-    if rollup is None:
-        rollup = check_and_alert_rollup(
-            lines, as_of, settings.baseline_days, settings.resource_label_key
-        ).checkpoint()
-    daily, services, resources = split_alert_rollup(rollup)
+    if parts is None:
+        if rollup is None:
+            rollup = check_and_alert_rollup(
+                lines, as_of, settings.baseline_days, settings.resource_label_key
+            ).checkpoint()
+        parts = split_alert_rollup(rollup)
+    daily, services, resources = parts
     checks = cost_check(daily, as_of, ("project_id",), budgets, settings, baseline_daily)
     alerts = build_alerts(
         checks.withColumnRenamed("today_spend", "current"),
@@ -292,6 +297,68 @@ def check_with_alerts(
     return checks, alerts
 
 
+# grouping_id() of each delta set over (project_id, service_name, resource_name, shard_date, usage_start_time).
+_DELTA_PROJECT, _DELTA_SERVICE, _DELTA_RESOURCE = 12, 4, 8
+
+
+def alert_deltas(lines: DataFrame, label_key: str = RESOURCE_LABEL_KEY) -> DataFrame:
+    """An additive rollup of some lines that any later check can still filter by time.
+
+    Per shard date and exact usage start: lines and charges per project, charges
+    per project and service, and charges per project and named VM. Sums of
+    deltas from separate batches equal the rollup of all their lines, so a
+    stream can keep checks current without rereading landed lines.
+    """
+    vms = F.transform(F.filter("labels", lambda l: l["key"] == F.lit(label_key)), lambda l: l["value"])
+    rows = lines.select(
+        "project_id", "service_name", "cost", "shard_date", "usage_start_time",
+        F.posexplode_outer(vms).alias("vm_pos", "resource_name"),
+    )
+    once = F.col("vm_pos").isNull() | (F.col("vm_pos") == 0)
+    named = F.col("vm_pos").isNotNull()
+    charge = F.col("cost") > 0
+    cols = ["project_id", "service_name", "resource_name", "shard_date", "usage_start_time"]
+    return rows.groupingSets(
+        [
+            ["project_id", "shard_date", "usage_start_time"],
+            ["project_id", "service_name", "shard_date", "usage_start_time"],
+            ["project_id", "resource_name", "shard_date", "usage_start_time"],
+        ],
+        *cols,
+    ).agg(
+        F.grouping_id().cast("int").alias("set_id"),
+        F.sum(F.when(once & charge, F.col("cost"))).alias("pos"),
+        F.count(F.when(once, F.lit(1))).alias("n"),
+        F.sum(F.when(named & charge, F.col("cost"))).alias("vm_cost"),
+        F.max(named).alias("named"),
+    )
+
+
+def parts_from_deltas(deltas: DataFrame, as_of, days: int = 30) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The daily rollup, service totals and VM totals a check at ``as_of`` needs, from deltas."""
+    as_of = as_of_from(as_of)
+    visible = trailing_days(deltas, as_of, days)
+    in_month = F.col("shard_date") >= date_lit(as_of.month_start)
+    by_project = visible.where(F.col("set_id") == _DELTA_PROJECT)
+    daily = by_project.groupBy("project_id", usage_date().alias("date")).agg(
+        F.sum("pos").alias("daily"), F.sum(F.when(in_month, F.col("pos"))).alias("mtd")
+    )
+    services = (
+        visible.where((F.col("set_id") == _DELTA_SERVICE) & in_month)
+        .groupBy("project_id", "service_name")
+        .agg(F.sum("pos").alias("pos"))
+        .where(F.col("pos").isNotNull())
+        .select("project_id", "service_name", money("pos").alias("total_cost"))
+    )
+    resources = (
+        visible.where((F.col("set_id") == _DELTA_RESOURCE) & in_month & F.col("named"))
+        .groupBy("project_id", "resource_name")
+        .agg(F.sum("vm_cost").alias("cost"))
+        .where(F.col("cost").isNotNull())
+    )
+    return daily, services, resources
+
+
 def budget_history(
     lines: DataFrame, as_of, budgets: DataFrame | None = None, settings: Settings = Settings()
 ) -> DataFrame:

@@ -1,11 +1,13 @@
 """The hourly project check kept current from the billing stream.
 
 Each micro-batch lands its lines in a billing table partitioned by shard date,
+adds an additive rollup of them (per shard and usage start) to a delta table,
 advances the check time to the newest export time landed so far, and reruns
 the check over everything landed (late lines always count; there is no
-watermark). The check reads only the trailing thirty days of shards, so its
-cost follows the window, not the history. Every write is keyed by batch or by
-check hour, so a batch replayed after a failure rewrites the same files.
+watermark). The check aggregates the deltas of the trailing thirty days of
+shards, not the landed lines, so a batch costs in proportion to its own lines
+and the rollup. Every write is keyed by batch or by check hour, so a batch
+replayed after a failure rewrites the same files.
 """
 
 from __future__ import annotations
@@ -30,8 +32,9 @@ from spendlens.streaming.common import read_stream, run_available, stream_source
 _PROGRESS = StructType([StructField("newest_export_us", LongType())])
 
 
-def _check_batch(spark: SparkSession, state_dir: str, budgets: DataFrame, settings: Settings, landed_schema):
+def _check_batch(spark: SparkSession, state_dir: str, budgets: DataFrame, settings: Settings):
     landed = f"{state_dir}/billing"
+    deltas = f"{state_dir}/rollup"
 
     def run(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -40,20 +43,19 @@ def _check_batch(spark: SparkSession, state_dir: str, budgets: DataFrame, settin
             if newest is None:
                 return
             batch.write.mode("overwrite").partitionBy("shard_date").parquet(f"{landed}/batch_id={batch_id}")
+            monitor.alert_deltas(batch, settings.resource_label_key).write.mode("overwrite").partitionBy(
+                "shard_date"
+            ).parquet(f"{deltas}/batch_id={batch_id}")
             spark.createDataFrame([(newest,)], _PROGRESS).write.mode("overwrite").parquet(
                 f"{state_dir}/progress/batch_id={batch_id}"
             )
         finally:
             batch.unpersist()
         as_of = AsOf(from_micros(current_as_of_micros(spark, state_dir)))
-        lines = spark.read.schema(landed_schema).parquet(landed)
-        rollup = monitor.check_and_alert_rollup(
-            lines, as_of, settings.baseline_days, settings.resource_label_key
-        ).checkpoint()
-        daily, _, _ = monitor.split_alert_rollup(rollup)
-        save_baseline(monitor.daily_from_rollup(daily, ("project_id",)), f"{state_dir}/baseline", as_of)
+        parts = monitor.parts_from_deltas(spark.read.parquet(deltas), as_of, settings.baseline_days)
+        save_baseline(monitor.daily_from_rollup(parts[0], ("project_id",)), f"{state_dir}/baseline", as_of)
         stored = load_baseline(spark, f"{state_dir}/baseline")
-        checks, alerts = monitor.check_with_alerts(lines, as_of, budgets, settings, stored, rollup)
+        checks, alerts = monitor.check_with_alerts(None, as_of, budgets, settings, stored, parts=parts)
         hour = ts_lit(as_of.hour)
         write_partitioned(checks.select(*CHECK_OUTPUT).withColumn("check_hour", hour), f"{state_dir}/checks", "check_hour")
         write_alerts(alerts, f"{state_dir}/outbox")
@@ -79,14 +81,14 @@ def run_cost_monitor(
 ) -> DataFrame:
     """Process what has arrived at ``source``; return the check at the newest export time.
 
-    ``state_dir`` holds the checkpoint, the landed billing table, the baseline
-    snapshot, the check table and the alert outbox; rerunning resumes.
+    ``state_dir`` holds the checkpoint, the landed billing table, the rollup
+    deltas, the baseline snapshot, the check table and the alert outbox;
+    rerunning resumes.
     """
     flat = flatten_billing(read_stream(spark, source, BILLING, max_files))
-    landed_schema = StructType(list(flat.schema.fields)).add("batch_id", LongType())
     query = (
         flat.writeStream.option("checkpointLocation", f"{state_dir}/checkpoint")
-        .foreachBatch(_check_batch(spark, state_dir, budgets, settings, landed_schema))
+        .foreachBatch(_check_batch(spark, state_dir, budgets, settings))
         .trigger(availableNow=True)
         .start()
     )

@@ -98,3 +98,20 @@ def test_cost_monitor_resumes_and_ends_with_the_batch_check(spark, small, tmp_pa
     assert not oracle.diff(oracle.rows_of_spark(got), oracle.rows_of_spark(want))
     landed = spark.read.parquet(f"{state}/billing").count()
     assert landed == billing_lines(spark, small).count()
+
+
+def test_rollup_deltas_add_up_to_the_one_scan_rollup(spark, medium):
+    from spendlens.operators import monitor as checks_ops
+    from spendlens.plans.common import default_as_of
+
+    lines = billing_lines(spark, medium)
+    as_of = default_as_of(lines)
+    halves = lines.randomSplit([0.5, 0.5], seed=3)
+    deltas = checks_ops.alert_deltas(halves[0]).unionByName(checks_ops.alert_deltas(halves[1]))
+    from_deltas = checks_ops.parts_from_deltas(deltas, as_of)
+    one_scan = checks_ops.split_alert_rollup(checks_ops.check_and_alert_rollup(lines, as_of))
+    for a, b in zip(from_deltas, one_scan):
+        if "daily" in a.columns:
+            a = a.groupBy("project_id", "date").agg(F.sum("daily").alias("d"), F.sum("mtd").alias("m"))
+            b = b.groupBy("project_id", "date").agg(F.sum("daily").alias("d"), F.sum("mtd").alias("m"))
+        assert not oracle.diff(oracle.rows_of_spark(a), oracle.rows_of_spark(b))
