@@ -144,9 +144,8 @@ def one_instance_per_name(inventory: DataFrame) -> DataFrame:
     Only the instance id is unique in an inventory; a name listed twice must
     still resolve to a single instance, so each request keeps one row.
     """
-    newest = F.max_by(F.struct(*[c for c in inventory.columns if c not in INSTANCE_KEY]),
-                      F.struct("listed_at", "instance_id"))
-    return inventory.groupBy(*INSTANCE_KEY).agg(newest.alias("__row")).select(*INSTANCE_KEY, "__row.*")
+    w = Window.partitionBy(*INSTANCE_KEY).orderBy(F.desc("listed_at"), F.desc("instance_id"))
+    return inventory.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
 
 
 def resolve_instances(granted: DataFrame, inventory: DataFrame, default_zone: str = DEFAULT_ZONE) -> DataFrame:
