@@ -43,9 +43,10 @@ def _check_batch(spark: SparkSession, state_dir: str, budgets: DataFrame, settin
             if newest is None:
                 return
             batch.write.mode("overwrite").partitionBy("shard_date").parquet(f"{landed}/batch_id={batch_id}")
-            monitor.alert_deltas(batch, settings.resource_label_key).write.mode("overwrite").partitionBy(
-                "shard_date"
-            ).parquet(f"{deltas}/batch_id={batch_id}")
+            # Deltas are aggregated and small, so each shard's rows can go to one writer.
+            monitor.alert_deltas(batch, settings.resource_label_key).repartition("shard_date").write.mode(
+                "overwrite"
+            ).partitionBy("shard_date").parquet(f"{deltas}/batch_id={batch_id}")
             spark.createDataFrame([(newest,)], _PROGRESS).write.mode("overwrite").parquet(
                 f"{state_dir}/progress/batch_id={batch_id}"
             )
