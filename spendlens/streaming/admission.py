@@ -178,12 +178,15 @@ def run_admission(
     max_files: int | None = None,
     finish: bool = False,
     all_requests: DataFrame | None = None,
+    trigger: dict | None = None,
 ) -> DataFrame:
     """Admit what has arrived at ``source``; return every admission decided so far.
 
     ``state_dir`` holds the checkpoint (per-user state) and the decisions;
     running again resumes. With ``finish`` the requests still held are decided
     from ``all_requests`` (the complete request table) once input has ended.
+    With a ``trigger`` such as ``{"processingTime": "1 minute"}`` the stream
+    keeps running and its StreamingQuery is returned instead.
     """
     requests = _deduped_requests(spark, source, delay, max_files)
     eligible = policy.eligible_for_admission(policy.join_grants(requests, grants))
@@ -199,9 +202,11 @@ def run_admission(
     query = (
         decided.writeStream.option("checkpointLocation", f"{state_dir}/checkpoint")
         .foreachBatch(write)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
+    if trigger is not None:
+        return query
     run_available(query)
     done = read_batches(spark, log, ADMISSIONS)
     if finish and all_requests is not None:
@@ -296,6 +301,7 @@ def run_decisions(
     max_files: int | None = None,
     finish: bool = False,
     all_requests: DataFrame | None = None,
+    trigger: dict | None = None,
 ) -> DataFrame:
     """Decide what has arrived at ``source``; return every decision so far.
 
@@ -331,9 +337,11 @@ def run_decisions(
     query = (
         decided.writeStream.option("checkpointLocation", f"{state_dir}/checkpoint")
         .foreachBatch(write)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
+    if trigger is not None:
+        return query
     run_available(query)
     full = StructType([f for f in DECISIONS.fields]).add("grant_action", StringType())
     done = read_batches(spark, log, full)

@@ -79,20 +79,25 @@ def run_cost_monitor(
     state_dir: str,
     settings: Settings = Settings(),
     max_files: int | None = None,
+    trigger: dict | None = None,
 ) -> DataFrame:
     """Process what has arrived at ``source``; return the check at the newest export time.
 
     ``state_dir`` holds the checkpoint, the landed billing table, the rollup
     deltas, the baseline snapshot, the check table and the alert outbox;
-    rerunning resumes.
+    rerunning resumes. With a ``trigger`` such as ``{"processingTime": "1 hour"}``
+    the monitor keeps running as the hourly check and its StreamingQuery is
+    returned instead.
     """
     flat = flatten_billing(read_stream(spark, source, BILLING, max_files))
     query = (
         flat.writeStream.option("checkpointLocation", f"{state_dir}/checkpoint")
         .foreachBatch(_check_batch(spark, state_dir, budgets, settings))
-        .trigger(availableNow=True)
+        .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
+    if trigger is not None:
+        return query
     run_available(query)
     newest = current_as_of_micros(spark, state_dir)
     if newest is None:

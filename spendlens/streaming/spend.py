@@ -36,15 +36,18 @@ def stream_spend(
     )
 
 
-def _run(spend: DataFrame, checkpoint: str, log: str, trigger: dict) -> None:
+def _run(spend: DataFrame, checkpoint: str, log: str, trigger: dict | None):
     query = (
         spend.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(batch_writer(log))
-        .trigger(**trigger)
+        .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
+    if trigger is not None:
+        return query
     run_available(query)
+    return None
 
 
 HOURLY_LOG = StructType(
@@ -66,23 +69,38 @@ DAILY_LOG = StructType(
 
 
 def run_hourly_spend(
-    spark: SparkSession, source: str, state_dir: str, delay: str = DEFAULT_DELAY, max_files: int | None = None
+    spark: SparkSession,
+    source: str,
+    state_dir: str,
+    delay: str = DEFAULT_DELAY,
+    max_files: int | None = None,
+    trigger: dict | None = None,
 ) -> DataFrame:
     """Process what has arrived at ``source`` and return current hourly spend per project.
 
     ``state_dir`` holds the checkpoint and the revision log; running again with
-    the same folder resumes where the last run stopped.
+    the same folder resumes where the last run stopped. With a ``trigger``
+    such as ``{"processingTime": "1 hour"}`` the stream keeps running and its
+    StreamingQuery is returned instead; :func:`read_batches` and
+    :func:`latest_per_key` read the current rows meanwhile.
     """
     stream = read_stream(spark, source, BILLING, max_files)
     spend = stream_spend(stream, ("project_id",), "1 hour", delay).select(
         "project_id", F.col("w.start").alias("window_start"), F.col("spend").alias("hourly_spend")
     )
-    _run(spend, f"{state_dir}/checkpoint", f"{state_dir}/log", {"availableNow": True})
+    live = _run(spend, f"{state_dir}/checkpoint", f"{state_dir}/log", trigger)
+    if live is not None:
+        return live
     return latest_per_key(read_batches(spark, f"{state_dir}/log", HOURLY_LOG), ["project_id", "window_start"])
 
 
 def run_daily_spend(
-    spark: SparkSession, source: str, state_dir: str, delay: str = DEFAULT_DELAY, max_files: int | None = None
+    spark: SparkSession,
+    source: str,
+    state_dir: str,
+    delay: str = DEFAULT_DELAY,
+    max_files: int | None = None,
+    trigger: dict | None = None,
 ) -> DataFrame:
     """Process what has arrived at ``source`` and return current daily spend per project."""
     stream = read_stream(spark, source, BILLING, max_files)
@@ -92,7 +110,9 @@ def run_daily_spend(
         F.dayofweek(F.col("w.start")).alias("day_of_week"),
         F.col("spend").alias("daily_spend"),
     )
-    _run(spend, f"{state_dir}/checkpoint", f"{state_dir}/log", {"availableNow": True})
+    live = _run(spend, f"{state_dir}/checkpoint", f"{state_dir}/log", trigger)
+    if live is not None:
+        return live
     return latest_per_key(read_batches(spark, f"{state_dir}/log", DAILY_LOG), ["project_id", "date"])
 
 
