@@ -17,10 +17,27 @@ from pyspark.sql import functions as F
 from spendlens.functions.clock import as_of_from
 from spendlens.functions.columns import date_lit, drop_series_key, null_safe_join, series_keys
 
-# Messages of the verdict, by case.
+# Messages of the verdict, by case; an anomaly's message names the rounded deviation and a band.
 NO_BASELINE = "Insufficient baseline data"
 SHORT_BASELINE = "Need at least 3 days of data"
 WITHIN_RANGE = "Spending is within normal range"
+ABOVE_NORMAL = "Spending is %.0f%% above normal - %s"
+
+# Bands of an anomaly's message: deviation percent above which each applies, else the last.
+BANDS = ((200, "investigate immediately"), (100, "significant anomaly"), (50, "moderate anomaly"))
+LAST_BAND = "minor anomaly"
+
+# Severity of an anomaly: z-score above which each applies, else the last.
+SEVERITIES = ((3.0, "critical"), (2.5, "high"), (2.0, "medium"))
+LAST_SEVERITY = "low"
+
+
+def _ladder(value: Column, steps, last: str) -> Column:
+    """The label of the first step ``value`` exceeds, else ``last``."""
+    out = None
+    for bound, label in steps:
+        out = F.when(value > bound, F.lit(label)) if out is None else out.when(value > bound, F.lit(label))
+    return out.otherwise(F.lit(last))
 
 
 def recent_baseline(
@@ -86,24 +103,14 @@ def verdict(
     severity = (
         F.when(~enough, F.lit("unknown"))
         .when(~anomalous, F.lit("normal"))
-        .when(z > 3.0, F.lit("critical"))
-        .when(z > 2.5, F.lit("high"))
-        .when(z > 2.0, F.lit("medium"))
-        .otherwise(F.lit("low"))
-    )
-    band = (
-        F.when(deviation > 200, F.lit("investigate immediately"))
-        .when(deviation > 100, F.lit("significant anomaly"))
-        .when(deviation > 50, F.lit("moderate anomaly"))
-        .otherwise(F.lit("minor anomaly"))
+        .otherwise(_ladder(z, SEVERITIES, LAST_SEVERITY))
     )
+    band = _ladder(deviation, BANDS, LAST_BAND)
     message = (
         F.when(n == 0, F.lit(NO_BASELINE))
         .when(~enough, F.lit(SHORT_BASELINE))
         .when(~anomalous, F.lit(WITHIN_RANGE))
-        .otherwise(
-            F.format_string("Spending is %.0f%% above normal - %s", F.bround(deviation, 0), band)
-        )
+        .otherwise(F.format_string(ABOVE_NORMAL, F.bround(deviation, 0), band))
     )
     return {
         "enough": enough,

@@ -30,6 +30,17 @@ STOPPING_ACTIONS = ("stop", "snapshot")
 # Audit actions recorded for a stop.
 AUDITED_STOPS = ("stop", "snapshot_and_stop")
 
+# Reasons given by the safety checks, and the confirmation warning.
+KEY_REASON = "Resource has blocklisted label: {tag}"
+VALUE_REASON = "Resource has blocklisted label value: {tag}"
+PRODUCTION_REASON = "Resource is marked as production environment"
+RATE_LIMIT_REASON = "Rate limit exceeded"
+ALL_PASSED_REASON = "All safety checks passed"
+CONFIRMATION = "High-cost action: $%.2f/month requires confirmation"
+
+# Safety checks, in the order they run.
+SAFETY_CHECKS = ("blocklist", "rate_limit", "high_cost")
+
 # Final statuses of a request, in the order they are tested.
 STATUSES = (
     "invalid_action",
@@ -172,15 +183,15 @@ def protection_reason(labels, tags=PROTECTED_TAGS):
     reasons = []
     for tag in tags:
         reasons.append(
-            F.when(F.array_contains(keys, F.lit(tag)), F.lit(f"Resource has blocklisted label: {tag}")).when(
-                F.array_contains(values, F.lit(tag)), F.lit(f"Resource has blocklisted label value: {tag}")
+            F.when(F.array_contains(keys, F.lit(tag)), F.lit(KEY_REASON.format(tag=tag))).when(
+                F.array_contains(values, F.lit(tag)), F.lit(VALUE_REASON.format(tag=tag))
             )
         )
     env = F.when(F.map_contains_key(labels, F.lit("env")), F.try_element_at(labels, F.lit("env"))).otherwise(
         F.try_element_at(labels, F.lit("environment"))
     )
     reasons.append(
-        F.when(F.lower(env).isin(*PRODUCTION_ENV_VALUES), F.lit("Resource is marked as production environment"))
+        F.when(F.lower(env).isin(*PRODUCTION_ENV_VALUES), F.lit(PRODUCTION_REASON))
     )
     return F.coalesce(*reasons)
 
@@ -197,7 +208,7 @@ def flag_high_cost(granted: DataFrame, threshold: float = 100.0) -> DataFrame:
         "confirmation_reason",
         F.when(
             flagged,
-            F.format_string("High-cost action: $%.2f/month requires confirmation", F.bround("estimated_savings", 2)),
+            F.format_string(CONFIRMATION, F.bround("estimated_savings", 2)),
         ),
     )
 
@@ -428,20 +439,18 @@ def check_safety(decisions: DataFrame, threshold: float = 100.0) -> DataFrame:
     reached = decisions.where(F.col("decision").isin("blocked", "rate_limited", "already_stopped", "dry_run", "approved"))
     blocked = F.col("decision") == "blocked"
     limited = F.col("decision") == "rate_limited"
+    blocklist, rate_limit, _ = SAFETY_CHECKS
+    none = F.array().cast("array<string>")
     passed = (
-        F.when(blocked, F.array().cast("array<string>"))
-        .when(limited, F.array(F.lit("blocklist")))
-        .otherwise(F.array(F.lit("blocklist"), F.lit("rate_limit"), F.lit("high_cost")))
-    )
-    failed = (
-        F.when(blocked, F.array(F.lit("blocklist")))
-        .when(limited, F.array(F.lit("rate_limit")))
-        .otherwise(F.array().cast("array<string>"))
+        F.when(blocked, none)
+        .when(limited, F.array(F.lit(blocklist)))
+        .otherwise(F.array(*[F.lit(c) for c in SAFETY_CHECKS]))
     )
+    failed = F.when(blocked, F.array(F.lit(blocklist))).when(limited, F.array(F.lit(rate_limit))).otherwise(none)
     reason = (
         F.when(blocked, F.col("protection_reason"))
-        .when(limited, F.lit("Rate limit exceeded"))
-        .otherwise(F.lit("All safety checks passed"))
+        .when(limited, F.lit(RATE_LIMIT_REASON))
+        .otherwise(F.lit(ALL_PASSED_REASON))
     )
     safe = ~(blocked | limited)
     return reached.select(
