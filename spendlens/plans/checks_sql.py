@@ -4,7 +4,15 @@ Built on the report prelude: the check time is the end of the newest usage
 hour; ``win30`` holds the trailing thirty days of shards and ``mtd`` the month.
 """
 
-from spendlens.plans.reports_sql import CLOCK_LATEST_EXPORT, PRELUDE, VERDICT_DEV, VERDICT_REST, VERDICT_Z, prelude
+from spendlens.plans.reports_sql import (
+    CLOCK_LATEST_EXPORT,
+    LINES,
+    PRELUDE,
+    VERDICT_DEV,
+    VERDICT_REST,
+    VERDICT_Z,
+    prelude,
+)
 
 
 def project_scores(start: str) -> str:
@@ -180,3 +188,90 @@ FROM b
 
 # The check a stream has produced once the whole table arrived: as of the newest export time.
 STREAM_COST_MONITOR_SQL = project_scores(prelude(CLOCK_LATEST_EXPORT)) + _CHECK_COLUMNS
+
+# Replays, stated by brute force: every check hour of the default period (the day of
+# hours ending at the newest usage hour) joined to the lines it can see.
+_REPLAY = "WITH " + LINES + """,
+hours AS (
+  SELECT unnest(generate_series(e - INTERVAL 23 HOUR, e, INTERVAL 1 HOUR)) AS h
+  FROM (SELECT date_trunc('hour', max(start_ts)) AS e FROM lines)
+),
+clock AS (
+  SELECT h, h + INTERVAL 1 HOUR - INTERVAL 1 MICROSECOND AS t, CAST(h AS DATE) AS day,
+         CAST(date_trunc('month', h) AS DATE) AS month_start
+  FROM hours
+),
+seen AS (
+  SELECT c.h, c.day, c.month_start, l.*
+  FROM clock c JOIN lines l ON l.shard_date BETWEEN c.day - 30 AND c.day AND l.start_ts <= c.t
+),
+series AS (
+  SELECT h, project_id,
+         COALESCE(CAST(SUM(CASE WHEN shard_date >= month_start AND cost > 0 THEN cost END) AS DOUBLE), 0.0)
+           AS month_total,
+         COALESCE(CAST(SUM(CASE WHEN usage_date = day AND cost > 0 THEN cost END) AS DOUBLE), 0.0) AS cur
+  FROM seen GROUP BY h, project_id
+),
+daily AS (
+  SELECT h, project_id, usage_date AS date, CAST(SUM(cost) AS DOUBLE) AS v
+  FROM seen WHERE cost > 0 AND usage_date < day GROUP BY h, project_id, usage_date
+),
+stats AS (
+  SELECT h, project_id, COUNT(*) AS n, AVG(v) AS m, STDDEV_SAMP(v) AS s, MIN(v) = MAX(v) AS flat
+  FROM (SELECT *, row_number() OVER (PARTITION BY h, project_id ORDER BY date DESC) AS rn FROM daily)
+  WHERE rn <= 7 GROUP BY h, project_id
+),
+joined AS (
+  SELECT a.*, b.n, b.m, b.s, b.flat FROM series a
+  LEFT JOIN stats b ON a.h = b.h AND a.project_id IS NOT DISTINCT FROM b.project_id
+),
+scored AS (SELECT *, """ + VERDICT_Z + " AS z, " + VERDICT_DEV + """ AS dev FROM joined),
+checks AS (
+  SELECT s.h AS check_hour, s.project_id, s.month_total, round_even(s.cur, 2) AS today_spend,
+         """ + VERDICT_REST.replace("COALESCE(n, 0)", "COALESCE(s.n, 0)").replace("(m, 2)", "(s.m, 2)") + """,
+         COALESCE(p.budget_limit, 100.0) AS budget_limit,
+         s.month_total > COALESCE(p.budget_limit, 100.0) * COALESCE(p.alert_fraction, 0.75) AS budget_exceeded,
+         CASE WHEN COALESCE(p.budget_limit, 100.0) <= 0 THEN 0.0
+              ELSE s.month_total / COALESCE(p.budget_limit, 100.0) * 100 END AS budget_percent,
+         p.alert_email
+  FROM scored s LEFT JOIN project_budgets p ON p.project_id = s.project_id
+)
+"""
+
+HOURLY_CHECK_REPLAY_SQL = _REPLAY + """
+SELECT check_hour, project_id, month_total, today_spend, baseline, z_score, deviation_percent, is_anomaly,
+       severity, budget_limit, budget_exceeded, budget_percent
+FROM checks
+"""
+
+ALERT_HISTORY_REPLAY_SQL = _REPLAY + """,
+month_seen AS (SELECT * FROM seen WHERE shard_date >= month_start AND cost > 0),
+top_services AS (
+  SELECT h, project_id,
+         list(struct_pack(service_name := service_name, total_cost := total_cost)
+              ORDER BY total_cost DESC, service_name ASC NULLS LAST) AS contributors
+  FROM (SELECT h, project_id, service_name, CAST(SUM(cost) AS DOUBLE) AS total_cost,
+               row_number() OVER (PARTITION BY h, project_id ORDER BY SUM(cost) DESC, service_name ASC NULLS LAST) AS rn
+        FROM month_seen GROUP BY h, project_id, service_name)
+  WHERE rn <= 5 GROUP BY h, project_id
+),
+targets AS (
+  SELECT h, project_id, resource_name
+  FROM (SELECT m.h, m.project_id, struct_extract(u.l, 'value') AS resource_name,
+               row_number() OVER (PARTITION BY m.h, m.project_id
+                                  ORDER BY SUM(m.cost) DESC, struct_extract(u.l, 'value') ASC NULLS LAST) AS rn
+        FROM month_seen m, LATERAL (SELECT unnest(m.labels) AS l) u
+        WHERE struct_extract(u.l, 'key') = 'goog-compute-instance-name'
+        GROUP BY m.h, m.project_id, struct_extract(u.l, 'value'))
+  WHERE rn = 1
+)
+SELECT c.check_hour, c.project_id, c.alert_email AS recipient,
+       CASE c.severity WHEN 'critical' THEN 'CRITICAL' WHEN 'high' THEN 'HIGH' ELSE 'MODERATE' END AS badge,
+       c.severity, c.month_total, c.budget_percent, COALESCE(s.contributors, []) AS contributors,
+       COALESCE(g.resource_name, 'unknown') AS target_resource,
+       greatest(0.0, c.today_spend - c.baseline) AS estimated_savings
+FROM checks c
+LEFT JOIN top_services s ON s.h = c.check_hour AND s.project_id IS NOT DISTINCT FROM c.project_id
+LEFT JOIN targets g ON g.h = c.check_hour AND g.project_id IS NOT DISTINCT FROM c.project_id
+WHERE c.is_anomaly
+"""

@@ -14,9 +14,21 @@ CLOCK_LATEST_USAGE_HOUR = """SELECT date_trunc('hour', max(timezone('UTC', usage
 CLOCK_LATEST_EXPORT = "SELECT max(timezone('UTC', export_time)) AS t FROM billing_export"
 
 
+# Flat billing lines with UTC usage times and dates.
+LINES = """lines AS (
+  SELECT billing_account_id, project.id AS project_id, project.name AS project_name,
+         service.description AS service_name, sku.description AS sku_name,
+         location.region AS region, location.zone AS zone, labels,
+         timezone('UTC', usage_start_time) AS start_ts, timezone('UTC', usage_end_time) AS end_ts,
+         CAST(timezone('UTC', usage_start_time) AS DATE) AS usage_date,
+         cost, cost_type, shard_date
+  FROM billing_export
+)"""
+
+
 def prelude(clock: str) -> str:
     """Check time, flat lines and the period windows every report starts from."""
-    return PRELUDE_TEMPLATE.replace("{clock}", clock)
+    return PRELUDE_TEMPLATE.replace("{clock}", clock).replace("{lines}", LINES)
 
 
 PRELUDE_TEMPLATE = """
@@ -24,15 +36,7 @@ WITH clock AS (
   SELECT t, CAST(t AS DATE) AS day, CAST(date_trunc('month', t) AS DATE) AS month_start
   FROM ({clock})
 ),
-lines AS (
-  SELECT billing_account_id, project.id AS project_id, project.name AS project_name,
-         service.description AS service_name, sku.description AS sku_name,
-         location.region AS region, location.zone AS zone, labels,
-         timezone('UTC', usage_start_time) AS start_ts, timezone('UTC', usage_end_time) AS end_ts,
-         CAST(timezone('UTC', usage_start_time) AS DATE) AS usage_date,
-         cost, cost_type, shard_date
-  FROM billing_export
-),
+{lines},
 mtd AS (
   SELECT l.*, l.usage_date = c.day AS is_today FROM lines l, clock c
   WHERE l.shard_date BETWEEN c.month_start AND c.day AND l.start_ts <= c.t
