@@ -7,8 +7,9 @@ may be delivered twice (identical rows), so each job first keeps one row per
 
 Rate limits are per user, and one user may send a large share of all
 requests. Counting recent actions therefore splits each user's timeline into
-hour buckets, and ordered admission splits it into independent sessions at
-every gap of an hour or more, so no single task has to hold a whole user.
+hour buckets, and ordered admission splits it into independent segments at
+every gap of an hour or more and after every hour where the limit cannot
+bind, so no single task has to hold a whole user.
 """
 
 from __future__ import annotations
@@ -275,50 +276,83 @@ def recent_action_counts(pending: DataFrame, audit: DataFrame, limit: int = 3, w
     return out.withColumn("limited", F.col("recent_count") >= limit)
 
 
-def _sessions(candidates: DataFrame, width: int) -> DataFrame:
-    """Number each user's requests into sessions split at gaps of ``width`` or more.
+def _segments(candidates: DataFrame, width: int, limit: int) -> DataFrame:
+    """Cut each user's requests into segments whose admissions can be decided apart.
 
-    After such a gap no earlier admission can fall in the window, so sessions
-    are independent. Gaps are found on per-hour bucket rows, not per request.
+    A quota row is refused only when ``limit`` earlier quota rows of the user
+    lie within the hour before it. Call hour bucket ``b`` quiet when buckets
+    ``b - 1`` and ``b`` together hold at most ``limit`` quota rows (forced rows
+    included): then every quota row in ``b`` is admitted whatever came before,
+    so the admissions that can reach bucket ``b + 1`` are exactly the quota
+    rows of ``b``. A segment starts after a quiet bucket, after an empty hour
+    and at a gap of ``width`` or more. Segments that start after a quiet bucket
+    carry its quota rows as seeds (``__seed``: admitted, not reported), so at
+    most one bucket per segment is copied. Only per-hour rows are windowed;
+    a busy user's requests spread over as many tasks as it has segments.
     """
-    bucket = F.floor(F.col("__t") / F.lit(width))
-    with_bucket = candidates.withColumn("__bucket", bucket)
-    spans = with_bucket.groupBy("__user", "__bucket").agg(F.min("__t").alias("lo"), F.max("__t").alias("hi"))
+    with_bucket = candidates.withColumn("__bucket", F.floor(F.col("__t") / F.lit(width)))
+    spans = with_bucket.groupBy("__user", "__bucket").agg(
+        F.min("__t").alias("lo"),
+        F.max("__t").alias("hi"),
+        F.sum((F.col("__quota") | F.col("__forced")).cast("int")).alias("nq"),
+    )
     w = Window.partitionBy("__user").orderBy("__bucket")
-    prev = F.lag("hi").over(w)
-    starts = spans.withColumn("__new", (prev.isNull() | (F.col("lo") - prev >= width)).cast("int"))
-    numbered = starts.withColumn(
-        "__session", F.sum("__new").over(w.rowsBetween(Window.unboundedPreceding, 0))
-    ).select("__user", "__bucket", "__session")
-    return with_bucket.join(numbered, ["__user", "__bucket"]).drop("__bucket")
+    prev_bucket, prev_nq = F.lag("__bucket").over(w), F.lag("nq").over(w)
+    earlier_nq = F.when(F.lag("__bucket", 2).over(w) == F.col("__bucket") - 2, F.lag("nq", 2).over(w)).otherwise(0)
+    adjacent = prev_bucket == F.col("__bucket") - 1
+    gap = F.col("lo") - F.lag("hi").over(w) >= width
+    prev_quiet = adjacent & (earlier_nq + prev_nq <= limit)
+    starts = spans.select(
+        "__user",
+        "__bucket",
+        (prev_bucket.isNull() | ~adjacent | gap | prev_quiet).cast("int").alias("__new"),
+        (adjacent & ~gap & prev_quiet & (prev_nq > 0)).alias("__seeded"),
+    )
+    numbered = starts.select(
+        "__user", "__bucket", "__seeded",
+        F.sum("__new").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("__segment"),
+    )
+    own = with_bucket.join(numbered.drop("__seeded"), ["__user", "__bucket"]).withColumn("__seed", F.lit(False))
+    seed_of = numbered.where("__seeded").select(
+        "__user", (F.col("__bucket") - 1).alias("__bucket"), "__segment"
+    )
+    seeds = (
+        with_bucket.where(F.col("__quota") | F.col("__forced"))
+        .join(seed_of, ["__user", "__bucket"])
+        .withColumn("__forced", F.lit(True))
+        .withColumn("__seed", F.lit(True))
+    )
+    return own.unionByName(seeds).drop("__bucket")
 
 
 def _admit_batches(limit: int, width: int):
-    """Admit rows sorted by user, session, time and id, carrying at most ``limit`` times.
+    """Admit rows sorted by user, segment, time and id, carrying at most ``limit`` times.
 
     Forced rows were admitted earlier (for example by a stream before a
-    restart): they are kept admitted and use quota.
+    restart): they are kept admitted and use quota. Seed rows are forced rows
+    copied from the bucket before a segment; they are not reported.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         key = None
         recent: list[int] = []
         for pdf in batches:
-            limited = []
-            rows = zip(pdf["__user"].tolist(), pdf["__session"].tolist(), pdf["__t"].tolist(),
-                       pdf["__quota"].tolist(), pdf["__forced"].tolist())
-            for user, session, t, uses, forced in rows:
-                if (user, session) != key:
-                    key = (user, session)
+            ids, limited = [], []
+            rows = zip(pdf["request_id"].tolist(), pdf["__user"].tolist(), pdf["__segment"].tolist(),
+                       pdf["__t"].tolist(), pdf["__quota"].tolist(), pdf["__forced"].tolist(),
+                       pdf["__seed"].tolist())
+            for request_id, user, segment, t, uses, forced, seed in rows:
+                if (user, segment) != key:
+                    key = (user, segment)
                     recent = []
-                if not forced and len(recent) >= limit and recent[-limit] > t - width:
-                    limited.append(True)
-                    continue
-                limited.append(False)
-                if uses or forced:
+                refused = not forced and len(recent) >= limit and recent[-limit] > t - width
+                if not seed:
+                    ids.append(request_id)
+                    limited.append(refused)
+                if not refused and (uses or forced):
                     recent.append(t)
                     del recent[:-limit]
-            yield pd.DataFrame({"request_id": pdf["request_id"], "limited": limited})
+            yield pd.DataFrame({"request_id": pd.Series(ids, dtype="int64"), "limited": pd.Series(limited, dtype=bool)})
 
     return run
 
@@ -337,10 +371,11 @@ def admit_in_order(
     Requests are taken per user in time, then request id, order. A request is
     refused when ``limit`` earlier admitted requests that use quota lie in
     ``(t - 1 h, t]``; refused requests and those whose ``uses_quota`` column is
-    false use none. This is a recurrence, so each session runs in order in one
-    task, streamed in Arrow batches with at most ``limit`` times of state;
-    sessions of one user run in parallel. Rows whose ``forced`` column is true
-    are earlier admissions that seed the limit.
+    false use none. This is a recurrence, so each segment (see
+    :func:`_segments`) runs in order in one task, streamed in Arrow batches
+    with at most ``limit`` times of state; segments of one user run in
+    parallel. Rows whose ``forced`` column is true are earlier admissions that
+    seed the limit.
     """
     width = window_hours * MICROS_PER_HOUR
     quota = F.lit(True) if uses_quota is None else F.coalesce(F.col(uses_quota), F.lit(False))
@@ -351,9 +386,9 @@ def admit_in_order(
         quota.alias("__quota"),
         (F.lit(False) if forced is None else F.coalesce(F.col(forced), F.lit(False))).alias("__forced"),
     )
-    sessions = _sessions(slim, width)
-    ordered = sessions.repartition("__user", "__session").sortWithinPartitions(
-        "__user", "__session", "__t", "request_id"
+    segments = _segments(slim, width, limit)
+    ordered = segments.repartition("__user", "__segment").sortWithinPartitions(
+        "__user", "__segment", "__t", "request_id"
     )
     schema = "request_id bigint, limited boolean"
     decided = ordered.mapInPandas(_admit_batches(limit, width), schema)

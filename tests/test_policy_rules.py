@@ -175,6 +175,58 @@ def test_admission_matches_a_plain_replay(spark, minutes):
     assert [got[i] for i in range(len(rows))] == _brute_force(sorted(minutes))
 
 
+def _brute_force_rows(rows, limit=3, width=60):
+    """rows: (request_id, minute, uses_quota, forced), replayed one by one in time, then id, order."""
+    admitted, out = [], {}
+    for rid, t, uses, forced in sorted(rows, key=lambda r: (r[1], r[0])):
+        refused = not forced and sum(1 for a in admitted if t - width < a <= t) >= limit
+        out[rid] = refused
+        if not refused and (uses or forced):
+            admitted.append(t)
+    return out
+
+
+# Bursts of requests (several in a few minutes) separated by quiet stretches,
+# so both the limit and the quiet-hour cuts are exercised.
+bursty_minutes = st.lists(
+    st.tuples(st.integers(min_value=0, max_value=900), st.integers(min_value=0, max_value=6)),
+    min_size=1, max_size=12,
+).map(lambda bursts: [start + step * off for start, n in bursts for step, off in [(1, k) for k in range(n + 1)]])
+
+
+@hsettings(max_examples=20, deadline=None)
+@given(bursty_minutes, st.randoms(use_true_random=False))
+def test_admission_with_quota_and_forced_rows_matches_a_plain_replay(spark, minutes, rnd):
+    """Mixed rows (some use no quota, some were admitted before, equal times): split pass equals one replay."""
+    rows = [(i, m, rnd.random() < 0.8, rnd.random() < 0.1) for i, m in enumerate(minutes)]
+    df = spark.createDataFrame(
+        [(i, "u@example.com", T0 + timedelta(minutes=m), q, f) for i, m, q, f in rows],
+        "request_id bigint, user_email string, request_ts timestamp, uses boolean, forced boolean",
+    )
+    got = {r.request_id: r.limited for r in policy.admit_in_order(df, "uses", forced="forced").collect()}
+    assert got == _brute_force_rows(rows)
+
+
+def test_quiet_hours_split_a_busy_user(spark):
+    """A burst, two hours with one request each, then another burst, with no gap of an hour:
+    the second quiet hour ends a segment and seeds the next."""
+    minutes = [0, 1, 2, 3, 4, 50, 100, 150, 185, 186, 187, 188]
+    rows = [(i, "u@example.com", T0 + timedelta(minutes=m)) for i, m in enumerate(minutes)]
+    slim = spark.createDataFrame(rows, "request_id bigint, __user string, request_ts timestamp").select(
+        "request_id", "__user", F.unix_micros("request_ts").alias("__t"),
+        F.lit(True).alias("__quota"), F.lit(False).alias("__forced"),
+    )
+    segments = policy._segments(slim, 3_600_000_000, 3)
+    own = {r["request_id"]: r["__segment"] for r in segments.where(~F.col("__seed")).collect()}
+    seeds = {(r["request_id"], r["__segment"]) for r in segments.where("__seed").collect()}
+    assert len({own[i] for i in range(8)}) == 1 and len({own[i] for i in range(8, 12)}) == 1
+    assert own[8] != own[0]
+    assert seeds == {(7, own[8])}
+    df = spark.createDataFrame(rows, "request_id bigint, user_email string, request_ts timestamp")
+    got = {r.request_id: r.limited for r in policy.admit_in_order(df).collect()}
+    assert got == _brute_force_rows([(i, m, True, False) for i, m in enumerate(minutes)])
+
+
 def test_recent_action_counts_use_the_half_open_hour(spark):
     from builders import AUDIT
 
