@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from spendlens.functions.clock import as_of_from
 from spendlens.functions.columns import MICROS_PER_HOUR, ts_lit
+from spendlens.session import shared_dir
 from spendlens.settings import ACTIONS, DEFAULT_ZONE, PRODUCTION_ENV_VALUES, PROTECTED_TAGS
 
 # Actions that stop a VM and so use a user's hourly quota.
@@ -325,38 +326,131 @@ def _segments(candidates: DataFrame, width: int, limit: int) -> DataFrame:
     return own.unionByName(seeds).drop("__bucket")
 
 
-def _admit_batches(limit: int, width: int):
-    """Admit rows sorted by user, segment, time and id, carrying at most ``limit`` times.
+# A chunk of a segment: the rows of one user and segment in one span of hours.
+CHUNK_KEYS = ("__user", "__segment", "__chunk")
 
-    Forced rows were admitted earlier (for example by a stream before a
-    restart): they are kept admitted and use quota. Seed rows are forced rows
-    copied from the bucket before a segment; they are not reported.
+_CHUNK_OUT = (
+    "request_id bigint, limited boolean, __user string, __segment bigint, __chunk bigint, __exit array<bigint>"
+)
+
+
+def _admit_batches(limit: int, width: int, span: int):
+    """Admit rows sorted by chunk, time and id, carrying at most ``limit`` times.
+
+    Each chunk starts from its ``__enter`` times (admissions assumed in the
+    hour before it; none if null). Forced rows were admitted earlier (for
+    example by a stream before a restart): they are kept admitted and use
+    quota. Seed rows are forced rows copied from the hour before a segment;
+    they are not reported. After each chunk one row reports its exit: the
+    admissions in the chunk's last hour, which the next chunk starts from.
     """
 
+    def exit_row(key, recent):
+        user, segment, chunk = key
+        last_hour = (chunk + 1) * span - width
+        return (user, segment, chunk, [t for t in recent if t >= last_hour])
+
+    def frame(ids, limited, keys, exits):
+        exits = [e for e in exits if e[3]]
+        keys = keys + [e[:3] for e in exits]
+        return pd.DataFrame({
+            "request_id": pd.array(ids + [None] * len(exits), dtype="Int64"),
+            "limited": pd.array(limited + [None] * len(exits), dtype="boolean"),
+            "__user": pd.Series([k[0] for k in keys], dtype=object),
+            "__segment": pd.array([k[1] for k in keys], dtype="Int64"),
+            "__chunk": pd.array([k[2] for k in keys], dtype="Int64"),
+            "__exit": pd.Series([None] * len(ids) + [e[3] for e in exits], dtype=object),
+        })
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         key = None
         recent: list[int] = []
         for pdf in batches:
-            ids, limited = [], []
+            ids, limited, keys, exits = [], [], [], []
             rows = zip(pdf["request_id"].tolist(), pdf["__user"].tolist(), pdf["__segment"].tolist(),
-                       pdf["__t"].tolist(), pdf["__quota"].tolist(), pdf["__forced"].tolist(),
-                       pdf["__seed"].tolist())
-            for request_id, user, segment, t, uses, forced, seed in rows:
-                if (user, segment) != key:
-                    key = (user, segment)
-                    recent = []
+                       pdf["__chunk"].tolist(), pdf["__t"].tolist(), pdf["__quota"].tolist(),
+                       pdf["__forced"].tolist(), pdf["__seed"].tolist(), pdf["__enter"].tolist())
+            for request_id, user, segment, chunk, t, uses, forced, seed, enter in rows:
+                if (user, segment, chunk) != key:
+                    if key is not None:
+                        exits.append(exit_row(key, recent))
+                    key = (user, segment, chunk)
+                    recent = [] if enter is None else [int(x) for x in enter]
                 refused = not forced and len(recent) >= limit and recent[-limit] > t - width
                 if not seed:
                     ids.append(request_id)
                     limited.append(refused)
+                    keys.append(key)
                 if not refused and (uses or forced):
                     recent.append(t)
                     del recent[:-limit]
-            yield pd.DataFrame({"request_id": pd.Series(ids, dtype="int64"), "limited": pd.Series(limited, dtype=bool)})
+            yield frame(ids, limited, keys, exits)
+        if key is not None:
+            yield frame([], [], [], [exit_row(key, recent)])
 
     return run
 
 
+def _run_chunks(rows: DataFrame, entering: DataFrame, limit: int, width: int, span: int) -> DataFrame:
+    """Every chunk in parallel, each from its assumed entering admissions."""
+    ordered = (
+        rows.join(entering, list(CHUNK_KEYS), "left")
+        .repartition(*CHUNK_KEYS)
+        .sortWithinPartitions(*CHUNK_KEYS, "__t", "request_id")
+    )
+    return ordered.mapInPandas(_admit_batches(limit, width, span), _CHUNK_OUT)
+
+
+def _admit_chunks(rows: DataFrame, limit: int, width: int, span: int, max_rounds: int) -> DataFrame:
+    """Exact admission of segments cut into chunks of ``span``, run in parallel.
+
+    Round one runs every chunk as if no admission preceded it. Each later
+    round starts every chunk from the exit its predecessor reported in the
+    round before. A segment's first chunk has no predecessor, so it is right
+    in round one, and a chunk whose start equals the exit of a right
+    predecessor is right too. When no start changes, every chunk is decided
+    as one ordered pass would decide it; bursts usually settle in one or two
+    rounds. Requests at a steady period can keep chunks out of step for as
+    many rounds as there are chunks, so after ``max_rounds`` each segment
+    keeps its chunks proven right and decides the rest in one ordered pass
+    from the last proven exit. Only emptiness tests reach the driver; each
+    round's result is checkpointed to the shared folder.
+    """
+    spark = rows.sparkSession
+    keys = list(CHUNK_KEYS)
+    chunks = rows.select(*keys).distinct()
+    used = spark.createDataFrame([], "__user string, __segment bigint, __chunk bigint, __enter array<bigint>")
+    for _ in range(max_rounds):
+        out = _run_chunks(rows, used, limit, width, span).checkpoint()
+        proposed = (
+            out.where(F.col("request_id").isNull())
+            .select("__user", "__segment", (F.col("__chunk") + 1).alias("__chunk"), F.col("__exit").alias("__enter"))
+            .join(chunks, keys, "left_semi")
+            .checkpoint()
+        )
+        if proposed.exceptAll(used).isEmpty() and used.exceptAll(proposed).isEmpty():
+            return out.where(F.col("request_id").isNotNull()).select("request_id", "limited")
+        previous, used = used, proposed
+    starts = (
+        chunks.join(previous.withColumnRenamed("__enter", "__was"), keys, "left")
+        .join(used, keys, "left")
+        .where(~F.col("__was").eqNullSafe(F.col("__enter")))
+        .groupBy("__user", "__segment")
+        .agg(F.min("__chunk").alias("__first"))
+    )
+    decided = out.where(F.col("request_id").isNotNull()).join(starts, ["__user", "__segment"], "left")
+    settled = decided.where(F.col("__first").isNull() | (F.col("__chunk") < F.col("__first")))
+    tail = (
+        rows.join(starts, ["__user", "__segment"])
+        .where(F.col("__chunk") >= F.col("__first"))
+        .withColumn("__chunk", F.col("__first"))
+        .drop("__first")
+    )
+    tail_start = used.join(starts.withColumnRenamed("__first", "__chunk"), keys, "left_semi")
+    rest = _run_chunks(tail, tail_start, limit, width, span).where(F.col("request_id").isNotNull())
+    return settled.select("request_id", "limited").unionByName(rest.select("request_id", "limited"))
+
+
 def admit_in_order(
     candidates: DataFrame,
     uses_quota: str | None = None,
@@ -365,17 +459,21 @@ def admit_in_order(
     user: str = "user_email",
     ts: str = "request_ts",
     forced: str | None = None,
+    chunk_hours: int = 24,
+    max_rounds: int = 4,
 ) -> DataFrame:
     """Adds ``limited``: refused because ``limit`` earlier admissions of the user fall in the hour.
 
     Requests are taken per user in time, then request id, order. A request is
     refused when ``limit`` earlier admitted requests that use quota lie in
     ``(t - 1 h, t]``; refused requests and those whose ``uses_quota`` column is
-    false use none. This is a recurrence, so each segment (see
-    :func:`_segments`) runs in order in one task, streamed in Arrow batches
-    with at most ``limit`` times of state; segments of one user run in
-    parallel. Rows whose ``forced`` column is true are earlier admissions that
-    seed the limit.
+    false use none. This is a recurrence: each user's requests are cut into
+    independent segments (:func:`_segments`), segments into chunks of
+    ``chunk_hours``, and every chunk runs in order in parallel, streamed in
+    Arrow batches with at most ``limit`` times of state, until the chunks
+    agree at their borders or ``max_rounds`` have run (:func:`_admit_chunks`).
+    Rows whose ``forced`` column is true are earlier admissions that seed the
+    limit.
     """
     width = window_hours * MICROS_PER_HOUR
     quota = F.lit(True) if uses_quota is None else F.coalesce(F.col(uses_quota), F.lit(False))
@@ -386,12 +484,13 @@ def admit_in_order(
         quota.alias("__quota"),
         (F.lit(False) if forced is None else F.coalesce(F.col(forced), F.lit(False))).alias("__forced"),
     )
+    span = chunk_hours * width
     segments = _segments(slim, width, limit)
-    ordered = segments.repartition("__user", "__segment").sortWithinPartitions(
-        "__user", "__segment", "__t", "request_id"
-    )
-    schema = "request_id bigint, limited boolean"
-    decided = ordered.mapInPandas(_admit_batches(limit, width), schema)
+    # Seeds lie in the hour before their segment and belong to its first chunk.
+    shift = F.when(F.col("__seed"), F.lit(width)).otherwise(F.lit(0))
+    rows = segments.withColumn("__chunk", F.floor((F.col("__t") + shift) / F.lit(span)))
+    shared_dir(candidates.sparkSession)
+    decided = _admit_chunks(rows.checkpoint(), limit, width, span, max_rounds)
     return candidates.join(decided, "request_id", "left")
 
 

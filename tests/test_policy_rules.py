@@ -203,8 +203,10 @@ def test_admission_with_quota_and_forced_rows_matches_a_plain_replay(spark, minu
         [(i, "u@example.com", T0 + timedelta(minutes=m), q, f) for i, m, q, f in rows],
         "request_id bigint, user_email string, request_ts timestamp, uses boolean, forced boolean",
     )
-    got = {r.request_id: r.limited for r in policy.admit_in_order(df, "uses", forced="forced").collect()}
-    assert got == _brute_force_rows(rows)
+    want = _brute_force_rows(rows)
+    for hours, rounds in ((24, 4), (2, 4), (1, 1)):
+        got = policy.admit_in_order(df, "uses", forced="forced", chunk_hours=hours, max_rounds=rounds).collect()
+        assert {r.request_id: r.limited for r in got} == want
 
 
 def test_quiet_hours_split_a_busy_user(spark):
@@ -227,6 +229,19 @@ def test_quiet_hours_split_a_busy_user(spark):
     assert got == _brute_force_rows([(i, m, True, False) for i, m in enumerate(minutes)])
 
 
+@pytest.mark.parametrize("every, hours, rounds", [(7, 1, 4), (13, 1, 2), (17, 3, 1), (11, 2, 30)])
+def test_a_limit_that_never_stops_binding_splits_into_chunks(spark, every, hours, rounds):
+    """Requests every few minutes for two days: no quiet hour, so only chunks split the
+    user. Whether the chunks settle within the rounds or the rest runs as one ordered
+    pass, the admissions equal one ordered pass over everything."""
+    minutes = list(range(0, 48 * 60, every))
+    rows = [(i, "u@example.com", T0 + timedelta(minutes=m)) for i, m in enumerate(minutes)]
+    df = spark.createDataFrame(rows, "request_id bigint, user_email string, request_ts timestamp")
+    out = policy.admit_in_order(df, chunk_hours=hours, max_rounds=rounds).collect()
+    assert len(out) == len(rows)
+    assert {r.request_id: r.limited for r in out} == _brute_force_rows([(i, m, True, False) for i, m in enumerate(minutes)])
+
+
 def test_recent_action_counts_use_the_half_open_hour(spark):
     from builders import AUDIT
 
