@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +19,7 @@ from spendlens.plans.common import billing_lines, latest_usage_hour, resolve_as_
 from spendlens.schemas import BASELINE, CHECKS, OUTBOX
 from spendlens.session import run_dir
 from spendlens.settings import Settings
-from spendlens.sources.sinks import load_baseline, save_baseline, write_alerts, write_partitioned
+from spendlens.sources.sinks import load_baseline, read_newest, save_baseline, write_alerts, write_partitioned
 
 P = ("project_id",)
 CHECK_OUTPUT = ("project_id", *monitor.CHECK_COLUMNS)
@@ -60,7 +59,7 @@ def project_cost_check(
     checks = monitor.cost_check(rollup, t, P, _budgets(spark, data_dir), settings, stored)
     out = checks.select(*CHECK_OUTPUT).withColumn("check_hour", ts_lit(t.hour))
     write_partitioned(out, f"{warehouse}/checks", "check_hour")
-    written = spark.read.schema(CHECKS).parquet(f"{warehouse}/checks")
+    written = read_newest(spark, f"{warehouse}/checks", CHECKS, "check_hour")
     return written.where(F.col("check_hour") == ts_lit(t.hour)).select(*CHECK_OUTPUT)
 
 
@@ -126,11 +125,8 @@ def cost_alert_outbox(
 
 
 def read_outbox_hour(spark: SparkSession, path: str, t: AsOf) -> DataFrame:
-    """The outbox rows of one check hour; an outbox never written reads as empty."""
-    try:
-        written = spark.read.schema(OUTBOX).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], OUTBOX)
+    """The outbox rows of one check hour (its newest run); an outbox never written reads as empty."""
+    written = read_newest(spark, path, OUTBOX, "check_hour")
     return written.where(F.col("check_hour") == ts_lit(t.hour)).select(*OUTBOX.fieldNames())
 
 
@@ -191,8 +187,5 @@ def alert_history_replay(
     alerts = replay.replay_alerts(lines, start, end, _budgets(spark, data_dir), settings)
     path = f"{warehouse or run_dir(spark, 'alert_history_replay')}/outbox"
     write_alerts(alerts, path)
-    try:
-        written = spark.read.schema(OUTBOX).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], OUTBOX)
+    written = read_newest(spark, path, OUTBOX, "check_hour")
     return written.where(F.col("check_hour").between(ts_lit(start), ts_lit(end))).select(*OUTBOX.fieldNames())

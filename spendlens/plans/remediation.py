@@ -155,7 +155,7 @@ def audit_trail_append(
     """
     if audit_table is None:
         audit_table = f"{run_dir(spark, 'audit_trail_append')}/audit"
-        table(spark, data_dir, "action_audit").write.mode("overwrite").parquet(audit_table)
+        table(spark, data_dir, "action_audit").write.parquet(audit_table)
     staging = f"{run_dir(spark, 'audit_trail_append')}/staged"
     return append_audit(audit_rows(spark, data_dir, dry_run), audit_table, staging)
 

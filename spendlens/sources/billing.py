@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from spendlens.schemas import BILLING, BILLING_WITHOUT_SHARD, FLAT_BILLING
 from spendlens.settings import RESOURCE_LABEL_KEY
+from spendlens.sources.sinks import append_run, read_newest
 
 # Shard suffix of a table or folder name, such as ``gcp_billing_export_20260301``.
 _SUFFIX_PATTERN = r"_(\d{8})(?:\.[A-Za-z0-9]+)?(?:/[^/]+)?$"
@@ -68,20 +69,16 @@ def flat_columns(lines: DataFrame) -> DataFrame:
 
 
 def write_flat_billing(lines: DataFrame, path: str) -> None:
-    """Land flat lines as a table partitioned by ``shard_date``.
+    """Land flat lines as a new run of a table partitioned by ``shard_date``.
 
-    Partitions are overwritten dynamically, so landing a shard again replaces it
-    instead of doubling it, and other shards stay untouched. Lines are not
-    shuffled by date first: one day of a large export is far too big for one task.
+    Readers take each shard's newest run, so landing a shard again replaces it
+    instead of doubling it, and other shards stay untouched; nothing stored is
+    deleted. Lines are not shuffled by date first: one day of a large export is
+    far too big for one task.
     """
-    (
-        flat_columns(lines)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("shard_date")
-        .parquet(path)
-    )
+    append_run(flat_columns(lines), path, "shard_date")
 
 
 def read_flat_billing(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(FLAT_BILLING).parquet(path)
+    """Landed lines: the newest run of every shard."""
+    return read_newest(spark, path, FLAT_BILLING, "shard_date")

@@ -1,22 +1,65 @@
 """Stored state and outputs: the baseline snapshot, the alert outbox, check
-tables and the append-only audit trail. All writes are idempotent on rerun.
+tables and the append-only audit trail.
+
+Writes only ever add files. Each write is a new run, a ``run_id=`` folder
+whose id sorts by write time, and readers take the newest run (per check
+hour, per shard, or for the whole snapshot). So a rerun replaces what an
+earlier run wrote for the same hour or shard as far as every reader is
+concerned, while nothing stored is deleted or rewritten in place.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from spendlens.functions.clock import as_of_from
 from spendlens.functions.columns import ts_lit
 from spendlens.schemas import AUDIT, BASELINE
 
+RUN = "run_id"
+
+
+def new_run_id() -> str:
+    """An id that sorts by write time: nanoseconds since the epoch, then a random suffix."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def append_run(df: DataFrame, path: str, partition: str | None = None) -> None:
+    """Add ``df`` to the table at ``path`` as one new run; nothing there is removed."""
+    out = df.withColumn(RUN, F.lit(new_run_id()))
+    out.write.mode("append").partitionBy(*([partition] if partition else []), RUN).parquet(path)
+
+
+def _with_run(schema: StructType) -> StructType:
+    return StructType(list(schema.fields)).add(RUN, StringType())
+
+
+def read_newest(spark: SparkSession, path: str, schema: StructType, partition: str) -> DataFrame:
+    """The rows of the newest run for each value of ``partition``; empty if never written.
+
+    The newest run per value comes from the partition folders alone (one row
+    per value), and a semi-join on the partition columns keeps its rows, so
+    filters on ``partition`` prune folders on both sides.
+    """
+    try:
+        stored = spark.read.schema(_with_run(schema)).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+    newest = stored.groupBy(partition).agg(F.max(RUN).alias(RUN))
+    return stored.join(newest, [partition, RUN], "left_semi").select(*schema.fieldNames())
+
 
 def save_baseline(daily: DataFrame, path: str, as_of) -> None:
-    """Replace the stored daily series with ``daily`` stamped ``last_updated = as_of``.
+    """Store ``daily`` stamped ``last_updated = as_of`` as the newest snapshot.
 
-    The whole snapshot is overwritten; nothing is merged with older state.
+    The snapshot replaces the stored series for every reader; nothing is
+    merged with older state, and older snapshots stay as earlier runs.
     """
     as_of = as_of_from(as_of)
     out = daily.select(
@@ -26,7 +69,7 @@ def save_baseline(daily: DataFrame, path: str, as_of) -> None:
         F.col("daily_spend").cast("double"),
         ts_lit(as_of.at).alias("last_updated"),
     )
-    out.write.mode("overwrite").parquet(path)
+    append_run(out, path)
 
 
 def empty_baseline(spark: SparkSession) -> DataFrame:
@@ -34,35 +77,31 @@ def empty_baseline(spark: SparkSession) -> DataFrame:
 
 
 def load_baseline(spark: SparkSession, path: str) -> DataFrame:
-    """Read the stored series; a missing snapshot or corrupt files load as empty."""
+    """Read the newest stored snapshot; a missing snapshot or corrupt files load as empty."""
     try:
-        return spark.read.schema(BASELINE).option("ignoreCorruptFiles", "true").parquet(path)
+        stored = spark.read.schema(_with_run(BASELINE)).option("ignoreCorruptFiles", "true").parquet(path)
     except AnalysisException:
         return empty_baseline(spark)
+    newest = stored.agg(F.max(RUN)).first()[0]
+    if newest is None:
+        return empty_baseline(spark)
+    return stored.where(F.col(RUN) == newest).select(*BASELINE.fieldNames())
 
 
 def write_partitioned(df: DataFrame, path: str, partition: str) -> None:
-    """Write ``df`` replacing only the partitions it holds, so a rerun never duplicates."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition)
-        .parquet(path)
-    )
+    """Add ``df`` as a new run partitioned by ``partition``; read it with :func:`read_newest`,
+    so a rerun supersedes the values it holds and never duplicates them."""
+    append_run(df, path, partition)
 
 
 def write_alerts(alerts: DataFrame, path: str) -> None:
     """Hand alerts to delivery as an outbox table partitioned by ``check_hour``.
 
-    Rerunning an hour replaces that hour's partition.
+    Rerunning an hour supersedes that hour's rows for readers of the outbox.
     """
     write_partitioned(alerts, path, "check_hour")
 
 
-def read_partitioned(spark: SparkSession, path: str, schema) -> DataFrame:
-    return spark.read.schema(schema).parquet(path)
-
-
 def append_audit(rows: DataFrame, table_path: str, staging_path: str) -> DataFrame:
     """Append audit rows to the append-only table and return the rows appended.
 
@@ -77,7 +116,8 @@ def append_audit(rows: DataFrame, table_path: str, staging_path: str) -> DataFra
         new = rows.join(existing, [rows[c].eqNullSafe(existing[c]) for c in rows.columns], "left_anti")
     except AnalysisException:
         new = rows
-    new.write.mode("overwrite").parquet(staging_path)
-    staged = spark.read.schema(AUDIT).parquet(staging_path)
+    staged_at = f"{staging_path}/{RUN}={new_run_id()}"
+    new.write.parquet(staged_at)
+    staged = spark.read.schema(AUDIT).parquet(staged_at)
     staged.write.mode("append").parquet(table_path)
     return staged

@@ -381,7 +381,7 @@ def stream_request_decisions(spark: SparkSession, data_dir: str, dry_run: bool =
     """Requests decided as they arrive, replayed over the whole table, with audit rows appended."""
     state_dir = run_dir(spark, "stream_request_decisions")
     audit_table = f"{state_dir}/audit"
-    table(spark, data_dir, "action_audit").write.mode("overwrite").parquet(audit_table)
+    table(spark, data_dir, "action_audit").write.parquet(audit_table)
     return run_decisions(
         spark,
         stream_source(data_dir, "action_requests"),

@@ -26,7 +26,7 @@ from spendlens.schemas import BILLING, CHECKS
 from spendlens.session import run_dir
 from spendlens.settings import Settings
 from spendlens.sources.billing import flatten_billing
-from spendlens.sources.sinks import load_baseline, save_baseline, write_alerts, write_partitioned
+from spendlens.sources.sinks import load_baseline, read_newest, save_baseline, write_alerts, write_partitioned
 from spendlens.streaming.common import read_stream, run_available, stream_source
 
 _PROGRESS = StructType([StructField("newest_export_us", LongType())])
@@ -103,7 +103,7 @@ def run_cost_monitor(
     if newest is None:
         return spark.createDataFrame([], StructType([f for f in CHECKS.fields if f.name in CHECK_OUTPUT]))
     hour = AsOf(from_micros(newest)).hour
-    checks = spark.read.schema(CHECKS).parquet(f"{state_dir}/checks")
+    checks = read_newest(spark, f"{state_dir}/checks", CHECKS, "check_hour")
     return checks.where(F.col("check_hour") == ts_lit(hour)).select(*CHECK_OUTPUT)
 
 

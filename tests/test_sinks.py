@@ -13,7 +13,8 @@ from spendlens.operators import reports as report_ops
 from spendlens.plans import checks, remediation, reports
 from spendlens.plans.common import billing_lines, default_as_of
 from spendlens.sources.billing import read_billing
-from spendlens.sources.sinks import load_baseline, save_baseline
+from spendlens.schemas import OUTBOX
+from spendlens.sources.sinks import load_baseline, read_newest, save_baseline
 
 
 def test_baseline_round_trip(spark, small, tmp_path):
@@ -36,12 +37,24 @@ def test_missing_or_corrupt_baseline_loads_empty(spark, tmp_path):
 
 
 def test_outbox_rerun_replaces_its_hour(spark, small, tmp_path):
+    """A rerun supersedes the hour for readers; the earlier run stays stored, nothing is deleted."""
     warehouse = str(tmp_path / "w")
     as_of = datetime(2026, 3, 30, 22, 59, 59)
     first = checks.cost_alert_outbox(spark, small, as_of, warehouse).count()
     second = checks.cost_alert_outbox(spark, small, as_of, warehouse).count()
     assert first == second
-    assert spark.read.parquet(f"{warehouse}/outbox").count() == first
+    assert read_newest(spark, f"{warehouse}/outbox", OUTBOX, "check_hour").count() == first
+    assert spark.read.parquet(f"{warehouse}/outbox").count() == 2 * first
+
+
+def test_newest_baseline_snapshot_wins(spark, small, tmp_path):
+    lines = billing_lines(spark, small)
+    as_of = default_as_of(lines)
+    daily = report_ops.daily_spend(lines, as_of, ("project_id",))
+    path = str(tmp_path / "b")
+    save_baseline(daily, path, as_of)
+    save_baseline(daily.limit(3), path, as_of)
+    assert load_baseline(spark, path).count() == 3
 
 
 def test_audit_append_is_idempotent(spark, small, tmp_path):
