@@ -33,8 +33,22 @@ def test_reports_run_without_python(spark, small):
         assert "Python" not in plan and "ArrowEval" not in plan
 
 
-def test_only_the_ordered_limit_runs_python(spark, small):
+def test_only_the_ordered_limit_runs_python(spark, small, monkeypatch):
+    """Dry runs use no Python; live runs use it only in the ordered pass, whose rounds are
+    checkpointed before the decisions are joined."""
+    from spendlens.operators import policy
+
     dry = _plan(remediation.action_request_decisions(spark, small, dry_run=True))
     assert "MapInPandas" not in dry and "Python" not in dry
+    rounds = []
+    run_chunks = policy._run_chunks
+
+    def recorded(*args):
+        df = run_chunks(*args)
+        rounds.append(_plan(df))
+        return df
+
+    monkeypatch.setattr(policy, "_run_chunks", recorded)
     live = _plan(remediation.action_request_decisions(spark, small, dry_run=False))
-    assert "MapInPandas" in live
+    assert rounds and all("MapInPandas" in p for p in rounds)
+    assert "EvalPython" not in live
