@@ -418,19 +418,20 @@ def _admit_chunks(rows: DataFrame, limit: int, width: int, span: int, max_rounds
     """
     spark = rows.sparkSession
     keys = list(CHUNK_KEYS)
-    chunks = rows.select(*keys).distinct()
     used = spark.createDataFrame([], "__user string, __segment bigint, __chunk bigint, __enter array<bigint>")
-    for _ in range(max_rounds):
+    for round_no in range(max_rounds):
         out = _run_chunks(rows, used, limit, width, span).checkpoint()
+        chunks = out.where(F.col("request_id").isNotNull()).select(*keys).distinct()
         proposed = (
             out.where(F.col("request_id").isNull())
             .select("__user", "__segment", (F.col("__chunk") + 1).alias("__chunk"), F.col("__exit").alias("__enter"))
             .join(chunks, keys, "left_semi")
-            .checkpoint()
         )
-        if proposed.exceptAll(used).isEmpty() and used.exceptAll(proposed).isEmpty():
+        if proposed.exceptAll(used).unionByName(used.exceptAll(proposed)).isEmpty():
             return out.where(F.col("request_id").isNotNull()).select("request_id", "limited")
-        previous, used = used, proposed
+        if round_no == 0:
+            rows = rows.checkpoint()
+        previous, used = used, proposed.checkpoint()
     starts = (
         chunks.join(previous.withColumnRenamed("__enter", "__was"), keys, "left")
         .join(used, keys, "left")
@@ -490,7 +491,7 @@ def admit_in_order(
     shift = F.when(F.col("__seed"), F.lit(width)).otherwise(F.lit(0))
     rows = segments.withColumn("__chunk", F.floor((F.col("__t") + shift) / F.lit(span)))
     shared_dir(candidates.sparkSession)
-    decided = _admit_chunks(rows.checkpoint(), limit, width, span, max_rounds)
+    decided = _admit_chunks(rows, limit, width, span, max_rounds)
     return candidates.join(decided, "request_id", "left")
 
 
