@@ -51,8 +51,13 @@ def read_newest(spark: SparkSession, path: str, schema: StructType, partition: s
         stored = spark.read.schema(_with_run(schema)).parquet(path)
     except AnalysisException:
         return spark.createDataFrame([], schema)
+    return keep_newest(stored, partition).select(*schema.fieldNames())
+
+
+def keep_newest(stored: DataFrame, partition: str) -> DataFrame:
+    """The rows of the newest ``run_id`` for each value of ``partition``."""
     newest = stored.groupBy(partition).agg(F.max(RUN).alias(RUN))
-    return stored.join(newest, [partition, RUN], "left_semi").select(*schema.fieldNames())
+    return stored.join(newest, [partition, RUN], "left_semi")
 
 
 def save_baseline(daily: DataFrame, path: str, as_of) -> None:

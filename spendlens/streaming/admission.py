@@ -40,7 +40,7 @@ from spendlens.plans.common import table
 from spendlens.schemas import REQUESTS
 from spendlens.session import run_dir
 from spendlens.sources.sinks import append_audit
-from spendlens.streaming.common import read_batches, read_stream, run_available, stream_source
+from spendlens.streaming.common import read_batches, read_stream, run_available, stream_source, write_batch
 
 DEFAULT_DELAY = "30 minutes"
 
@@ -197,7 +197,7 @@ def run_admission(
         out = _unpack(batch, _ADMISSION_PAYLOAD).select(
             "request_id", "user_email", "request_ts", (~F.col("limited")).alias("admitted")
         )
-        out.write.mode("overwrite").parquet(f"{log}/batch_id={batch_id}")
+        write_batch(out, log, batch_id)
 
     query = (
         decided.writeStream.option("checkpointLocation", f"{state_dir}/checkpoint")
@@ -234,7 +234,7 @@ def _finish(done: DataFrame, candidates: DataFrame, log: str, limit: int, uses_q
     final = decided.where(~F.col("__forced")).select(
         "request_id", "user_email", "request_ts", (~F.col("limited")).alias("admitted")
     )
-    final.write.mode("overwrite").parquet(f"{log}/batch_id={END_OF_INPUT_BATCH}")
+    write_batch(final, log, END_OF_INPUT_BATCH)
 
 
 def stream_action_admission(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -330,8 +330,7 @@ def run_decisions(
     log = f"{state_dir}/decisions"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{log}/batch_id={batch_id}")
-        written = spark.read.parquet(f"{log}/batch_id={batch_id}")
+        written = spark.read.parquet(write_batch(batch, log, batch_id))
         append_audit(_audit_rows(written), audit_table, f"{state_dir}/audit_staging/batch_id={batch_id}")
 
     query = (
@@ -372,8 +371,7 @@ def _finish_decisions(spark, done, remaining, log, state_dir, audit_table, limit
     decided = decided.withColumn("decision", policy.final_status(F.col("limited"), False)).select(
         *[F.col("decision").alias("status") if c == "status" else c for c in _DECISION_COLUMNS]
     )
-    path = f"{log}/batch_id={END_OF_INPUT_BATCH}"
-    decided.write.mode("overwrite").parquet(path)
+    path = write_batch(decided, log, END_OF_INPUT_BATCH)
     append_audit(_audit_rows(spark.read.parquet(path)), audit_table, f"{state_dir}/audit_staging/final")
 
 

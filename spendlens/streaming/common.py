@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from spendlens.session import use_utc
+from spendlens.sources.sinks import RUN, new_run_id, read_newest
 
 
 def stream_source(data_dir: str, name: str) -> str:
@@ -25,26 +25,32 @@ def read_stream(spark: SparkSession, path: str, schema: StructType, max_files: i
     return reader.parquet(path)
 
 
-def batch_writer(path: str):
-    """A foreachBatch function that writes each micro-batch to its own ``batch_id`` folder.
+def write_batch(df: DataFrame, path: str, batch_id: int, partition: str | None = None) -> str:
+    """Write one micro-batch as a new attempt folder under ``batch_id=`` and return the folder.
 
-    A batch replayed after a failure overwrites its own folder, so restarts
-    never double rows.
+    A batch replayed after a failure adds a newer attempt beside the old one;
+    readers keep each batch's newest attempt, so restarts never double rows
+    and nothing written before is deleted.
     """
+    folder = f"{path}/batch_id={batch_id}/{RUN}={new_run_id()}"
+    (df.write.partitionBy(partition) if partition else df.write).parquet(folder)
+    return folder
+
+
+def batch_writer(path: str):
+    """A foreachBatch function that writes each micro-batch with :func:`write_batch`."""
 
     def write(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        write_batch(df, path, batch_id)
 
     return write
 
 
 def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """All rows written by :func:`batch_writer`, with their ``batch_id``; empty if none."""
+    """All rows written by :func:`write_batch` (each batch's newest attempt), with their
+    ``batch_id``; empty if none."""
     full = StructType(list(schema.fields)).add("batch_id", LongType())
-    try:
-        return spark.read.schema(full).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], full)
+    return read_newest(spark, path, full, "batch_id")
 
 
 def latest_per_key(updates: DataFrame, keys: list[str]) -> DataFrame:

@@ -26,8 +26,15 @@ from spendlens.schemas import BILLING, CHECKS
 from spendlens.session import run_dir
 from spendlens.settings import Settings
 from spendlens.sources.billing import flatten_billing
-from spendlens.sources.sinks import load_baseline, read_newest, save_baseline, write_alerts, write_partitioned
-from spendlens.streaming.common import read_stream, run_available, stream_source
+from spendlens.sources.sinks import (
+    keep_newest,
+    load_baseline,
+    read_newest,
+    save_baseline,
+    write_alerts,
+    write_partitioned,
+)
+from spendlens.streaming.common import read_stream, run_available, stream_source, write_batch
 
 _PROGRESS = StructType([StructField("newest_export_us", LongType())])
 
@@ -42,18 +49,18 @@ def _check_batch(spark: SparkSession, state_dir: str, budgets: DataFrame, settin
             newest = batch.agg(F.unix_micros(F.max("export_time"))).first()[0]
             if newest is None:
                 return
-            batch.write.mode("overwrite").partitionBy("shard_date").parquet(f"{landed}/batch_id={batch_id}")
+            write_batch(batch, landed, batch_id, "shard_date")
             # Deltas are aggregated and small, so each shard's rows can go to one writer.
-            monitor.alert_deltas(batch, settings.resource_label_key).repartition("shard_date").write.mode(
-                "overwrite"
-            ).partitionBy("shard_date").parquet(f"{deltas}/batch_id={batch_id}")
-            spark.createDataFrame([(newest,)], _PROGRESS).write.mode("overwrite").parquet(
-                f"{state_dir}/progress/batch_id={batch_id}"
+            write_batch(
+                monitor.alert_deltas(batch, settings.resource_label_key).repartition("shard_date"),
+                deltas, batch_id, "shard_date",
             )
+            write_batch(spark.createDataFrame([(newest,)], _PROGRESS), f"{state_dir}/progress", batch_id)
         finally:
             batch.unpersist()
         as_of = AsOf(from_micros(current_as_of_micros(spark, state_dir)))
-        parts = monitor.parts_from_deltas(spark.read.parquet(deltas), as_of, settings.baseline_days)
+        stored = keep_newest(spark.read.parquet(deltas), "batch_id")
+        parts = monitor.parts_from_deltas(stored, as_of, settings.baseline_days)
         save_baseline(monitor.daily_from_rollup(parts[0], ("project_id",)), f"{state_dir}/baseline", as_of)
         stored = load_baseline(spark, f"{state_dir}/baseline")
         checks, alerts = monitor.check_with_alerts(None, as_of, budgets, settings, stored, parts=parts)
