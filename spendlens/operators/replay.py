@@ -205,8 +205,10 @@ def replay_alerts(
     rollup = alert_replay_rollup(lines, start, end, settings).checkpoint()
     per_project = rollup.where(F.col("set_id") == _PROJECT_SET).select(*P, "shard_date", "uh", "pos", "n")
     checks = replay_checks(lines, start, end, budgets, settings, per_project)
+    # Anomalous check hours feed three branches below; checkpointing them keeps the
+    # replayed checks from being computed once per branch.
     anomalous = checks.where(F.col("is_anomaly")).withColumn("D", F.to_date("check_hour"))
-    anomalous = anomalous.withColumnRenamed("today_spend", "current")
+    anomalous = anomalous.withColumnRenamed("today_spend", "current").checkpoint()
     keyed = [*P, "check_hour"]
     per_service = rollup.where(F.col("set_id") == _SERVICE_SET).select(*P, "service_name", "shard_date", "uh", "pos")
     services = _amounts_at(per_service, anomalous, start, end, "service_name")
