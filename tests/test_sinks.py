@@ -75,6 +75,23 @@ def test_ingest_lands_each_line_once_per_run(spark, small, tmp_path):
     assert any(name.startswith("shard_date=") for name in os.listdir(target))
 
 
+def test_relanding_a_shard_supersedes_only_it(spark, small, tmp_path):
+    """Landing one shard again replaces its lines for readers; every other shard keeps its
+    first landing, and the shard's first landing stays stored."""
+    from spendlens.sources.billing import read_flat_billing, write_flat_billing
+
+    target = str(tmp_path / "landed")
+    lines = billing_lines(spark, small)
+    write_flat_billing(lines, target)
+    shard = lines.agg(F.min("shard_date")).first()[0]
+    write_flat_billing(lines.where(F.col("shard_date") == shard).limit(5), target)
+    landed = read_flat_billing(spark, target)
+    assert landed.where(F.col("shard_date") == shard).count() == 5
+    rest = lines.where(F.col("shard_date") != shard).count()
+    assert landed.where(F.col("shard_date") != shard).count() == rest
+    assert spark.read.parquet(target).count() == lines.count() + 5
+
+
 def test_shard_date_from_table_suffix(spark, small, tmp_path):
     data = pq.read_table(f"{small}/billing_export.parquet").drop(["shard_date"])
     for suffix in ("20260301", "20260302"):
