@@ -281,12 +281,12 @@ def _segments(candidates: DataFrame, width: int, limit: int) -> DataFrame:
     """Cut each user's requests into segments whose admissions can be decided apart.
 
     A quota row is refused only when ``limit`` earlier quota rows of the user
-    lie within the hour before it. Call hour bucket ``b`` quiet when buckets
+    lie within the hour before it. Call hour bucket ``b`` free when buckets
     ``b - 1`` and ``b`` together hold at most ``limit`` quota rows (forced rows
     included): then every quota row in ``b`` is admitted whatever came before,
     so the admissions that can reach bucket ``b + 1`` are exactly the quota
-    rows of ``b``. A segment starts after a quiet bucket, after an empty hour
-    and at a gap of ``width`` or more. Segments that start after a quiet bucket
+    rows of ``b``. A segment starts after a free bucket, after an empty hour
+    and at a gap of ``width`` or more. Segments that start after a free bucket
     carry its quota rows as seeds (``__seed``: admitted, not reported), so at
     most one bucket per segment is copied. Only per-hour rows are windowed;
     a busy user's requests spread over as many tasks as it has segments.
@@ -302,12 +302,12 @@ def _segments(candidates: DataFrame, width: int, limit: int) -> DataFrame:
     earlier_nq = F.when(F.lag("__bucket", 2).over(w) == F.col("__bucket") - 2, F.lag("nq", 2).over(w)).otherwise(0)
     adjacent = prev_bucket == F.col("__bucket") - 1
     gap = F.col("lo") - F.lag("hi").over(w) >= width
-    prev_quiet = adjacent & (earlier_nq + prev_nq <= limit)
+    prev_free = adjacent & (earlier_nq + prev_nq <= limit)
     starts = spans.select(
         "__user",
         "__bucket",
-        (prev_bucket.isNull() | ~adjacent | gap | prev_quiet).cast("int").alias("__new"),
-        (adjacent & ~gap & prev_quiet & (prev_nq > 0)).alias("__seeded"),
+        (prev_bucket.isNull() | ~adjacent | gap | prev_free).cast("int").alias("__new"),
+        (adjacent & ~gap & prev_free & (prev_nq > 0)).alias("__seeded"),
     )
     numbered = starts.select(
         "__user", "__bucket", "__seeded",

@@ -186,8 +186,8 @@ def _brute_force_rows(rows, limit=3, width=60):
     return out
 
 
-# Bursts of requests (several in a few minutes) separated by quiet stretches,
-# so both the limit and the quiet-hour cuts are exercised.
+# Bursts of requests (several in a few minutes) separated by idle stretches,
+# so both the limit and the free-hour cuts are exercised.
 bursty_minutes = st.lists(
     st.tuples(st.integers(min_value=0, max_value=900), st.integers(min_value=0, max_value=6)),
     min_size=1, max_size=12,
@@ -209,9 +209,9 @@ def test_admission_with_quota_and_forced_rows_matches_a_plain_replay(spark, minu
         assert {r.request_id: r.limited for r in got} == want
 
 
-def test_quiet_hours_split_a_busy_user(spark):
+def test_free_hours_split_a_busy_user(spark):
     """A burst, two hours with one request each, then another burst, with no gap of an hour:
-    the second quiet hour ends a segment and seeds the next."""
+    the second free hour ends a segment and seeds the next."""
     minutes = [0, 1, 2, 3, 4, 50, 100, 150, 185, 186, 187, 188]
     rows = [(i, "u@example.com", T0 + timedelta(minutes=m)) for i, m in enumerate(minutes)]
     slim = spark.createDataFrame(rows, "request_id bigint, __user string, request_ts timestamp").select(
@@ -231,7 +231,7 @@ def test_quiet_hours_split_a_busy_user(spark):
 
 @pytest.mark.parametrize("every, hours, rounds", [(7, 1, 4), (13, 1, 2), (17, 3, 1), (11, 2, 30)])
 def test_a_limit_that_never_stops_binding_splits_into_chunks(spark, every, hours, rounds):
-    """Requests every few minutes for two days: no quiet hour, so only chunks split the
+    """Requests every few minutes for two days: no free hour, so only chunks split the
     user. Whether the chunks settle within the rounds or the rest runs as one ordered
     pass, the admissions equal one ordered pass over everything."""
     minutes = list(range(0, 48 * 60, every))
