@@ -115,3 +115,18 @@ def test_rollup_deltas_add_up_to_the_one_scan_rollup(spark, medium):
             a = a.groupBy("project_id", "date").agg(F.sum("daily").alias("d"), F.sum("mtd").alias("m"))
             b = b.groupBy("project_id", "date").agg(F.sum("daily").alias("d"), F.sum("mtd").alias("m"))
         assert not oracle.diff(oracle.rows_of_spark(a), oracle.rows_of_spark(b))
+
+
+def test_a_replayed_batch_supersedes_its_earlier_attempt(spark, tmp_path):
+    """A batch written twice (as after a failure mid-batch) reads as its newest attempt only;
+    other batches are untouched and the earlier attempt stays stored."""
+    from spendlens.streaming.common import read_batches, write_batch
+
+    schema = "project_id string, amount long"
+    log = str(tmp_path / "log")
+    write_batch(spark.createDataFrame([("p1", 1), ("p2", 2)], schema), log, 0)
+    write_batch(spark.createDataFrame([("p1", 10)], schema), log, 1)
+    write_batch(spark.createDataFrame([("p1", 11), ("p3", 3)], schema), log, 1)
+    got = sorted(tuple(r) for r in read_batches(spark, log, spark.createDataFrame([], schema).schema).collect())
+    assert got == [("p1", 1, 0), ("p1", 11, 1), ("p2", 2, 0), ("p3", 3, 1)]
+    assert spark.read.parquet(log).count() == 5
