@@ -52,3 +52,29 @@ def test_only_the_ordered_limit_runs_python(spark, small, monkeypatch):
     live = _plan(remediation.action_request_decisions(spark, small, dry_run=False))
     assert rounds and all("MapInPandas" in p for p in rounds)
     assert "EvalPython" not in live
+
+
+def test_newest_run_reads_prune_by_partition(spark, small, tmp_path):
+    """Reading one check hour's newest run lists only that hour's folders, on both sides
+    of the newest-run join."""
+    from datetime import datetime
+
+    from pyspark.sql import functions as F
+
+    from spendlens.functions.columns import ts_lit
+    from spendlens.plans import checks
+    from spendlens.schemas import OUTBOX
+    from spendlens.sources.sinks import read_newest
+
+    warehouse = str(tmp_path / "w")
+    hour = datetime(2026, 3, 30, 22, 0, 0)
+    checks.cost_alert_outbox(spark, small, datetime(2026, 3, 30, 22, 59, 59), warehouse)
+    checks.cost_alert_outbox(spark, small, datetime(2026, 3, 29, 22, 59, 59), warehouse)
+    df = read_newest(spark, f"{warehouse}/outbox", OUTBOX, "check_hour").where(F.col("check_hour") == ts_lit(hour))
+    plan = _plan(df)
+    scans = [line for line in plan.split("\n") if "FileScan" in line]
+    assert len(scans) >= 2
+    wanted = "(check_hour#"
+    for line in scans:
+        pruned = line.split("PartitionFilters: [")[1].split("]")[0]
+        assert wanted in pruned and "= 2026-03-30 22:00:00)" in pruned
