@@ -27,6 +27,7 @@ from spendlens.functions.columns import (
 from spendlens.operators import anomaly, reports
 from spendlens.operators.filters import charges_only, month_to_date, trailing_days
 from spendlens.schemas import CONTRIBUTORS
+from spendlens.session import checkpointed
 from spendlens.settings import RESOURCE_LABEL_KEY, Settings
 
 CHECK_COLUMNS = (
@@ -281,9 +282,9 @@ def check_with_alerts(
     as_of = as_of_from(as_of)
     if parts is None:
         if rollup is None:
-            rollup = check_and_alert_rollup(
-                lines, as_of, settings.baseline_days, settings.resource_label_key
-            ).checkpoint()
+            rollup = checkpointed(
+                check_and_alert_rollup(lines, as_of, settings.baseline_days, settings.resource_label_key)
+            )
         parts = split_alert_rollup(rollup)
     daily, services, resources = parts
     checks = cost_check(daily, as_of, ("project_id",), budgets, settings, baseline_daily)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from spendlens.functions.clock import end_of_hour
 from spendlens.functions.columns import date_lit, money, null_safe_join, positive_cost, ts_lit
 from spendlens.operators import anomaly, monitor, reports
+from spendlens.session import checkpointed
 from spendlens.settings import Settings
 
 P = ("project_id",)
@@ -67,7 +68,7 @@ def replay_checks(
     keys = list(P)
     days = settings.baseline_days
     if rollup is None:
-        rollup = _visible_rollup(lines, start.date() - timedelta(days=days), end, keys).checkpoint()
+        rollup = checkpointed(_visible_rollup(lines, start.date() - timedelta(days=days), end, keys))
     fanned = _fan_to_days(rollup, start, end, F.date_add("shard_date", days))
     fanned = fanned.withColumn("in_month", F.col("shard_date") >= F.trunc("D", "month"))
     kd = [*keys, "D"]
@@ -202,13 +203,13 @@ def replay_alerts(
     settings: Settings = Settings(),
 ) -> DataFrame:
     """Outbox rows for every hour from ``start`` to ``end``; a lasting anomaly alerts every hour."""
-    rollup = alert_replay_rollup(lines, start, end, settings).checkpoint()
+    rollup = checkpointed(alert_replay_rollup(lines, start, end, settings))
     per_project = rollup.where(F.col("set_id") == _PROJECT_SET).select(*P, "shard_date", "uh", "pos", "n")
     checks = replay_checks(lines, start, end, budgets, settings, per_project)
     # Anomalous check hours feed three branches below; checkpointing them keeps the
     # replayed checks from being computed once per branch.
     anomalous = checks.where(F.col("is_anomaly")).withColumn("D", F.to_date("check_hour"))
-    anomalous = anomalous.withColumnRenamed("today_spend", "current").checkpoint()
+    anomalous = checkpointed(anomalous.withColumnRenamed("today_spend", "current"))
     keyed = [*P, "check_hour"]
     per_service = rollup.where(F.col("set_id") == _SERVICE_SET).select(*P, "service_name", "shard_date", "uh", "pos")
     services = _amounts_at(per_service, anomalous, start, end, "service_name")

@@ -17,7 +17,7 @@ from spendlens.functions.columns import ts_lit
 from spendlens.operators import monitor, policy, replay, reports
 from spendlens.plans.common import billing_lines, latest_usage_hour, resolve_as_of, table
 from spendlens.schemas import BASELINE, CHECKS, OUTBOX
-from spendlens.session import run_dir
+from spendlens.session import checkpointed, run_dir
 from spendlens.settings import Settings
 from spendlens.sources.sinks import load_baseline, read_newest, save_baseline, write_alerts, write_partitioned
 
@@ -53,7 +53,7 @@ def project_cost_check(
     """
     lines, t = _setup(spark, data_dir, as_of)
     warehouse = warehouse or run_dir(spark, "project_cost_check")
-    rollup = monitor.check_rollup(lines, t, P, settings.baseline_days).checkpoint()
+    rollup = checkpointed(monitor.check_rollup(lines, t, P, settings.baseline_days))
     save_baseline(monitor.daily_from_rollup(rollup, P), f"{warehouse}/baseline", t)
     stored = load_baseline(spark, f"{warehouse}/baseline")
     checks = monitor.cost_check(rollup, t, P, _budgets(spark, data_dir), settings, stored)
