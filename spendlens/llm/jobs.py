@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spendlens.llm.packing import pack_documents
+from spendlens.llm.token_files import read_token_files, write_token_files
 from spendlens.llm.tokens import vocabulary
+from spendlens.llm.web_archives import mark_revisits, read_archives, write_archives
+from spendlens.session import run_dir
 from spendlens.sources.tables import table_path
 
 
@@ -16,3 +20,19 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document packed into as few 4,096-token training sequences as best fit finds."""
     return pack_documents(read(spark, data_dir, "documents"), vocabulary("word_bpe_49k.json"))
+
+
+def store_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's token ids written to compact files and read back, with a checksum of each."""
+    docs = read(spark, data_dir, "documents")
+    files = write_token_files(docs, run_dir(spark, "token_ids"), vocabulary("byte_bpe_50k.json"), end_id=2)
+    return read_token_files(files)
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page written to packaged web archives, repeated payloads once, and read back."""
+    records = mark_revisits(read(spark, data_dir, "pages"), "page_id", "url", "html")
+    packages = write_archives(records, run_dir(spark, "web_archives"))
+    return read_archives(packages, payloads=False).select(
+        F.col("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to", "uri"
+    )
