@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.llm.packing import pack_documents
+from spendlens.llm.simhash import near_duplicates
 from spendlens.llm.token_files import read_token_files, write_token_files
 from spendlens.llm.tokens import vocabulary
 from spendlens.llm.web_archives import mark_revisits, read_archives, write_archives
@@ -36,3 +37,8 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_archives(packages, payloads=False).select(
         F.col("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to", "uri"
     )
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash over three-word shingles, and the group linked to it within two bits."""
+    return near_duplicates(read(spark, data_dir, "documents"), shingle=3, max_distance=2)
