@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendlens.llm.language_id import label_languages, learn_languages
 from spendlens.llm.packing import pack_documents
 from spendlens.llm.simhash import near_duplicates
 from spendlens.llm.token_files import read_token_files, write_token_files
@@ -18,6 +19,11 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def held_out(doc_id: str = "doc_id") -> Column:
+    """True for the third of all documents that no model learns from; null ids are not among them."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 3 == 1, F.lit(False))
+
+
 def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document packed into as few 4,096-token training sequences as best fit finds."""
     return pack_documents(read(spark, data_dir, "documents"), vocabulary("word_bpe_49k.json"))
@@ -42,3 +48,10 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash over three-word shingles, and the group linked to it within two bits."""
     return near_duplicates(read(spark, data_dir, "documents"), shingle=3, max_distance=2)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, by a network that learns from the documents that are not held out."""
+    docs = read(spark, data_dir, "documents").withColumn("held_out", held_out())
+    model = learn_languages(docs.where("not held_out"))
+    return label_languages(docs.select("doc_id", "held_out", "text"), model).drop("text")
