@@ -186,4 +186,5 @@ def read_archives(packages: DataFrame, payloads: bool = True) -> DataFrame:
                 out = pd.DataFrame([[r[c] for c in columns] for r in read_package(path)], columns=columns)
                 yield out.astype({"record_id": "Int64", "refers_to": "Int64"})
 
-    return packages.repartition("path").mapInPandas(read, schema)
+    # A count keeps Spark from merging these few rows, each of which is a package to read, into one task.
+    return packages.repartition(max(1, packages.count())).mapInPandas(read, schema)
