@@ -10,6 +10,7 @@ from spendlens.llm.packing import pack_documents
 from spendlens.llm.simhash import near_duplicates
 from spendlens.llm.token_files import read_token_files, write_token_files
 from spendlens.llm.tokens import vocabulary
+from spendlens.llm.toxicity import learn_toxicity, score_toxicity
 from spendlens.llm.web_archives import mark_revisits, read_archives, write_archives
 from spendlens.session import run_dir
 from spendlens.sources.tables import table_path
@@ -55,3 +56,13 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read(spark, data_dir, "documents").withColumn("held_out", held_out())
     model = learn_languages(docs.where("not held_out"))
     return label_languages(docs.select("doc_id", "held_out", "text"), model).drop("text")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, by a network that learns from labelled documents that are not held out."""
+    docs = read(spark, data_dir, "documents").withColumn("held_out", held_out())
+    known = docs.where("not held_out")
+    languages = learn_languages(known)
+    net = learn_toxicity(known, read(spark, data_dir, "labels"), languages)
+    texts = label_languages(docs.select("doc_id", "held_out", "text"), languages).drop("score")
+    return score_toxicity(texts, net).drop("text")

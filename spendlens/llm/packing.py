@@ -42,7 +42,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int, end_id: int, i
         part, seen = TaskContext.get().partitionId(), Counter()
         for batch in batches:
             rows = []
-            for doc_id, ids in zip(batch["doc_id"], encoder(vocabulary).encode(batch["text"]), strict=True):
+            for doc_id, ids in zip(batch["doc_id"], map(encoder(vocabulary).encode, batch["text"]), strict=True):
                 ids += end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     own = ids[at : at + 4 * capacity]

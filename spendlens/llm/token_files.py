@@ -105,7 +105,7 @@ def write_token_files(
 
         for batch in batches:
             doc_ids = [None if null else int(x) for x, null in zip(batch["doc_id"], batch["no_id"], strict=True)]
-            for doc_id, ids in zip(doc_ids, encoder(vocabulary).encode(batch["text"]), strict=True):
+            for doc_id, ids in zip(doc_ids, map(encoder(vocabulary).encode, batch["text"]), strict=True):
                 held_ids.append(doc_id)
                 held.append(ids + end)
                 size += len(held[-1])
@@ -138,4 +138,5 @@ def read_token_files(files: DataFrame) -> DataFrame:
     # One row per file, so a single ordered pass over them is short.
     before = Window.orderBy("part", "nth").rowsBetween(Window.unboundedPreceding, -1)
     placed = files.select("path", F.coalesce(F.sum("ids").over(before), F.lit(0)).alias("start"))
-    return placed.repartition("path").mapInPandas(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    # A count keeps Spark from merging these few rows, each of which is a file to read, into one task.
+    return placed.repartition(max(1, files.count())).mapInPandas(read, "doc_id long, start long, n_tokens long, ids_crc32 long")

@@ -10,21 +10,22 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
 from struct import pack
 
 import numpy as np
 
 #: A word with the space before it, or white space that belongs to no word.
 CHUNK = re.compile(r" ?\S+|\s+(?!\S)|\s+")
+#: A plain word: letters that keep to themselves when normalized, perhaps between a space and a stop or comma.
+LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+PLAIN = re.compile(f"( ?)([{LETTERS}]+)([.,]?)")
 #: Separators that Python counts as white space and the vocabularies do not.
 UNCOMMON = re.compile("[\x1c-\x1f]")
 #: Words remembered by a worker before it starts its table afresh (about 250 MB).
 REMEMBERED = 1_000_000
-#: Characters of text whose new words are encoded in one call.
-TOGETHER = 2_000_000
+#: Letters of the longest word worth remembering.
+LONGEST = 100
 
 
 def chunks(text: str) -> list[str]:
@@ -35,41 +36,49 @@ def chunks(text: str) -> list[str]:
     return [text] if UNCOMMON.search(text) else CHUNK.findall(text)
 
 
-class TextEncoder:
-    """Encodes texts to little-endian unsigned 32-bit ids; special tokens in a text are plain text."""
+class TextEncoder(dict):
+    """Encodes texts to little-endian unsigned 32-bit ids, remembering each word's.
+
+    Special tokens in a text are plain text.
+    """
 
     def __init__(self, path: str):
+        super().__init__()
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[str, bytes] = {}
-
-    def _plain(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() if len(x.ids) > 64 else pack(f"<{len(x.ids)}I", *x.ids) for x in found]
-
-    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
-        """The ids of each text as bytes; a null text is an empty one."""
-        some, chars = [], 0
-        for text in texts:
-            some.append(text or "")
-            chars += len(some[-1])
-            if chars > TOGETHER:
-                yield from self._by_words(some)
-                some, chars = [], 0
-        yield from self._by_words(some)
-
-    def _by_words(self, texts: list[str]) -> list[bytes]:
-        words = [chunks(t) for t in texts]
-        new = list(set(chain.from_iterable(words)).difference(self.known))
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known.clear()
-            new = list(set(chain.from_iterable(words)))
-        self.known.update(zip(new, self._plain(new), strict=True))
-        return [b"".join(map(self.known.__getitem__, found)) for found in words]
+        # How the vocabulary spells a letter and the space before a word, learned from the file itself.
+        self.spelling = {ord(c): self._spelled(c) for c in map(chr, range(256)) if re.match(f"[{LETTERS}]", c)}
+        self.gap = self._spelled(" a").removesuffix("a")
+        self.stops = {stop: self._plain(stop) for stop in ".,"}
+
+    def _spelled(self, text: str) -> str:
+        normalizer = self.tokenizer.normalizer
+        return self.tokenizer.pre_tokenizer.pre_tokenize_str(normalizer.normalize_str(text) if normalizer else text)[0][0]
+
+    def _word(self, space: str, letters: str, stop: str) -> bytes:
+        """The ids of a plain word straight from the vocabulary's merges, at half the time."""
+        ids = [t.id for t in self.tokenizer.model.tokenize((self.gap if space else "") + letters.translate(self.spelling))]
+        return pack(f"<{len(ids)}I", *ids) + (self.stops[stop] if stop else b"")
+
+    def _plain(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def __missing__(self, word: str) -> bytes:
+        plain = PLAIN.fullmatch(word)
+        ids = self._word(*plain.groups()) if plain else self._plain(word)
+        if len(word) <= LONGEST:
+            self[word] = ids
+        return ids
+
+    def encode(self, text: str | None) -> bytes:
+        """The ids of a text as bytes; a null text is an empty one."""
+        if len(self) > REMEMBERED:
+            self.clear()
+        return b"".join(map(self.__getitem__, chunks(text))) if text else b""
 
 
 @lru_cache(maxsize=2)
