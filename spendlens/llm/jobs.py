@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendlens.llm.decontamination import find_passages
+from spendlens.llm.html_text import Extractor, extract_text
 from spendlens.llm.language_id import label_languages, learn_languages
+from spendlens.llm.line_dedup import remove_repeated_lines
 from spendlens.llm.packing import pack_documents
 from spendlens.llm.simhash import near_duplicates
 from spendlens.llm.token_files import read_token_files, write_token_files
@@ -46,6 +49,23 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's main text, without menus, adverts, notices, forms and comments."""
+    pages = read(spark, data_dir, "pages").select("page_id", "url", "html")
+    return extract_text(pages, Extractor()).drop("html").withColumn("n_chars", F.length("text").cast("long"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier one of any document."""
+    return remove_repeated_lines(read(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the benchmark items found in it."""
+    found = find_passages(read(spark, data_dir, "documents").select("doc_id", "text"), read(spark, data_dir, "benchmark"))
+    return found.drop("text").withColumn("contaminated", F.size("passages") > 0)
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash over three-word shingles, and the group linked to it within two bits."""
     return near_duplicates(read(spark, data_dir, "documents"), shingle=3, max_distance=2)
