@@ -9,8 +9,8 @@ two similar lines share a token among the first fifth of each (the prefix); only
 meet at such a token are compared, and length, the token's position and a parity
 bitmap of the tokens rule out most of these. How rare a token is comes from a table of
 fixed size, which orders tokens but never decides a match. Tokens of very many lines are
-split, so that no task holds all their lines. Each line is first verified against the
-likeliest earlier line at each of its tokens, and against all others only if those fail.
+split, so that no task holds all their lines. Where a line has many candidates at a token, it is
+first verified against a few of them and the likeliest, and against all others only if those fail.
 
 Blank lines always stay. Null texts stay null. Null ids come first. Rows with equal id and
 text keep the same lines.
@@ -34,6 +34,8 @@ WORDS = 5
 COUNTERS, PARTS = 18, 64
 #: Lines of one token that are compared in one group.
 GROUP = 4000
+#: Candidates of a line at one token that are verified in any case.
+FEW = 16
 #: Documents handled at once, and line hashes a task remembers to skip copies.
 BATCH, SEEN = 200, 2_000_000
 #: Documents up to which the texts to verify are looked up by a broadcast.
@@ -151,7 +153,7 @@ def split_common(rows: pd.DataFrame, parts: np.ndarray) -> pd.DataFrame:
 
 
 def likely_pairs(rows: pd.DataFrame, threshold: float, every: bool) -> pd.DataFrame:
-    """Lines with the likeliest earlier line (or every possible one) in each group of ``rows``, which are sorted."""
+    """Lines with a few earlier candidates and the likeliest (or with all) in each group of ``rows``, which are sorted."""
     token, slot, line = (rows[c].to_numpy() for c in ("token", "slot", "line"))
     copy = np.zeros(len(rows), bool)
     copy[1:] = (token[1:] == token[:-1]) & (slot[1:] == slot[:-1]) & (line[1:] == line[:-1])
@@ -171,22 +173,23 @@ def likely_pairs(rows: pd.DataFrame, threshold: float, every: bool) -> pd.DataFr
         a, b, apart = a[fits], b[fits], apart[fits]
         swap = (doc[a] > doc[b]) | ((doc[a] == doc[b]) & (number[a] > number[b]))
         for later, earlier, d in ((b[~swap], a[~swap], apart[~swap]), (a[swap], b[swap], apart[swap])):
+            first = others[later] < (np.inf if every else FEW)
+            found.append(np.stack([later[first], earlier[first]]))
             others[later] += 1
             closer = d < best[later]
             best[later[closer]], near[later[closer]] = d[closer], earlier[closer]
-            if every:
-                found.append(np.stack([later, earlier]))
         lag += 1
-    later = np.flatnonzero(others)
-    later, earlier = np.concatenate(found, axis=1) if every and found else (later, near[later])
+    others = np.maximum(others - FEW, 0)
+    many = np.flatnonzero(others)
+    later, earlier = np.concatenate([*found, np.stack([many, near[many]])], axis=1)
     return pd.DataFrame({
         "line": line[later], "doc": doc[later], "number": number[later],
-        "near_line": line[earlier], "near_doc": doc[earlier], "near_number": number[earlier], "others": others[later] - 1,
+        "near_line": line[earlier], "near_doc": doc[earlier], "near_number": number[earlier], "others": others[later],
     })
 
 
 def candidates(lists: DataFrame, threshold: float, open_lines: DataFrame | None = None) -> DataFrame:
-    """Pairs to verify: each line's likeliest ones, or for ``open_lines`` all that the filters let through."""
+    """Pairs to verify: a few for each line and token, or for ``open_lines`` all that the filters let through."""
     every = open_lines is not None
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
