@@ -53,11 +53,19 @@ class Items:
         self.runs = [Counter(own.tolist()) for _, own in found]
         self.sizes = np.unique([len(own) for _, own in found]).astype(int)
         self.known = np.unique(np.concatenate([np.zeros(0, np.uint64), *(own for _, own in found)]))
+        self.likely = np.zeros(2**20, bool)
+        self.likely[self.known >> np.uint64(44)] = True
         self.prints = np.array([majority(own) for _, own in found], np.uint64)
         blocks = self.prints.view(np.uint16).reshape(-1, 4)
         self.order = [np.argsort(own, kind="stable") for own in blocks.T]
         self.starts = [np.searchsorted(own[order], np.arange(2**16 + 1)) for own, order in zip(blocks.T, self.order, strict=True)]
 
+    def holds(self, own: np.ndarray) -> np.ndarray:
+        """Which runs occur in any item: most are told by their first bits, the rest by a search."""
+        found = self.likely[own >> np.uint64(44)]
+        found[found] = np.isin(own[found], self.known)
+        return found
+
     def near(self, fingerprint: int) -> np.ndarray:
         """Every item whose fingerprint differs in at most ``RADIUS`` bits."""
         found = []
@@ -98,15 +106,17 @@ def _passages(docs: DataFrame, items: Items, item_type: str, threshold: float, t
         for texts in batches:
             found = []
             for at in range(0, len(texts), BATCH):
-                words = [(t or "").lower().split() for t in texts.iloc[at : at + BATCH]]
-                own = runs(hashes.of([w for text in words for w in text]), WORDS)
-                place = np.minimum(np.searchsorted(items.known, own), len(items.known) - 1)
-                known = items.known[place] == own
-                end = 0
-                for text in words:
-                    start, end = end, end + len(text)
+                words, ends = [], [0]
+                for text in texts.iloc[at : at + BATCH]:
+                    words += (text or "").lower().split()
+                    ends.append(len(words))
+                own = runs(hashes.of(words), WORDS)
+                known = items.holds(own)
+                some = np.zeros(len(ends) - 1, bool)
+                some[np.searchsorted(ends, np.flatnonzero(known), "right") - 1] = True
+                for start, end, any_known in zip(ends[:-1], ends[1:], some, strict=True):
                     inside = slice(start, max(end - WORDS + 1, start))
-                    best = items.passages(own[inside], known[inside], threshold) if known[inside].any() else {}
+                    best = items.passages(own[inside], known[inside], threshold) if any_known else {}
                     found.append([
                         {"item_id": items.ids[i], "first_word": first, "words": size + WORDS - 1, "similarity": s}
                         for i, (s, first, size) in sorted(best.items())

@@ -104,38 +104,39 @@ def token_counts(texts: DataFrame) -> np.ndarray:
 
 def postings(texts: DataFrame, counts: np.ndarray, threshold: float) -> DataFrame:
     """One row per prefix token of a line, with what the filters need."""
-    rarity = np.minimum(8 * np.log2(1 + counts), 255).astype(np.uint64) << np.uint64(56)
+    rarity = np.minimum(8 * np.log2(1 + counts), 255).astype(np.uint64) << np.uint64(40)
 
     def make(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         lines = Lines()
         for batch in batches:
             for at in range(0, len(batch), BATCH):
-                yield listed(lines, batch.iloc[at : at + BATCH])
+                yield from listed(lines, batch.iloc[at : at + BATCH])
 
-    def listed(lines: Lines, batch: pd.DataFrame) -> pd.DataFrame:
+    def listed(lines: Lines, batch: pd.DataFrame) -> Iterator[pd.DataFrame]:
         places, hashes, owner = lines.read(batch["doc"].tolist(), batch["text"].tolist())
-        counter = (hashes >> np.uint64(64 - COUNTERS)).astype(np.int64)
-        # The rarity leads, so numbers in order are tokens by rarity.
-        tokens = rarity[counter] | hashes & np.uint64(2**56 - 1)
-        order = np.lexsort((tokens, owner))
-        tokens, owner, counter = tokens[order], owner[order], counter[order]
-        new = np.ones(len(tokens), bool)
-        new[1:] = (tokens[1:] != tokens[:-1]) | (owner[1:] != owner[:-1])
-        tokens, owner, counter = tokens[new], owner[new], counter[new]
+        for at in range(0, len(places), 2**16):
+            own = slice(*np.searchsorted(owner, [at, at + 2**16]))
+            yield prefixes(batch["doc"].to_numpy(), places[at : at + 2**16], hashes[own], owner[own] - at)
+
+    def prefixes(docs: np.ndarray, places: np.ndarray, hashes: np.ndarray, owner: np.ndarray) -> pd.DataFrame:
+        # Line, rarity and hash in one number, so that sorting it orders every line's tokens by rarity.
+        keys = owner.astype(np.uint64) << np.uint64(48) | rarity[hashes >> np.uint64(64 - COUNTERS)] | hashes & np.uint64(2**40 - 1)
+        keys.sort()
+        keys = keys[np.diff(keys, prepend=~keys[:1]) != 0]
+        owner, tokens = (keys >> np.uint64(48)).astype(int), keys & np.uint64(2**48 - 1)
         sizes = np.bincount(owner, minlength=len(places))
         starts = np.cumsum(sizes) - sizes
-        bits = np.uint64(1) << (tokens & np.uint64(63))
-        upper = (tokens >> np.uint64(6) & np.uint64(1)).astype(bool)
-        even, odd = (np.bitwise_xor.reduceat(np.where(own, bits, np.uint64(0)), starts) if len(starts) else bits for own in (~upper, upper))
+        bits, upper = np.uint64(1) << (tokens & np.uint64(63)), (tokens & np.uint64(64)).astype(bool)
+        even, odd = (np.bitwise_xor.reduceat(bits * own, starts).view(np.int64) for own in (~upper, upper))
         place = np.arange(len(tokens)) - starts[owner]
-        first = place < sizes[owner] - np.ceil(threshold * sizes[owner] - 1e-9) + 1
-        owner, key = owner[first], places[:, 2].view(np.int64)
+        first = place < (sizes - np.ceil(threshold * sizes - 1e-9) + 1)[owner]
+        owner, tokens = owner[first], tokens[first].view(np.int64)
+        number, line = places[:, 1].astype(int), places[:, 2].view(np.int64)
         out = pd.DataFrame({
-            "token": tokens[first].view(np.int64), "slot": 0, "line": key[owner], "doc": batch["doc"].to_numpy()[places[owner, 0].astype(int)],
-            "number": places[owner, 1].astype(int), "size": sizes[owner], "place": place[first],
-            "even": even.view(np.int64)[owner], "odd": odd.view(np.int64)[owner],
+            "token": tokens, "slot": 0, "line": line[owner], "doc": docs[places[:, 0].astype(int)][owner], "number": number[owner],
+            "size": sizes[owner], "place": place[first], "even": even[owner], "odd": odd[owner],
         })
-        return split_common(out, counts[counter[first]] // GROUP + 1)
+        return split_common(out, (2 ** (((tokens >> 40) + 1) / 8) // GROUP + 1).astype(int))
 
     return texts.mapInPandas(make, POSTING)
 
