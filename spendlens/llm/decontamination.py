@@ -26,7 +26,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.llm.shingles import WordHashes, runs
+from spendlens.llm.shingles import word_hashes, word_runs
 from spendlens.llm.simhash import majority
 
 WORDS = 5
@@ -37,7 +37,7 @@ NEIGHBOURS = np.array([sum(1 << b for b in bits) for n in range(BLOCK_RADIUS + 1
 #: Items searched for in one pass over the documents.
 ITEMS = 20_000
 #: Documents handled at once.
-BATCH = 200
+BATCH = 50
 
 PASSAGES = "array<struct<item_id:{},first_word:int,words:int,similarity:double>>"
 
@@ -46,9 +46,9 @@ class Items:
     """Benchmark items, indexed by the blocks of their fingerprints."""
 
     def __init__(self, ids: list, texts: list[str]):
-        hashes = WordHashes()
-        found = [(i, runs(hashes.of(t.lower().split()), WORDS)) for i, t in zip(ids, texts, strict=True)]
-        found = [(i, own) for i, own in found if len(own)]
+        own, owner = word_runs(texts, WORDS)
+        lengths = word_hashes(texts)[1]
+        found = [(ids[i], own[owner == i]) for i in np.flatnonzero(lengths >= WORDS)]
         self.ids = [i for i, _ in found]
         self.runs = [Counter(own.tolist()) for _, own in found]
         self.sizes = np.unique([len(own) for _, own in found]).astype(int)
@@ -102,25 +102,20 @@ def weighted_similarity(a: Counter, b: Counter) -> float:
 def _passages(docs: DataFrame, items: Items, item_type: str, threshold: float, text_col: str) -> DataFrame:
     @F.pandas_udf(PASSAGES.format(item_type))
     def find(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        hashes = WordHashes()
         for texts in batches:
             found = []
             for at in range(0, len(texts), BATCH):
-                words, ends = [], [0]
-                for text in texts.iloc[at : at + BATCH]:
-                    words += (text or "").lower().split()
-                    ends.append(len(words))
-                own = runs(hashes.of(words), WORDS)
+                some = [text or "" for text in texts.iloc[at : at + BATCH]]
+                own, owner = word_runs(some, WORDS)
                 known = items.holds(own)
-                some = np.zeros(len(ends) - 1, bool)
-                some[np.searchsorted(ends, np.flatnonzero(known), "right") - 1] = True
-                for start, end, any_known in zip(ends[:-1], ends[1:], some, strict=True):
-                    inside = slice(start, max(end - WORDS + 1, start))
-                    best = items.passages(own[inside], known[inside], threshold) if any_known else {}
-                    found.append([
-                        {"item_id": items.ids[i], "first_word": first, "words": size + WORDS - 1, "similarity": s}
-                        for i, (s, first, size) in sorted(best.items())
-                    ])
+                passages: list[list] = [[] for _ in some]
+                for i in np.unique(owner[known]):
+                    inside = slice(*np.searchsorted(owner, [i, i + 1]))
+                    passages[i] = [
+                        {"item_id": items.ids[item], "first_word": first, "words": size + WORDS - 1, "similarity": s}
+                        for item, (s, first, size) in sorted(items.passages(own[inside], known[inside], threshold).items())
+                    ]
+                found += passages
             yield pd.Series(found, dtype=object)
 
     return docs.withColumn("_found", find(F.col(text_col)))

@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.llm.shingles import WordHashes, runs
+from spendlens.llm.shingles import word_runs
 from spendlens.session import checkpointed
 
 WORDS = 5
@@ -37,7 +37,7 @@ GROUP = 4000
 #: Candidates of a line at one token that are verified in any case.
 FEW = 16
 #: Documents handled at once, and line hashes a task remembers to skip copies.
-BATCH, SEEN = 200, 2_000_000
+BATCH, SEEN = 50, 2_000_000
 #: Documents up to which the texts to verify are looked up by a broadcast.
 LOOKED_UP = 500_000
 
@@ -52,27 +52,21 @@ class Lines:
     """The lines of many texts with their tokens; copies that follow an earlier one are passed over."""
 
     def __init__(self) -> None:
-        self.hashes, self.seen = WordHashes(), {}
+        self.seen: dict[int, tuple[int, int]] = {}
 
     def read(self, docs: list[int], texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(text, number, hash) of each new line, its tokens, and the line that each token belongs to."""
         if len(self.seen) > SEEN:
             self.seen.clear()
-        places, words, ends = [], [], []
+        places, lines, last = [], [], (np.inf, 0)
         for i, (doc, text) in enumerate(zip(docs, texts, strict=True)):
             for number, line in enumerate((text or "").split("\n")):
-                own = line.lower().split()
                 key = xxhash.xxh64_intdigest(line.encode("utf-8", "surrogatepass"), 42)
-                if own and (doc, number) < self.seen.get(key, (np.inf, 0)):
+                if (doc, number) < self.seen.get(key, last):
                     self.seen[key] = doc, number
-                    words += own
-                    words += [""] * (WORDS - len(own))
                     places.append((i, number, key))
-                    ends.append(len(words))
-        owner = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
-        tokens = runs(self.hashes.of(words), WORDS)
-        whole = owner[: len(tokens)] == owner[WORDS - 1 :]
-        return np.array(places, np.uint64).reshape(-1, 3), tokens[whole], owner[: len(tokens)][whole]
+                    lines.append(line)
+        return np.array(places, np.uint64).reshape(-1, 3), *word_runs(lines, WORDS)
 
 
 def token_counts(texts: DataFrame) -> np.ndarray:
@@ -126,8 +120,11 @@ def postings(texts: DataFrame, counts: np.ndarray, threshold: float) -> DataFram
         owner, tokens = (keys >> np.uint64(48)).astype(int), keys & np.uint64(2**48 - 1)
         sizes = np.bincount(owner, minlength=len(places))
         starts = np.cumsum(sizes) - sizes
+        held = sizes > 0
         bits, upper = np.uint64(1) << (tokens & np.uint64(63)), (tokens & np.uint64(64)).astype(bool)
-        even, odd = (np.bitwise_xor.reduceat(bits * own, starts).view(np.int64) for own in (~upper, upper))
+        even, odd = np.zeros((2, len(places)), np.int64)
+        for parity, own in ((even, ~upper), (odd, upper)):
+            parity[held] = np.bitwise_xor.reduceat(bits * own, starts[held]).view(np.int64) if held.any() else 0
         place = np.arange(len(tokens)) - starts[owner]
         first = place < (sizes - np.ceil(threshold * sizes - 1e-9) + 1)[owner]
         owner, tokens = owner[first], tokens[first].view(np.int64)
@@ -212,11 +209,9 @@ def candidates(lists: DataFrame, threshold: float, open_lines: DataFrame | None
     )
 
 
-def jaccard(a: str, b: str) -> float:
-    """Similarity of two lines' sets of tokens."""
-    hashes = WordHashes()
-    one, two = (set(runs(hashes.of(w + [""] * (WORDS - len(w))), WORDS).tolist()) for w in (a.lower().split(), b.lower().split()))
-    return len(one & two) / max(len(one | two), 1)
+def token_sets(lines: pd.Series) -> list[set[int]]:
+    tokens, owner = word_runs(lines.tolist(), WORDS)
+    return [set(own.tolist()) for own in np.split(tokens, np.searchsorted(owner, np.arange(1, len(lines))))]
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
@@ -224,7 +219,8 @@ def confirmed(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame
 
     @F.pandas_udf("boolean")
     def similar(a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series([jaccard(x, y) >= threshold for x, y in zip(a, b, strict=True)], dtype=bool)
+        pairs = zip(token_sets(a), token_sets(b), strict=True)
+        return pd.Series([len(x & y) >= threshold * len(x | y) - 1e-9 for x, y in pairs], dtype=bool)
 
     places = pairs.select("doc", "number").union(pairs.select("near_doc", "near_number"))
     wanted = places.groupBy("doc").agg(F.collect_set("number").alias("numbers"))

@@ -1,40 +1,74 @@
-"""Hashes of word runs, computed for many texts at once."""
+"""Hashes of word runs, computed for many texts at once with numpy.
+
+Words are what ASCII white space separates. Case and ASCII punctuation do not count.
+"""
 
 from __future__ import annotations
 
-import re
+from functools import lru_cache
 
 import numpy as np
-import xxhash
 
-MARKS = re.compile(r"[\W_]+")
-#: Distinct words remembered before a table starts afresh.
-REMEMBERED = 1_000_000
-TURN = np.uint64(0x9E3779B97F4A7C15)
+TURN = 0x9E3779B97F4A7C15
+BACK = pow(TURN, -1, 2**64)
+SPACE = np.isin(np.arange(256), np.frombuffer(b" \t\n\x0b\f\r", np.uint8))
+
+
+@lru_cache(maxsize=1)
+def byte_values() -> np.ndarray:
+    """A random number for each byte; 0 for white space, punctuation and control characters."""
+    values = np.random.default_rng(17).integers(1, 2**63, 256, np.uint64)
+    values[[i for i in range(128) if not chr(i).isalnum()]] = 0
+    return values
+
+
+@lru_cache(maxsize=4)
+def _powers(base: int, n: int) -> np.ndarray:
+    out = np.full(n, base, np.uint64)
+    out[0] = 1
+    return np.cumprod(out)
+
+
+def powers(base: int, n: int) -> np.ndarray:
+    """At least the first ``n`` powers; those of usual texts are kept."""
+    return _powers(base, 2**20) if n <= 2**20 else _powers.__wrapped__(base, n)
 
 
-class WordHashes(dict):
-    """64-bit hashes of lower-case words without their punctuation, each computed once."""
+def mixed(x: np.ndarray) -> np.ndarray:
+    x ^= x >> np.uint64(32)
+    x *= np.uint64(TURN)
+    x ^= x >> np.uint64(29)
+    return x
 
-    def __missing__(self, word: str) -> int:
-        letters = MARKS.sub("", word) or word
-        self[word] = found = xxhash.xxh64_intdigest(letters.encode("utf-8", "surrogatepass"))
-        return found
 
-    def of(self, words: list[str]) -> np.ndarray:
-        if len(self) > REMEMBERED:
-            self.clear()
-        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words in order, and the number of words in each text."""
+    encoded = [t.lower().encode("utf-8", "surrogatepass") for t in texts]
+    data = np.frombuffer(b"\n".join([*encoded, b""]), np.uint8)
+    space = SPACE[data]
+    edge = np.flatnonzero(np.diff(space, prepend=True))
+    starts, ends = edge[::2], edge[1::2]
+    # Sums of value times power up to each byte; a word's own sum, moved back to the first power, is its hash.
+    values = byte_values()[data]
+    place = np.cumsum(values != 0)
+    sums = np.cumsum(values * powers(TURN, len(data) + 1)[place])
+    before = np.maximum(starts - 1, 0)
+    hashes = mixed((sums[ends - 1] - np.where(starts > 0, sums[before], np.uint64(0))) * powers(BACK, len(data) + 1)[np.where(starts > 0, place[before], 0)])
+    counts = np.diff(np.searchsorted(starts, np.cumsum([len(e) + 1 for e in encoded])), prepend=0)
+    return hashes, counts
 
 
-def runs(words: np.ndarray, size: int) -> np.ndarray:
-    """A hash of every ``size`` consecutive words, given their hashes."""
-    n = max(len(words) - size + 1, 0)
-    out = words[:n].copy()
+def word_runs(texts: list[str], size: int) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of every ``size`` consecutive words within a text (of all its words if they are fewer), and its text."""
+    words, counts = word_hashes(texts)
+    room = np.where(counts > 0, np.maximum(counts, size), 0)  # shorter texts are filled up with zeros
+    owner = np.repeat(np.arange(len(texts)), room)
+    filled = np.zeros(len(owner), np.uint64)
+    filled[np.arange(len(words)) + np.repeat(np.cumsum(room) - room - np.cumsum(counts) + counts, counts)] = words
+    n = max(len(filled) - size + 1, 0)
+    out = filled[:n].copy()
     for k in range(1, size):
-        out *= TURN
-        out += words[k : n + k]
-    out ^= out >> np.uint64(32)
-    out *= TURN
-    out ^= out >> np.uint64(29)
-    return out
+        out *= np.uint64(TURN)
+        out += filled[k : n + k]
+    whole = owner[:n] == owner[size - 1 :] if n else np.zeros(0, bool)
+    return mixed(out[whole]), owner[:n][whole]
