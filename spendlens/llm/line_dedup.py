@@ -35,7 +35,7 @@ COUNTERS, PARTS = 18, 64
 #: Lines of one token that are compared in one group.
 GROUP = 4000
 #: Candidates of a line at one token that are verified in any case.
-FEW = 16
+FEW = 4
 #: Documents handled at once, and line hashes a task remembers to skip copies.
 BATCH, SEEN = 50, 2_000_000
 #: Documents up to which the texts to verify are looked up by a broadcast.
@@ -44,7 +44,7 @@ LOOKED_UP = 500_000
 #: What the word pattern of SQL counts as blank.
 ASCII_SPACE = " \t\n\x0b\f\r"
 
-POSTING = "token long, slot int, line long, doc long, number int, size int, place int, even long, odd long"
+POSTING = "token long, slot int, line long, doc long, number int, size int, place int, even long, odd long, every boolean"
 PAIR = "line long, doc long, number int, near_line long, near_doc long, near_number int, others long"
 
 
@@ -131,7 +131,7 @@ def postings(texts: DataFrame, counts: np.ndarray, threshold: float) -> DataFram
         number, line = places[:, 1].astype(int), places[:, 2].view(np.int64)
         out = pd.DataFrame({
             "token": tokens, "slot": 0, "line": line[owner], "doc": docs[places[:, 0].astype(int)][owner], "number": number[owner],
-            "size": sizes[owner], "place": place[first], "even": even[owner], "odd": odd[owner],
+            "size": sizes[owner], "place": place[first], "even": even[owner], "odd": odd[owner], "every": False,
         })
         return split_common(out, (2 ** (((tokens >> 40) + 1) / 8) // GROUP + 1).astype(int))
 
@@ -150,14 +150,15 @@ def split_common(rows: pd.DataFrame, parts: np.ndarray) -> pd.DataFrame:
     return pd.concat([rows[~common], some.iloc[copies].assign(slot=high * (high + 1) // 2 + low)])
 
 
-def likely_pairs(rows: pd.DataFrame, threshold: float, every: bool) -> pd.DataFrame:
-    """Lines with a few earlier candidates and the likeliest (or with all) in each group of ``rows``, which are sorted."""
+def likely_pairs(rows: pd.DataFrame, threshold: float) -> pd.DataFrame:
+    """Lines with a few earlier candidates and the likeliest (with all, if marked so) in each group of ``rows``, which are sorted."""
     token, slot, line = (rows[c].to_numpy() for c in ("token", "slot", "line"))
     copy = np.zeros(len(rows), bool)
     copy[1:] = (token[1:] == token[:-1]) & (slot[1:] == slot[:-1]) & (line[1:] == line[:-1])
     rows = rows[~copy]
     token, slot, line, doc, number, size, place = (rows[c].to_numpy() for c in rows.columns[:7])
     even, odd = (rows[c].to_numpy().view(np.uint64) for c in ("even", "odd"))
+    few = np.where(rows["every"], len(rows), FEW)
     best, near, others = np.full(len(rows), 2**30), np.zeros(len(rows), int), np.zeros(len(rows), int)
     found, at, lag = [], np.arange(len(rows)), 1
     while len(at := at[at + lag < len(rows)]) and len(at := at[(token[at] == token[at + lag]) & (slot[at] == slot[at + lag])]):
@@ -171,13 +172,13 @@ def likely_pairs(rows: pd.DataFrame, threshold: float, every: bool) -> pd.DataFr
         a, b, apart = a[fits], b[fits], apart[fits]
         swap = (doc[a] > doc[b]) | ((doc[a] == doc[b]) & (number[a] > number[b]))
         for later, earlier, d in ((b[~swap], a[~swap], apart[~swap]), (a[swap], b[swap], apart[swap])):
-            first = others[later] < (np.inf if every else FEW)
+            first = others[later] < few[later]
             found.append(np.stack([later[first], earlier[first]]))
             others[later] += 1
             closer = d < best[later]
             best[later[closer]], near[later[closer]] = d[closer], earlier[closer]
         lag += 1
-    others = np.maximum(others - FEW, 0)
+    others = np.maximum(others - few, 0)
     many = np.flatnonzero(others)
     later, earlier = np.concatenate([*found, np.stack([many, near[many]])], axis=1)
     return pd.DataFrame({
@@ -188,21 +189,23 @@ def likely_pairs(rows: pd.DataFrame, threshold: float, every: bool) -> pd.DataFr
 
 def candidates(lists: DataFrame, threshold: float, open_lines: DataFrame | None = None) -> DataFrame:
     """Pairs to verify: a few for each line and token, or for ``open_lines`` all that the filters let through."""
-    every = open_lines is not None
+    if open_lines is not None:
+        marked = lists.drop("every").join(open_lines.withColumn("every", F.lit(True)), "line", "left")
+        lists = marked.select(*lists.columns[:-1], F.coalesce("every", F.lit(False)).alias("every"))
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = None
         for batch in batches:
             held = batch if held is None else pd.concat([held, batch])
             last = (held["token"] == held["token"].iloc[-1]) & (held["slot"] == held["slot"].iloc[-1])
-            yield likely_pairs(held[~last], threshold, every)  # the last group may go on
+            yield likely_pairs(held[~last], threshold)  # the last group may go on
             held = held[last]
         if held is not None:
-            yield likely_pairs(held, threshold, every)
+            yield likely_pairs(held, threshold)
 
     ordered = lists.repartition("token", "slot").sortWithinPartitions("token", "slot", "line", "doc", "number")
     pairs = ordered.mapInPandas(compare, PAIR)
-    if every:
+    if open_lines is not None:
         pairs = pairs.join(open_lines, "line", "left_semi")
     return pairs.groupBy("line", "near_line").agg(
         *(F.min(c).alias(c) for c in ("doc", "number", "near_doc", "near_number")), F.max("others").alias("others")
