@@ -2,9 +2,9 @@
 
 A document is read through windows as long as each benchmark item. Every window gets a
 SimHash over its runs of five words, which is looked up among the items' through
-multi-index Hamming blocks: the 64 bits are cut into four blocks, and two fingerprints within
-15 bits of each other differ in at most three bits of some block, so looking up every block's
-neighbours within three bits misses none of them. What is found is then verified by exact
+multi-index Hamming blocks: the 64 bits are cut into eight blocks, and two fingerprints within
+15 bits of each other differ in at most one bit of some block, so looking up every block's
+neighbours within one bit misses none of them. What is found is then verified by exact
 similarity over the runs, each weighted by how often it occurs: the sum of the lesser counts
 over that of the greater ones. Case and punctuation do not count.
 
@@ -19,7 +19,6 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -30,12 +29,12 @@ from spendlens.llm.shingles import word_hashes, word_runs
 from spendlens.llm.simhash import majority
 
 WORDS = 5
-#: Bits in which fingerprints may differ, and in one of the four blocks of 16.
-RADIUS, BLOCK_RADIUS = 15, 3
-#: Changes of up to three bits in a block.
-NEIGHBOURS = np.array([sum(1 << b for b in bits) for n in range(BLOCK_RADIUS + 1) for bits in combinations(range(16), n)])
+#: Bits in which fingerprints may differ: fewer than two for each of the eight blocks.
+RADIUS = 15
+#: Changes of at most one bit in a block.
+NEIGHBOURS = np.array([0, *(1 << bit for bit in range(8))])
 #: Items searched for in one pass over the documents.
-ITEMS = 20_000
+ITEMS = 5_000
 #: Documents handled at once.
 BATCH = 50
 
@@ -56,9 +55,9 @@ class Items:
         self.likely = np.zeros(2**20, bool)
         self.likely[self.known >> np.uint64(44)] = True
         self.prints = np.array([majority(own) for _, own in found], np.uint64)
-        blocks = self.prints.view(np.uint16).reshape(-1, 4)
+        blocks = self.prints.view(np.uint8).reshape(-1, 8)
         self.order = [np.argsort(own, kind="stable") for own in blocks.T]
-        self.starts = [np.searchsorted(own[order], np.arange(2**16 + 1)) for own, order in zip(blocks.T, self.order, strict=True)]
+        self.starts = [np.searchsorted(own[order], np.arange(2**8 + 1)) for own, order in zip(blocks.T, self.order, strict=True)]
 
     def holds(self, own: np.ndarray) -> np.ndarray:
         """Which runs occur in any item: most are told by their first bits, the rest by a search."""
@@ -66,31 +65,45 @@ class Items:
         found[found] = np.isin(own[found], self.known)
         return found
 
-    def near(self, fingerprint: int) -> np.ndarray:
-        """Every item whose fingerprint differs in at most ``RADIUS`` bits."""
-        found = []
-        for k, (order, starts) in enumerate(zip(self.order, self.starts, strict=True)):
-            values = NEIGHBOURS ^ (fingerprint >> 16 * k & 0xFFFF)
-            values = values[starts[values] < starts[values + 1]]
-            found += [order[starts[v] : starts[v + 1]] for v in values]
-        some = np.unique(np.concatenate([np.zeros(0, int), *found]))
-        return some[np.bitwise_count(self.prints[some] ^ np.uint64(fingerprint)) <= RADIUS]
+    def near(self, prints: np.ndarray) -> np.ndarray:
+        """(fingerprint, item) numbers, by columns, of all that differ in at most ``RADIUS`` bits."""
+        found = [np.zeros((2, 0), int)]
+        for at in range(0, len(prints), 2000):
+            for k, (order, starts) in enumerate(zip(self.order, self.starts, strict=True)):
+                blocks = (prints[at : at + 2000] >> np.uint64(8 * k) & np.uint64(0xFF)).astype(int)
+                values = NEIGHBOURS ^ blocks[:, None]
+                held = starts[values + 1] - starts[values]
+                some = np.nonzero(held)
+                n, first = held[some], starts[values[some]]
+                own = np.repeat(some[0] + at, n)
+                item = order[np.arange(len(own)) + np.repeat(first - np.cumsum(n) + n, n)]
+                close = np.bitwise_count(prints[own] ^ self.prints[item]) <= RADIUS
+                found.append(np.stack([own[close], item[close]]))
+        return np.unique(np.concatenate(found, axis=1), axis=1)
 
     def passages(self, own: np.ndarray, known: np.ndarray, threshold: float) -> dict[int, tuple]:
         """For each item in a document, given by its runs, the most similar window: (similarity, first run, runs)."""
-        best: dict[int, tuple] = {}
-        prints: dict[bytes, np.ndarray] = {}
-        hits = np.concatenate([[0], np.cumsum(known)])
+        longest, hits = int(self.sizes[-1]), np.concatenate([[0], np.cumsum(known)])
+        every = np.arange(len(own))
+        place = np.flatnonzero(hits[np.minimum(every + longest, len(own))] > hits[np.maximum(every - longest, 0)])
+        own, hits = own[place], np.concatenate([[0], np.cumsum(known[place])])
+        bits = np.zeros((len(own) + 1, 64), np.int32)
+        np.cumsum(own[:, None] >> np.arange(64, dtype=np.uint64) & np.uint64(1), axis=0, out=bits[1:])
+        starts, sizes, prints = [], [], []
         for size in self.sizes[self.sizes <= len(own)].tolist():
-            inside = hits[size:] - hits[:-size]
-            for at in np.flatnonzero(inside >= threshold * size).tolist():
-                window = own[at : at + size]
-                if (key := window.tobytes()) not in prints:
-                    prints[key] = self.near(majority(window))
-                for item in prints[key].tolist():
-                    similarity = weighted_similarity(Counter(window.tolist()), self.runs[item])
-                    if similarity >= threshold and similarity > best.get(item, (0,))[0]:
-                        best[item] = similarity, at, size
+            at = np.flatnonzero((hits[size:] - hits[:-size] >= threshold * size) & (place[size - 1 :] - place[: len(own) - size + 1] == size - 1))
+            starts.append(at)
+            sizes.append(np.full(len(at), size))
+            prints.append(np.packbits(2 * (bits[at + size] - bits[at]) > size, axis=1, bitorder="little").view(np.uint64)[:, 0])
+        if not starts:
+            return {}
+        start, size = np.concatenate(starts), np.concatenate(sizes)
+        best: dict[int, tuple] = {}
+        for window, item in self.near(np.concatenate(prints)).T.tolist():
+            at, n = int(start[window]), int(size[window])
+            similarity = weighted_similarity(Counter(own[at : at + n].tolist()), self.runs[item])
+            if similarity >= threshold and similarity > best.get(item, (0,))[0]:
+                best[item] = similarity, int(place[at]), n
         return best
 
 
