@@ -194,7 +194,7 @@ def score_daily(
     w = Window.partitionBy(*keys).orderBy(F.desc(eligible), F.desc("date"))
     ranked = rollup.withColumn("__in", eligible & (F.row_number().over(w) <= n))
     value = F.when(F.col("__in"), F.col("daily").cast("double"))
-    stats = ranked.groupBy(*keys).agg(
+    stats = ranked.groupBy(*(keys if by else ())).agg(
         F.coalesce(F.sum(F.when(F.col("date") == day, F.col("daily"))).cast("double"), F.lit(0.0)).alias("current"),
         F.count(value).cast("int").alias("baseline_days"),
         F.avg(value).alias("mean_spend"),
@@ -202,6 +202,8 @@ def score_daily(
         (F.min(value) == F.max(value)).alias("__flat"),
         *extra,
     )
+    if not by:  # one series has a row even without any line
+        stats, keys = series_keys(stats, by)
     v = verdict(
         F.col("current"), F.col("baseline_days"), F.col("mean_spend"), F.col("stddev_spend"), F.col("__flat"),
         threshold, min_rows,

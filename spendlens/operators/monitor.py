@@ -47,14 +47,15 @@ CHECK_COLUMNS = (
 def check_rollup(lines: DataFrame, as_of, by: Sequence[str] = ("project_id",), days: int = 30) -> DataFrame:
     """Per series and usage date: charges (``daily``) and month-to-date charges (``mtd``).
 
-    Reads the trailing ``days`` of shards, which always covers the month so far.
+    Reads the shards of the month so far and the trailing ``days``; only the latter count as daily charges.
     Every series with any line in the window gets rows, even if it has no charge.
     """
     as_of = as_of_from(as_of)
-    window = trailing_days(lines, as_of, days)
+    window = trailing_days(lines, as_of, max(days, as_of.day.day - 1))
     in_month = (F.col("shard_date") >= date_lit(as_of.month_start)) & (F.col("cost") > 0)
+    recent = F.col("shard_date") >= date_lit(as_of.days_back(days))
     return window.groupBy(*by, usage_date().alias("date")).agg(
-        F.sum(positive_cost()).alias("daily"),
+        F.sum(F.when(recent, positive_cost())).alias("daily"),
         F.sum(F.when(in_month, F.col("cost"))).alias("mtd"),
     )
 
@@ -164,7 +165,8 @@ def check_and_alert_rollup(
     result with :func:`split_alert_rollup`.
     """
     as_of = as_of_from(as_of)
-    window = trailing_days(lines, as_of, days)
+    window = trailing_days(lines, as_of, max(days, as_of.day.day - 1))
+    recent = F.col("shard_date") >= date_lit(as_of.days_back(days))
     vms = F.transform(F.filter("labels", lambda l: l["key"] == F.lit(label_key)), lambda l: l["value"])
     rows = window.select(
         "project_id", "service_name", "cost", "shard_date", usage_date().alias("date"),
@@ -179,7 +181,7 @@ def check_and_alert_rollup(
         [["project_id", "date"], ["project_id", "service_name"], ["project_id", "resource_name"]], *keys
     ).agg(
         F.grouping_id().alias("set_id"),
-        F.sum(F.when(once & charge, F.col("cost"))).alias("daily"),
+        F.sum(F.when(once & charge & recent, F.col("cost"))).alias("daily"),
         F.sum(F.when(once & in_month, F.col("cost"))).alias("mtd"),
         F.sum(F.when(named & in_month, F.col("cost"))).alias("vm_cost"),
         F.max(named & in_month).alias("vm_named"),
@@ -338,11 +340,12 @@ def alert_deltas(lines: DataFrame, label_key: str = RESOURCE_LABEL_KEY) -> DataF
 def parts_from_deltas(deltas: DataFrame, as_of, days: int = 30) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The daily rollup, service totals and VM totals a check at ``as_of`` needs, from deltas."""
     as_of = as_of_from(as_of)
-    visible = trailing_days(deltas, as_of, days)
+    visible = trailing_days(deltas, as_of, max(days, as_of.day.day - 1))
+    recent = F.col("shard_date") >= date_lit(as_of.days_back(days))
     in_month = F.col("shard_date") >= date_lit(as_of.month_start)
     by_project = visible.where(F.col("set_id") == _DELTA_PROJECT)
     daily = by_project.groupBy("project_id", usage_date().alias("date")).agg(
-        F.sum("pos").alias("daily"), F.sum(F.when(in_month, F.col("pos"))).alias("mtd")
+        F.sum(F.when(recent, F.col("pos"))).alias("daily"), F.sum(F.when(in_month, F.col("pos"))).alias("mtd")
     )
     services = (
         visible.where((F.col("set_id") == _DELTA_SERVICE) & in_month)

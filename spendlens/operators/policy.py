@@ -183,7 +183,7 @@ def protection_reason(labels, tags=PROTECTED_TAGS):
     keys = F.transform(F.map_keys(labels), lambda k: F.lower(k))
     values = F.transform(F.map_values(labels), lambda v: F.lower(v))
     reasons = []
-    for tag in tags:
+    for tag in map(str.lower, tags):
         reasons.append(
             F.when(F.array_contains(keys, F.lit(tag)), F.lit(KEY_REASON.format(tag=tag))).when(
                 F.array_contains(values, F.lit(tag)), F.lit(VALUE_REASON.format(tag=tag))

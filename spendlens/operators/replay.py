@@ -25,6 +25,9 @@ from spendlens.settings import Settings
 
 P = ("project_id",)
 
+#: Days from the first to the last day of the longest month.
+LONGEST_MONTH = 30
+
 
 def _hour():
     return F.expr("INTERVAL 1 HOUR")
@@ -66,15 +69,16 @@ def replay_checks(
     per-project part of :func:`alert_replay_rollup`.
     """
     keys = list(P)
-    days = settings.baseline_days
+    days = max(settings.baseline_days, LONGEST_MONTH)
     if rollup is None:
         rollup = checkpointed(_visible_rollup(lines, start.date() - timedelta(days=days), end, keys))
     fanned = _fan_to_days(rollup, start, end, F.date_add("shard_date", days))
+    recent = F.col("shard_date") >= F.date_sub("D", settings.baseline_days)
     fanned = fanned.withColumn("in_month", F.col("shard_date") >= F.trunc("D", "month"))
     kd = [*keys, "D"]
 
     prior = fanned.where(F.col("u") < F.col("D")).groupBy(*kd, "u").agg(
-        F.sum("pos").alias("daily"), F.sum(F.when(F.col("in_month"), F.col("pos"))).alias("mtd")
+        F.sum(F.when(recent, F.col("pos"))).alias("daily"), F.sum(F.when(F.col("in_month"), F.col("pos"))).alias("mtd")
     )
     daily = prior.where(F.col("daily").isNotNull())
     w = Window.partitionBy(*kd).orderBy(F.desc("u"))
@@ -163,7 +167,7 @@ def alert_replay_rollup(
     VM (one row per VM label). The baseline window reaches back further than
     the month, so it covers both.
     """
-    first_shard = start.date() - timedelta(days=settings.baseline_days)
+    first_shard = start.date() - timedelta(days=max(settings.baseline_days, LONGEST_MONTH))
     window = lines.where(
         (F.col("shard_date") >= date_lit(first_shard))
         & (F.col("shard_date") <= date_lit(end.date()))

@@ -120,7 +120,7 @@ def cost_alert_outbox(
     lines, t = _setup(spark, data_dir, as_of)
     warehouse = warehouse or run_dir(spark, "cost_alert_outbox")
     alerts = alerts_for(lines, _budgets(spark, data_dir), t, settings)
-    write_alerts(alerts, f"{warehouse}/outbox")
+    write_alerts(alerts, f"{warehouse}/outbox", t.hour)
     return read_outbox_hour(spark, f"{warehouse}/outbox", t)
 
 
@@ -186,6 +186,6 @@ def alert_history_replay(
     start, end = _period(lines, start, end)
     alerts = replay.replay_alerts(lines, start, end, _budgets(spark, data_dir), settings)
     path = f"{warehouse or run_dir(spark, 'alert_history_replay')}/outbox"
-    write_alerts(alerts, path)
+    write_alerts(alerts, path, start, end)
     written = read_newest(spark, path, OUTBOX, "check_hour")
     return written.where(F.col("check_hour").between(ts_lit(start), ts_lit(end))).select(*OUTBOX.fieldNames())

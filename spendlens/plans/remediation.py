@@ -134,6 +134,7 @@ def audit_rows(spark: SparkSession, data_dir: str, dry_run: bool = False) -> Dat
         F.col("decision")
     )
     return joined.select(
+        "request_id",
         F.col("request_ts").alias("timestamp"),
         "project_id",
         "resource_id",

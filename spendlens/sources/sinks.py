@@ -2,16 +2,19 @@
 tables and the append-only audit trail.
 
 Writes only ever add files. Each write is a new run, a ``run_id=`` folder
-whose id sorts by write time, and readers take the newest run (per check
-hour, per shard, or for the whole snapshot). So a rerun replaces what an
-earlier run wrote for the same hour or shard as far as every reader is
-concerned, while nothing stored is deleted or rewritten in place.
+whose id sorts by write time, and a small record beside the data (``_runs``)
+notes what the run covers and how many rows it wrote, also where that is none.
+Readers choose the newest run for each check hour, each shard or the whole
+snapshot from that record. So a rerun replaces what an earlier run wrote for the
+same hour or shard as far as every reader is concerned, while nothing stored is
+deleted or rewritten in place.
 """
 
 from __future__ import annotations
 
 import time
 import uuid
+from datetime import datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +26,8 @@ from spendlens.functions.columns import ts_lit
 from spendlens.schemas import AUDIT, BASELINE
 
 RUN = "run_id"
+#: Folder of the record of runs within a table's folder; the underscore hides it from readers of the table.
+RECORD = "_runs"
 
 
 def new_run_id() -> str:
@@ -30,28 +35,46 @@ def new_run_id() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def append_run(df: DataFrame, path: str, partition: str | None = None) -> None:
-    """Add ``df`` to the table at ``path`` as one new run; nothing there is removed."""
-    out = df.withColumn(RUN, F.lit(new_run_id()))
-    out.write.mode("append").partitionBy(*([partition] if partition else []), RUN).parquet(path)
+def append_run(df: DataFrame, path: str, partition: str | None = None, covers: DataFrame | None = None) -> None:
+    """Add ``df`` to the table at ``path`` as one new run; nothing there is removed.
+
+    ``covers`` has one column with every value of ``partition`` that the run replaces,
+    those without rows included. The run counts once it is in the record.
+    """
+    spark, run = df.sparkSession, new_run_id()
+    df.withColumn(RUN, F.lit(run)).write.mode("append").partitionBy(*([partition] if partition else []), RUN).parquet(path)
+    value = (F.col(partition) if partition else F.lit(None)).cast("string").alias("value")
+    written = spark.read.schema(_with_run(df.schema)).parquet(path).where(F.col(RUN) == run).select(value, F.lit(1).alias("n"))
+    if partition is None:
+        covers = spark.range(1).select(F.lit(None).cast("string"))
+    if covers is not None:
+        written = written.union(covers.select(F.col(covers.columns[0]).cast("string"), F.lit(0)))
+    counts = written.groupBy("value").agg(F.sum("n").alias("rows"))
+    counts.select(F.lit(run).alias(RUN), "value", "rows").coalesce(1).write.mode("append").parquet(f"{path}/{RECORD}")
 
 
 def _with_run(schema: StructType) -> StructType:
     return StructType(list(schema.fields)).add(RUN, StringType())
 
 
-def read_newest(spark: SparkSession, path: str, schema: StructType, partition: str) -> DataFrame:
-    """The rows of the newest run for each value of ``partition``; empty if never written.
-
-    The newest run per value comes from the partition folders alone (one row
-    per value), and a semi-join on the partition columns keeps its rows, so
-    filters on ``partition`` prune folders on both sides.
-    """
+def newest_runs(spark: SparkSession, path: str) -> DataFrame | None:
+    """(value, run_id, rows) of the newest run for each value of the partition; None if never written."""
     try:
-        stored = spark.read.schema(_with_run(schema)).parquet(path)
+        runs = spark.read.schema(f"{RUN} string, value string, rows long").parquet(f"{path}/{RECORD}")
     except AnalysisException:
+        return None
+    newest = runs.groupBy("value").agg(F.max(F.struct(RUN, "rows")).alias("newest"))
+    return newest.select("value", "newest.*")
+
+
+def read_newest(spark: SparkSession, path: str, schema: StructType, partition: str) -> DataFrame:
+    """The rows of the newest run for each value of ``partition``; empty if never written."""
+    runs = newest_runs(spark, path)
+    if runs is None:
         return spark.createDataFrame([], schema)
-    return keep_newest(stored, partition).select(*schema.fieldNames())
+    stored, runs = spark.read.schema(_with_run(schema)).parquet(path), runs.where("rows > 0").withColumnRenamed(RUN, "newest")
+    same = (F.col(RUN) == F.col("newest")) & F.col(partition).cast("string").eqNullSafe(F.col("value"))
+    return stored.join(runs, same, "left_semi").select(*schema.fieldNames())
 
 
 def keep_newest(stored: DataFrame, partition: str) -> DataFrame:
@@ -68,7 +91,7 @@ def save_baseline(daily: DataFrame, path: str, as_of) -> None:
     """
     as_of = as_of_from(as_of)
     out = daily.select(
-        *[c for c in daily.columns if c not in {"date", "day_of_week", "daily_spend"}],
+        *[c for c in daily.columns if c not in {"date", "day_of_week", "daily_spend", "last_updated"}],
         "date",
         F.col("day_of_week").cast("int"),
         F.col("daily_spend").cast("double"),
@@ -82,47 +105,49 @@ def empty_baseline(spark: SparkSession) -> DataFrame:
 
 
 def load_baseline(spark: SparkSession, path: str) -> DataFrame:
-    """Read the newest stored snapshot; a missing snapshot or corrupt files load as empty."""
-    try:
-        stored = spark.read.schema(_with_run(BASELINE)).option("ignoreCorruptFiles", "true").parquet(path)
-    except AnalysisException:
-        return empty_baseline(spark)
-    newest = stored.agg(F.max(RUN)).first()[0]
-    if newest is None:
+    """Read the newest stored snapshot; a missing one loads as empty, and so does one with missing or corrupt files."""
+    runs = newest_runs(spark, path)
+    newest = runs.first() if runs is not None else None
+    if newest is None or not newest["rows"]:
         return empty_baseline(spark)
-    return stored.where(F.col(RUN) == newest).select(*BASELINE.fieldNames())
+    stored = spark.read.schema(_with_run(BASELINE)).option("ignoreCorruptFiles", "true").parquet(path)
+    stored = stored.where(F.col(RUN) == newest[RUN]).select(*BASELINE.fieldNames())
+    whole = stored.agg(F.count("date")).first()[0] == newest["rows"]
+    return stored if whole else empty_baseline(spark)
 
 
-def write_partitioned(df: DataFrame, path: str, partition: str) -> None:
+def write_partitioned(df: DataFrame, path: str, partition: str, covers: DataFrame | None = None) -> None:
     """Add ``df`` as a new run partitioned by ``partition``; read it with :func:`read_newest`,
-    so a rerun supersedes the values it holds and never duplicates them."""
-    append_run(df, path, partition)
+    so a rerun supersedes the values it covers and never duplicates them."""
+    append_run(df, path, partition, covers)
 
 
-def write_alerts(alerts: DataFrame, path: str) -> None:
-    """Hand alerts to delivery as an outbox table partitioned by ``check_hour``.
+def write_alerts(alerts: DataFrame, path: str, start: datetime, end: datetime | None = None) -> None:
+    """Hand the alerts of the check hours from ``start`` to ``end`` to delivery as an outbox table.
 
-    Rerunning an hour supersedes that hour's rows for readers of the outbox.
+    Rerunning an hour supersedes that hour's rows for readers of the outbox, also if it has no alerts now.
     """
-    write_partitioned(alerts, path, "check_hour")
+    hours = F.explode(F.sequence(ts_lit(start), ts_lit(end or start), F.expr("interval 1 hour")))
+    write_partitioned(alerts, path, "check_hour", alerts.sparkSession.range(1).select(hours))
 
 
 def append_audit(rows: DataFrame, table_path: str, staging_path: str) -> DataFrame:
     """Append audit rows to the append-only table and return the rows appended.
 
-    Rows already present in the table are not appended again, so rerunning the
-    same requests adds nothing. The new rows are staged first and appended from
-    the staging copy, so the returned rows stay what was appended.
+    A ledger beside the table (``_requests``) lists the ``request_id`` of every row appended, by
+    day, and requests listed there are not appended again, whatever their outcome is by now. The new
+    rows are staged first and appended from the staging copy, so the returned rows stay what was appended.
     """
-    spark = rows.sparkSession
-    rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in AUDIT.fields])
+    spark, ledger = rows.sparkSession, f"{table_path}/_requests"
+    rows = rows.select("request_id", *[F.col(f.name).cast(f.dataType) for f in AUDIT.fields], F.to_date("timestamp").alias("day"))
     try:
-        existing = spark.read.schema(AUDIT).parquet(table_path)
-        new = rows.join(existing, [rows[c].eqNullSafe(existing[c]) for c in rows.columns], "left_anti")
+        listed = spark.read.schema("request_id long, day date").parquet(ledger)
+        rows = rows.join(listed, ["request_id", "day"], "left_anti")
     except AnalysisException:
-        new = rows
+        pass  # nothing appended yet
     staged_at = f"{staging_path}/{RUN}={new_run_id()}"
-    new.write.parquet(staged_at)
-    staged = spark.read.schema(AUDIT).parquet(staged_at)
-    staged.write.mode("append").parquet(table_path)
-    return staged
+    rows.write.parquet(staged_at)
+    staged = spark.read.schema(rows.schema).parquet(staged_at)
+    staged.select(*AUDIT.fieldNames()).write.mode("append").parquet(table_path)
+    staged.select("request_id", "day").write.mode("append").partitionBy("day").parquet(ledger)
+    return staged.select(*AUDIT.fieldNames())

@@ -283,7 +283,7 @@ def _audit_rows(decided: DataFrame) -> DataFrame:
     """Audit rows of decided requests with a known grant; approvals await their outcome."""
     status = F.when(F.col("status") == "approved", F.lit("pending")).otherwise(F.col("status"))
     return decided.where(F.col("grant_action").isNotNull()).select(
-        F.col("request_ts").alias("timestamp"), "project_id", "resource_id", "action", "estimated_savings",
+        "request_id", F.col("request_ts").alias("timestamp"), "project_id", "resource_id", "action", "estimated_savings",
         status.alias("result_status"), "user_email", F.col("issued_at").alias("token_issued_at"),
     )
 

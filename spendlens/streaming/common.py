@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import LongType, StringType, StructType
 
 from spendlens.session import use_utc
-from spendlens.sources.sinks import RUN, new_run_id, read_newest
+from spendlens.sources.sinks import RUN, keep_newest, new_run_id
 
 
 def stream_source(data_dir: str, name: str) -> str:
@@ -50,7 +51,11 @@ def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFram
     """All rows written by :func:`write_batch` (each batch's newest attempt), with their
     ``batch_id``; empty if none."""
     full = StructType(list(schema.fields)).add("batch_id", LongType())
-    return read_newest(spark, path, full, "batch_id")
+    try:
+        stored = spark.read.schema(StructType([*full.fields]).add(RUN, StringType())).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], full)
+    return keep_newest(stored, "batch_id").drop(RUN)
 
 
 def latest_per_key(updates: DataFrame, keys: list[str]) -> DataFrame:

@@ -66,7 +66,7 @@ def _check_batch(spark: SparkSession, state_dir: str, budgets: DataFrame, settin
         checks, alerts = monitor.check_with_alerts(None, as_of, budgets, settings, stored, parts=parts)
         hour = ts_lit(as_of.hour)
         write_partitioned(checks.select(*CHECK_OUTPUT).withColumn("check_hour", hour), f"{state_dir}/checks", "check_hour")
-        write_alerts(alerts, f"{state_dir}/outbox")
+        write_alerts(alerts, f"{state_dir}/outbox", as_of.hour)
 
     return run
 

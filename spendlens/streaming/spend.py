@@ -1,11 +1,10 @@
 """Hourly and daily spend kept current from the billing stream.
 
-Charges are summed in tumbling event-time windows of usage start. The
-watermark trails the newest usage seen by ``delay``: lines arriving later than
-that would be dropped, so the delay must exceed how late the export delivers
-(about six days here; seven by default), and state for older windows is
-dropped. Each micro-batch emits the windows it revised (update mode); the
-sink keeps a log of revisions and the newest revision per window is current.
+Charges are summed in tumbling event-time windows of usage start. Every line counts
+however late it arrives, so there is no watermark: the state keeps one row per project
+and window, on disk and in the checkpoint (RocksDB). Each micro-batch emits the windows
+it revised (update mode); the sink keeps a log of revisions and the newest revision per
+window is current.
 """
 
 from __future__ import annotations
@@ -23,27 +22,33 @@ from spendlens.session import run_dir
 from spendlens.sources.billing import flatten_billing
 from spendlens.streaming.common import batch_writer, latest_per_key, read_batches, read_stream, run_available, stream_source
 
-DEFAULT_DELAY = "7 days"
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def stream_spend(
-    billing_stream: DataFrame, by: Sequence[str] = ("project_id",), grain: str = "1 hour", delay: str = DEFAULT_DELAY
+    billing_stream: DataFrame, by: Sequence[str] = ("project_id",), grain: str = "1 hour"
 ) -> DataFrame:
     """Charges per series and tumbling window of usage start, revised as late lines arrive."""
-    lines = charges_only(flatten_billing(billing_stream)).withWatermark("usage_start_time", delay)
+    lines = charges_only(flatten_billing(billing_stream))
     return lines.groupBy(F.window("usage_start_time", grain).alias("w"), *by).agg(
         money(F.sum("cost")).alias("spend")
     )
 
 
 def _run(spend: DataFrame, checkpoint: str, log: str, trigger: dict | None):
-    query = (
-        spend.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(batch_writer(log))
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
-    )
+    conf, provider = spend.sparkSession.conf, "spark.sql.streaming.stateStore.providerClass"
+    before = conf.get(provider)
+    conf.set(provider, STATE_STORE)
+    try:  # a query keeps the settings that it starts with
+        query = (
+            spend.writeStream.outputMode("update")
+            .option("checkpointLocation", checkpoint)
+            .foreachBatch(batch_writer(log))
+            .trigger(**(trigger or {"availableNow": True}))
+            .start()
+        )
+    finally:
+        conf.set(provider, before)
     if trigger is not None:
         return query
     run_available(query)
@@ -72,7 +77,6 @@ def run_hourly_spend(
     spark: SparkSession,
     source: str,
     state_dir: str,
-    delay: str = DEFAULT_DELAY,
     max_files: int | None = None,
     trigger: dict | None = None,
 ) -> DataFrame:
@@ -85,7 +89,7 @@ def run_hourly_spend(
     :func:`latest_per_key` read the current rows meanwhile.
     """
     stream = read_stream(spark, source, BILLING, max_files)
-    spend = stream_spend(stream, ("project_id",), "1 hour", delay).select(
+    spend = stream_spend(stream, ("project_id",), "1 hour").select(
         "project_id", F.col("w.start").alias("window_start"), F.col("spend").alias("hourly_spend")
     )
     live = _run(spend, f"{state_dir}/checkpoint", f"{state_dir}/log", trigger)
@@ -98,13 +102,12 @@ def run_daily_spend(
     spark: SparkSession,
     source: str,
     state_dir: str,
-    delay: str = DEFAULT_DELAY,
     max_files: int | None = None,
     trigger: dict | None = None,
 ) -> DataFrame:
     """Process what has arrived at ``source`` and return current daily spend per project."""
     stream = read_stream(spark, source, BILLING, max_files)
-    spend = stream_spend(stream, ("project_id",), "1 day", delay).select(
+    spend = stream_spend(stream, ("project_id",), "1 day").select(
         "project_id",
         F.to_date(F.col("w.start")).alias("date"),
         F.dayofweek(F.col("w.start")).alias("day_of_week"),

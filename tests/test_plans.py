@@ -72,8 +72,8 @@ def test_newest_run_reads_prune_by_partition(spark, small, tmp_path):
     checks.cost_alert_outbox(spark, small, datetime(2026, 3, 29, 22, 59, 59), warehouse)
     df = read_newest(spark, f"{warehouse}/outbox", OUTBOX, "check_hour").where(F.col("check_hour") == ts_lit(hour))
     plan = _plan(df)
-    scans = [line for line in plan.split("\n") if "FileScan" in line]
-    assert len(scans) >= 2
+    scans = [line for line in plan.split("\n") if "FileScan" in line and "check_hour" in line]
+    assert len(scans) == 1
     wanted = "(check_hour#"
     for line in scans:
         pruned = line.split("PartitionFilters: [")[1].split("]")[0]

@@ -14,7 +14,8 @@ from spendlens.plans import checks, remediation, reports
 from spendlens.plans.common import billing_lines, default_as_of
 from spendlens.sources.billing import read_billing
 from spendlens.schemas import OUTBOX
-from spendlens.sources.sinks import load_baseline, read_newest, save_baseline
+from spendlens.settings import Settings
+from spendlens.sources.sinks import append_audit, load_baseline, read_newest, save_baseline, write_alerts, write_partitioned
 
 
 def test_baseline_round_trip(spark, small, tmp_path):
@@ -102,3 +103,60 @@ def test_shard_date_from_table_suffix(spark, small, tmp_path):
     dates = sorted(r.shard_date.isoformat() for r in df.select("shard_date").distinct().collect())
     assert dates == ["2026-03-01", "2026-03-02"]
     assert df.where(F.col("shard_date") == "2026-03-02").count() == 10
+
+
+def test_an_empty_or_damaged_newest_snapshot_loads_empty(spark, small, tmp_path):
+    lines = billing_lines(spark, small)
+    as_of = default_as_of(lines)
+    daily = report_ops.daily_spend(lines, as_of, ("project_id",))
+    emptied, damaged = str(tmp_path / "emptied"), tmp_path / "damaged"
+    save_baseline(daily, emptied, as_of)
+    save_baseline(load_baseline(spark, emptied).limit(0), emptied, as_of)
+    assert load_baseline(spark, emptied).count() == 0
+    save_baseline(daily, str(damaged), as_of)
+    save_baseline(daily.repartition(4), str(damaged), as_of)
+    newest = max(p for p in damaged.iterdir() if p.name.startswith("run_id="))
+    # Deliberately corrupted state file, made up for the test.
+    part = next(newest.glob("part-*"))
+    part.write_bytes(b"not a parquet file")
+    (newest / f".{part.name}.crc").unlink(missing_ok=True)
+    assert load_baseline(spark, str(damaged)).count() == 0
+
+
+def test_an_hour_rerun_without_alerts_reads_empty(spark, small, tmp_path):
+    hour = datetime(2026, 3, 30, 22)
+    checks.cost_alert_outbox(spark, small, datetime(2026, 3, 30, 22, 59, 59), str(tmp_path))
+    path = f"{tmp_path}/outbox"
+    stored = spark.read.schema(OUTBOX).parquet(path)
+    assert stored.count() > 0
+    write_alerts(stored.limit(0), path, hour)
+    assert read_newest(spark, path, OUTBOX, "check_hour").count() == 0
+
+
+def test_rows_without_a_partition_value_are_read_back(spark, tmp_path):
+    rows = spark.createDataFrame([(1, None), (2, "a")], "n int, part string")
+    write_partitioned(rows, str(tmp_path), "part")
+    write_partitioned(rows.where("part is null").selectExpr("n + 10 as n", "part"), str(tmp_path), "part")
+    assert {tuple(r) for r in read_newest(spark, str(tmp_path), rows.schema, "part").collect()} == {(11, None), (2, "a")}
+
+
+def test_audit_lists_each_request_once(spark, tmp_path):
+    """Equal requests are both kept; one whose outcome is known by now is not appended again."""
+    at = datetime(2026, 3, 1, 12)
+    columns = "request_id long, timestamp timestamp, project_id string, resource_id string, action string, estimated_savings double, user_email string, token_issued_at timestamp, result_status string"
+    row = lambda i, status: (i, at, "p", "vm", "stop", 1.0, "a@corp.example", at, status)
+    table, staging = str(tmp_path / "audit"), str(tmp_path / "staging")
+    assert append_audit(spark.createDataFrame([row(1, "pending"), row(2, "pending")], columns), table, staging).count() == 2
+    assert append_audit(spark.createDataFrame([row(1, "success"), row(3, "pending")], columns), table, staging).count() == 1
+    assert spark.read.parquet(table).count() == 3
+
+
+def test_month_total_does_not_depend_on_the_baseline_window(spark, small):
+    at = datetime(2026, 3, 30, 22, 59, 59)
+    full, short = (checks.account_cost_check(spark, small, at, Settings(baseline_days=d)).first() for d in (30, 7))
+    assert full["month_total"] == short["month_total"] > 0
+
+
+def test_account_check_has_one_row_before_all_data(spark, small):
+    rows = checks.account_cost_check(spark, small, datetime(2020, 1, 1)).collect()
+    assert [(r["month_total"], r["severity"]) for r in rows] == [(0.0, "unknown")]

@@ -38,6 +38,7 @@ def arrive(paths: list[str], folder: str) -> None:
 
 def test_hourly_spend_resumes_and_ends_with_batch_sums(spark, small, tmp_path):
     parts = stage(f"{small}/billing_export.parquet", str(tmp_path), 4)
+    parts.reverse()  # the newest lines first, so all later ones are late
     state = str(tmp_path / "state")
     arrive(parts[:2], str(tmp_path))
     spend.run_hourly_spend(spark, str(tmp_path / "source"), state, max_files=1)
