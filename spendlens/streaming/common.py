@@ -55,7 +55,7 @@ def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFram
         stored = spark.read.schema(StructType([*full.fields]).add(RUN, StringType())).parquet(path)
     except AnalysisException:
         return spark.createDataFrame([], full)
-    return keep_newest(stored, "batch_id").drop(RUN)
+    return keep_newest(stored, "batch_id").select(*full.fieldNames())
 
 
 def latest_per_key(updates: DataFrame, keys: list[str]) -> DataFrame:
