@@ -38,14 +38,14 @@ GROUP = 4000
 FEW = 4
 #: Documents handled at once, and line hashes a task remembers to skip copies.
 BATCH, SEEN = 50, 2_000_000
-#: Documents up to which the texts to verify are looked up by a broadcast.
+#: Rows up to which texts to verify, or tokens of unsettled lines, are looked up by a broadcast.
 LOOKED_UP = 500_000
 
 #: What the word pattern of SQL counts as blank.
 ASCII_SPACE = " \t\n\x0b\f\r"
 
 POSTING = "token long, slot int, line long, doc long, number int, size int, place int, even long, odd long, every boolean"
-PAIR = "line long, doc long, number int, near_line long, near_doc long, near_number int, others long"
+PAIR = "token long, line long, doc long, number int, near_line long, near_doc long, near_number int, others long"
 
 
 class Lines:
@@ -182,14 +182,17 @@ def likely_pairs(rows: pd.DataFrame, threshold: float) -> pd.DataFrame:
     many = np.flatnonzero(others)
     later, earlier = np.concatenate([*found, np.stack([many, near[many]])], axis=1)
     return pd.DataFrame({
-        "line": line[later], "doc": doc[later], "number": number[later],
+        "token": token[later], "line": line[later], "doc": doc[later], "number": number[later],
         "near_line": line[earlier], "near_doc": doc[earlier], "near_number": number[earlier], "others": others[later],
     })
 
 
-def candidates(lists: DataFrame, threshold: float, open_lines: DataFrame | None = None) -> DataFrame:
-    """Pairs to verify: a few for each line and token, or for ``open_lines`` all that the filters let through."""
+def candidates(lists: DataFrame, threshold: float, open_lines: DataFrame | None = None, open_tokens: DataFrame | None = None) -> DataFrame:
+    """Pairs to verify: a few for each line and token, or for ``open_lines`` all that meet at ``open_tokens``."""
     if open_lines is not None:
+        if open_tokens.count() < LOOKED_UP:  # then only their rows are shuffled
+            open_tokens = F.broadcast(open_tokens)
+        lists = lists.join(open_tokens, "token", "left_semi").select(*lists.columns)
         marked = lists.drop("every").join(open_lines.withColumn("every", F.lit(True)), "line", "left")
         lists = marked.select(*lists.columns[:-1], F.coalesce("every", F.lit(False)).alias("every"))
 
@@ -208,7 +211,8 @@ def candidates(lists: DataFrame, threshold: float, open_lines: DataFrame | None
     if open_lines is not None:
         pairs = pairs.join(open_lines, "line", "left_semi")
     return pairs.groupBy("line", "near_line").agg(
-        *(F.min(c).alias(c) for c in ("doc", "number", "near_doc", "near_number")), F.max("others").alias("others")
+        *(F.min(c).alias(c) for c in ("doc", "number", "near_doc", "near_number")), F.max("others").alias("others"),
+        F.collect_set(F.when(F.col("others") > 0, F.col("token"))).alias("tokens"),
     )
 
 
@@ -234,7 +238,7 @@ def confirmed(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame
     lines = held.dropna().select(F.xxhash64("words").alias("line"), "words").dropDuplicates(["line"])
     near = lines.select(F.col("line").alias("near_line"), F.col("words").alias("near_words"))
     both = pairs.join(lines, "line").join(near, "near_line")
-    return both.withColumn("similar", similar("words", "near_words")).select("line", "others", "similar")
+    return both.withColumn("similar", similar("words", "near_words")).select("line", "others", "tokens", "similar")
 
 
 def near_repeats(texts: DataFrame, threshold: float) -> DataFrame:
@@ -246,7 +250,8 @@ def near_repeats(texts: DataFrame, threshold: float) -> DataFrame:
     unsettled = unsettled.where("not found and others > 0").select("line")
     if unsettled.isEmpty():
         return repeats
-    rest = confirmed(checkpointed(candidates(lists, threshold, unsettled)), texts, threshold)
+    tokens = checked.join(unsettled, "line", "left_semi").select(F.explode("tokens").alias("token")).distinct()
+    rest = confirmed(checkpointed(candidates(lists, threshold, unsettled, tokens)), texts, threshold)
     return repeats.union(rest.where("similar").select("line")).distinct()
 
 
