@@ -3,11 +3,14 @@
 A document is read through windows as long as each benchmark item. Every window gets a
 SimHash over its runs of five words, which is looked up among the items' through
 multi-index Hamming blocks: the 64 bits are cut into eight blocks, and two fingerprints within
-15 bits of each other differ in at most one bit of some block, so looking up every block's
-neighbours within one bit misses none of them. What is found is then verified by exact
+23 bits of each other differ in at most two bits of some block, so looking up every block's
+neighbours within two bits misses none of them. What is found is then verified by exact
 similarity over the runs, each weighted by how often it occurs: the sum of the lesser counts
 over that of the greater ones. Case and punctuation do not count.
 
+Fingerprints only estimate similarity. Those of a window and an item that are 0.8 similar
+differ in about ten bits, and very rarely in more than 23; such a window is missed.
+
 A window with too few runs that occur in any item cannot reach the threshold and is passed
 over before it is fingerprinted, so documents without benchmark text cost one pass.
 
@@ -29,10 +32,10 @@ from spendlens.llm.shingles import word_hashes, word_runs
 from spendlens.llm.simhash import majority
 
 WORDS = 5
-#: Bits in which fingerprints may differ: fewer than two for each of the eight blocks.
-RADIUS = 15
-#: Changes of at most one bit in a block.
-NEIGHBOURS = np.array([0, *(1 << bit for bit in range(8))])
+#: Bits in which fingerprints may differ: fewer than three for each of the eight blocks.
+RADIUS = 23
+#: Changes of at most two bits in a block.
+NEIGHBOURS = np.array([change for change in range(2**8) if change.bit_count() <= 2])
 #: Items searched for in one pass over the documents.
 ITEMS = 5_000
 #: Documents handled at once.
@@ -50,8 +53,14 @@ class Items:
         found = [(ids[i], own[owner == i]) for i in np.flatnonzero(lengths >= WORDS)]
         self.ids = [i for i, _ in found]
         self.runs = [Counter(own.tolist()) for _, own in found]
-        self.sizes = np.unique([len(own) for _, own in found]).astype(int)
+        self.lengths = np.array([len(own) for _, own in found], int)
+        self.sizes = np.unique(self.lengths)
         self.known = np.unique(np.concatenate([np.zeros(0, np.uint64), *(own for _, own in found)]))
+        self.held = [np.unique(own) for _, own in found]
+        holder = np.repeat(np.arange(len(found)), [len(own) for own in self.held])
+        every = np.concatenate([np.zeros(0, np.uint64), *self.held])
+        self.holders = holder[np.argsort(every, kind="stable")]
+        self.first_holder = np.searchsorted(np.sort(every), self.known)
         self.likely = np.zeros(2**20, bool)
         self.likely[self.known >> np.uint64(44)] = True
         self.prints = np.array([majority(own) for _, own in found], np.uint64)
@@ -65,6 +74,12 @@ class Items:
         found[found] = np.isin(own[found], self.known)
         return found
 
+    def sharing(self, own: np.ndarray) -> np.ndarray:
+        """The items that have any of these runs."""
+        places = np.searchsorted(self.known, np.unique(own[self.holds(own)]))
+        ends = np.append(self.first_holder, len(self.holders))
+        return np.unique(np.concatenate([self.holders[:0], *(self.holders[ends[k] : ends[k + 1]] for k in places)]))
+
     def near(self, prints: np.ndarray) -> np.ndarray:
         """(fingerprint, item) numbers, by columns, of all that differ in at most ``RADIUS`` bits."""
         found = [np.zeros((2, 0), int)]
@@ -79,7 +94,8 @@ class Items:
                 item = order[np.arange(len(own)) + np.repeat(first - np.cumsum(n) + n, n)]
                 close = np.bitwise_count(prints[own] ^ self.prints[item]) <= RADIUS
                 found.append(np.stack([own[close], item[close]]))
-        return np.unique(np.concatenate(found, axis=1), axis=1)
+        window, item = np.concatenate(found, axis=1)
+        return np.stack(np.divmod(np.unique(window * len(self.ids) + item), len(self.ids)))
 
     def passages(self, own: np.ndarray, known: np.ndarray, threshold: float) -> dict[int, tuple]:
         """For each item in a document, given by its runs, the most similar window: (similarity, first run, runs)."""
@@ -97,13 +113,22 @@ class Items:
             prints.append(np.packbits(2 * (bits[at + size] - bits[at]) > size, axis=1, bitorder="little").view(np.uint64)[:, 0])
         if not starts:
             return {}
-        start, size = np.concatenate(starts), np.concatenate(sizes)
+        start, size, prints = np.concatenate(starts), np.concatenate(sizes), np.concatenate(prints)
+        window, item = self.near(prints)
         best: dict[int, tuple] = {}
-        for window, item in self.near(np.concatenate(prints)).T.tolist():
-            at, n = int(start[window]), int(size[window])
-            similarity = weighted_similarity(Counter(own[at : at + n].tolist()), self.runs[item])
-            if similarity >= threshold and similarity > best.get(item, (0,))[0]:
-                best[item] = similarity, int(place[at]), n
+        for i in self.sharing(own).tolist():
+            own_windows = window[item == i]
+            at, n = start[own_windows], size[own_windows]
+            # The runs that the item has at all, repeated ones too: no window shares more.
+            common = np.concatenate([[0], np.cumsum(np.isin(own, self.held[i]))])
+            shared = np.minimum(common[at + n] - common[at], self.lengths[i])
+            most = shared / (n + self.lengths[i] - shared)
+            for k in np.argsort(-most, kind="stable").tolist():
+                if most[k] < threshold or most[k] <= best.get(i, (0,))[0]:
+                    break
+                similarity = weighted_similarity(Counter(own[at[k] : at[k] + n[k]].tolist()), self.runs[i])
+                if similarity >= threshold and similarity > best.get(i, (0,))[0]:
+                    best[i] = similarity, int(place[at[k]]), int(n[k])
         return best
 
 

@@ -84,6 +84,14 @@ def test_benchmark_items_are_found_whole_and_nearly_whole(spark, docs):
     assert find_passages(docs, benchmark.limit(0)).where(F.size("passages") > 0).count() == 0
 
 
+def test_items_with_one_word_changed_are_all_found(spark):
+    rng = random.Random(12)
+    items = [(i, sentence(rng, 50)) for i in range(1000)]
+    changed = [(i, " ".join([*text.split()[:25], "changed", *text.split()[26:]])) for i, text in items]
+    found = find_passages(spark.createDataFrame(changed, "doc_id int, text string"), spark.createDataFrame(items, "item_id int, text string"))
+    assert [r["doc_id"] for r in found.collect() if [p["item_id"] for p in r["passages"]] != [r["doc_id"]]] == []
+
+
 def test_page_text_leaves_out_all_but_the_article():
     extractor = Extractor()
     page = (
