@@ -1,6 +1,7 @@
 """Finding benchmark items inside training documents.
 
-A document is read through windows as long as each benchmark item. Every window gets a
+A document is read through windows as long as each benchmark item, and as a whole where it is
+shorter than an item. Every window gets a
 SimHash over its runs of five words, which is looked up among the items' through
 multi-index Hamming blocks: the 64 bits are cut into eight blocks, and two fingerprints within
 23 bits of each other differ in at most two bits of some block, so looking up every block's
@@ -75,8 +76,8 @@ class Items:
         return found
 
     def sharing(self, own: np.ndarray) -> np.ndarray:
-        """The items that have any of these runs."""
-        places = np.searchsorted(self.known, np.unique(own[self.holds(own)]))
+        """The items that have any of these runs, each of which occurs in some item."""
+        places = np.searchsorted(self.known, np.unique(own))
         ends = np.append(self.first_holder, len(self.holders))
         return np.unique(np.concatenate([self.holders[:0], *(self.holders[ends[k] : ends[k + 1]] for k in places)]))
 
@@ -102,21 +103,20 @@ class Items:
         longest, hits = int(self.sizes[-1]), np.concatenate([[0], np.cumsum(known)])
         every = np.arange(len(own))
         place = np.flatnonzero(hits[np.minimum(every + longest, len(own))] > hits[np.maximum(every - longest, 0)])
-        own, hits = own[place], np.concatenate([[0], np.cumsum(known[place])])
+        own, known = own[place], known[place]
+        hits = np.concatenate([[0], np.cumsum(known)])
         bits = np.zeros((len(own) + 1, 64), np.int32)
         np.cumsum(own[:, None] >> np.arange(64, dtype=np.uint64) & np.uint64(1), axis=0, out=bits[1:])
         starts, sizes, prints = [], [], []
-        for size in self.sizes[self.sizes <= len(own)].tolist():
+        for size in np.unique(np.minimum(self.sizes, len(own))).tolist():
             at = np.flatnonzero((hits[size:] - hits[:-size] >= threshold * size) & (place[size - 1 :] - place[: len(own) - size + 1] == size - 1))
             starts.append(at)
             sizes.append(np.full(len(at), size))
             prints.append(np.packbits(2 * (bits[at + size] - bits[at]) > size, axis=1, bitorder="little").view(np.uint64)[:, 0])
-        if not starts:
-            return {}
         start, size, prints = np.concatenate(starts), np.concatenate(sizes), np.concatenate(prints)
         window, item = self.near(prints)
         best: dict[int, tuple] = {}
-        for i in self.sharing(own).tolist():
+        for i in self.sharing(own[known]).tolist():
             own_windows = window[item == i]
             at, n = start[own_windows], size[own_windows]
             # The runs that the item has at all, repeated ones too: no window shares more.

@@ -92,6 +92,16 @@ def test_items_with_one_word_changed_are_all_found(spark):
     assert [r["doc_id"] for r in found.collect() if [p["item_id"] for p in r["passages"]] != [r["doc_id"]]] == []
 
 
+def test_documents_slightly_shorter_than_every_item_are_found(spark):
+    rng = random.Random(13)
+    items = [(i, sentence(rng, 50)) for i in range(5)]
+    rows = [(i, text.rsplit(" ", 1)[0]) for i, text in items] + [(5, items[0][1][:100])]
+    found = find_passages(spark.createDataFrame(rows, "doc_id int, text string"), spark.createDataFrame(items, "item_id int, text string"))
+    assert {r["doc_id"]: [(p["item_id"], p["first_word"], p["words"]) for p in r["passages"]] for r in found.collect()} == {
+        **{i: [(i, 0, 49)] for i in range(5)}, 5: []
+    }
+
+
 def test_page_text_leaves_out_all_but_the_article():
     extractor = Extractor()
     page = (
