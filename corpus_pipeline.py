@@ -21,8 +21,14 @@ from spendlens.session import run_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without the null ones and those without a letter, which have no language."""
-    labelled = label_languages(docs.withColumnsRenamed({"score": "_score", "lang_pred": "_lang_pred"}), learn_languages(docs))
+    """Documents without the null ones and those without a letter, which have no language.
+
+    Where no document names its language, none can be told, and every text with a letter stays.
+    """
+    model = learn_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    labelled = label_languages(docs.withColumnsRenamed({"score": "_score", "lang_pred": "_lang_pred"}), model)
     return labelled.where(F.col("lang_pred") != UNDETERMINED).drop("lang_pred", "score").withColumnsRenamed({"_score": "score", "_lang_pred": "lang_pred"})
 
 

@@ -188,7 +188,7 @@ class Labeller:
                 runs.append(run)
                 owner.append(i)
         sums = np.zeros((len(tokens), len(self.model.languages)), "f4")
-        if runs:
+        if runs and self.model.languages:
             np.add.at(sums, owner, self.model.word_sums(runs))
         self.places.update(zip(tokens, range(len(self.places), len(self.places) + len(tokens)), strict=True))
         self.sums = np.concatenate([self.sums, sums])

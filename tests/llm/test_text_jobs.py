@@ -173,6 +173,18 @@ def test_languages_and_toxicity_on_held_out_documents(spark):
     assert both >= 0.5 * (found["toxic"] == 1).sum() and both >= 0.7 * found["predicted"].sum()
 
 
+def test_texts_without_any_known_language_are_undetermined_and_stay(spark):
+    rows = [(1, "one two", None), (2, "été", None), (3, "12 3.", None), (4, None, None), (5, None, "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    languages = learn_languages(docs)
+    labelled = label_languages(docs, languages)
+    assert {(r["lang_pred"], r["score"]) for r in labelled.collect()} == {("und", 0.0)}
+    labels = spark.createDataFrame([(1, 1), (2, 0), (3, 0)], "doc_id long, toxic int")
+    assert score_toxicity(labelled.drop("score"), learn_toxicity(docs, labels, languages)).where("score between 0 and 1").count() == 5
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert sorted(r["doc_id"] for r in kept.collect()) == [1, 2] and kept.columns == docs.columns
+
+
 @pytest.mark.parametrize("empty", [False, True])
 def test_every_stage_takes_odd_rows_and_keeps_the_columns(spark, docs, empty, tmp_path):
     spark.createDataFrame([(1, sentence(random.Random(1), 20)), (2, None)], "item_id int, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
