@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from spendlens.llm.decontamination import find_passages
 from spendlens.llm.html_text import Extractor, extract_text
+from spendlens.llm.infilling import fill_in_middle, restored
 from spendlens.llm.language_id import label_languages, learn_languages
 from spendlens.llm.line_dedup import remove_repeated_lines
 from spendlens.llm.packing import pack_documents
+from spendlens.llm.pieces import decode_pieces, encode_pieces
 from spendlens.llm.simhash import near_duplicates
 from spendlens.llm.token_files import read_token_files, write_token_files
 from spendlens.llm.tokens import vocabulary
@@ -86,3 +88,22 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     net = learn_toxicity(known, read(spark, data_dir, "labels"), languages)
     texts = label_languages(docs.select("doc_id", "held_out", "text"), languages).drop("score")
     return score_toxicity(texts, net).drop("text")
+
+
+def fill_in_middle_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document rearranged for infilling, with digests of the result and of the text rebuilt from it."""
+    made = fill_in_middle(read(spark, data_dir, "documents").select("doc_id", "text"))
+    return made.select(
+        "doc_id", F.col("units").alias("n"), "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SentencePiece ids and the text that they decode to, as digests."""
+    model = vocabulary("piece_bpe_32k.model")
+    decoded = decode_pieces(encode_pieces(read(spark, data_dir, "documents").select("doc_id", "text"), model), model)
+    return decoded.select(
+        "doc_id", F.floor(F.octet_length("ids") / 4).alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
