@@ -23,7 +23,7 @@ from os.path import commonprefix
 from struct import pack
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -120,13 +120,18 @@ class PieceEncoder:
         return pack(f"<{len(ids)}I", *ids)
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
-        for at in range(0, len(texts), BATCH):
-            cut = [self.parts.findall(self.library.normalize(text or "")) for text in texts[at : at + BATCH]]
-            if self.letters > LETTERS:
-                self.known.clear()
-                self.letters = 0
-            self.learn(set().union(*cut).difference(self.known))
-            yield from (b"".join(map(self.known.__getitem__, own)) for own in cut)
+        """The ids of some texts, which are held in parts together."""
+        cut = [self.parts.findall(self.library.normalize(text or "")) for text in texts]
+        if self.letters > LETTERS:
+            self.known.clear()
+            self.letters = 0
+        self.learn(set().union(*cut).difference(self.known))
+        return (b"".join(map(self.known.__getitem__, own)) for own in cut)
+
+
+def slices(column: pa.Array) -> Iterator[pa.Array]:
+    """A column a few rows at a time, so that only these are held as Python objects."""
+    return (column.slice(at, BATCH) for at in range(0, len(column), BATCH))
 
 
 @lru_cache(maxsize=1)
@@ -138,12 +143,13 @@ def piece_encoder(path: str) -> PieceEncoder:
 def encode_pieces(docs: DataFrame, model: str, text_col: str = "text") -> DataFrame:
     """``docs`` with ``ids``: those of the whole text between the model's begin and end ids, 4 bytes each."""
 
-    @F.pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("binary")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = piece_encoder(model)
-        begin, end = (np.array([i], "<u4").tobytes() for i in (encoder.library.bos_id(), encoder.library.eos_id()))
+        begin, end = (pack("<I", i) for i in (encoder.library.bos_id(), encoder.library.eos_id()))
         for texts in batches:
-            yield pd.Series([begin + ids + end for ids in encoder.encode(texts.tolist())], dtype=object)
+            parts = ([begin + ids + end for ids in encoder.encode(some.to_pylist())] for some in slices(texts))
+            yield pa.concat_arrays([pa.array([], pa.binary()), *(pa.array(part, pa.binary()) for part in parts)])
 
     return docs.withColumn("ids", encode(F.col(text_col)))
 
@@ -151,10 +157,11 @@ def encode_pieces(docs: DataFrame, model: str, text_col: str = "text") -> DataFr
 def decode_pieces(tokens: DataFrame, model: str) -> DataFrame:
     """``tokens`` with ``decoded``, the text of the whole ``ids``."""
 
-    @F.pandas_udf("string")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("string")
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         library = piece_encoder(model).library
         for ids in batches:
-            yield pd.Series([library.decode(np.frombuffer(own or b"", "<u4").tolist()) for own in ids], dtype=object)
+            parts = ([library.decode(np.frombuffer(own or b"", "<u4").tolist()) for own in some.to_pylist()] for some in slices(ids))
+            yield pa.concat_arrays([pa.array([], pa.string()), *(pa.array(part, pa.string()) for part in parts)])
 
     return tokens.withColumn("decoded", decode("ids"))
