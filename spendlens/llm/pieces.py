@@ -26,10 +26,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
 SPACE = "▁"
 #: Pairs of pieces, and letters of texts' parts, that a worker remembers; texts handled at once.
-PAIRS, LETTERS, BATCH = 200_000, 4_000_000, 100
+PAIRS, LETTERS, BATCH = 200_000, 2_000_000, 100
 #: A word and what follows it, of which no piece may hold both.
 WORD, MARK = "[A-Za-zÀ-ÖØ-öø-ÿ]", r"[!-/:-@\[-`{-~]"
 
@@ -39,9 +40,8 @@ class PieceEncoder:
 
     def __init__(self, path: str):
         from ahocorasick import Automaton
-        from sentencepiece import SentencePieceProcessor
 
-        self.library = model = SentencePieceProcessor(model_file=path)
+        self.library = model = piece_model(path)
         ids = range(model.get_piece_size())
         self.bytes = [i for i in ids if model.is_byte(i)]
         if len(self.bytes) != 256:
@@ -134,6 +134,11 @@ def slices(column: pa.Array) -> Iterator[pa.Array]:
     return (column.slice(at, BATCH) for at in range(0, len(column), BATCH))
 
 
+@lru_cache(maxsize=1)
+def piece_model(path: str) -> SentencePieceProcessor:
+    return SentencePieceProcessor(model_file=path)
+
+
 @lru_cache(maxsize=1)
 def piece_encoder(path: str) -> PieceEncoder:
     """This worker's encoder for a model file."""
@@ -148,8 +153,8 @@ def encode_pieces(docs: DataFrame, model: str, text_col: str = "text") -> DataFr
         encoder = piece_encoder(model)
         begin, end = (pack("<I", i) for i in (encoder.library.bos_id(), encoder.library.eos_id()))
         for texts in batches:
-            parts = ([begin + ids + end for ids in encoder.encode(some.to_pylist())] for some in slices(texts))
-            yield pa.concat_arrays([pa.array([], pa.binary()), *(pa.array(part, pa.binary()) for part in parts)])
+            for some in slices(texts):
+                yield pa.array([begin + ids + end for ids in encoder.encode(some.to_pylist())], pa.binary())
 
     return docs.withColumn("ids", encode(F.col(text_col)))
 
@@ -159,9 +164,9 @@ def decode_pieces(tokens: DataFrame, model: str) -> DataFrame:
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        library = piece_encoder(model).library
+        library = piece_model(model)
         for ids in batches:
-            parts = ([library.decode(np.frombuffer(own or b"", "<u4").tolist()) for own in some.to_pylist()] for some in slices(ids))
-            yield pa.concat_arrays([pa.array([], pa.string()), *(pa.array(part, pa.string()) for part in parts)])
+            for some in slices(ids):
+                yield pa.array([library.decode(np.frombuffer(own or b"", "<u4").tolist()) for own in some.to_pylist()], pa.string())
 
     return tokens.withColumn("decoded", decode("ids"))
