@@ -125,7 +125,7 @@ def validation_status(granted: DataFrame) -> DataFrame:
     """
     action = F.col("action")
     status = (
-        F.when(~action.isin(*ACTIONS), F.lit("invalid_action"))
+        F.when(~F.coalesce(action.isin(*ACTIONS), F.lit(False)), F.lit("invalid_action"))
         .when(F.col("grant_action").isNull() | (F.col("grant_action") != action), F.lit("invalid_token"))
         .when(F.col("request_ts") >= F.col("expires_at"), F.lit("expired"))
         .when(action == "ignore", F.lit("dismissed"))

@@ -157,16 +157,13 @@ def audit_trail_append(
     if audit_table is None:
         audit_table = f"{run_dir(spark, 'audit_trail_append')}/audit"
         table(spark, data_dir, "action_audit").write.parquet(audit_table)
-    staging = f"{run_dir(spark, 'audit_trail_append')}/staged"
-    return append_audit(audit_rows(spark, data_dir, dry_run), audit_table, staging)
+    return append_audit(audit_rows(spark, data_dir, dry_run), audit_table)
 
 
 def decision_status_counts(spark: SparkSession, data_dir: str, dry_run: bool = True) -> DataFrame:
     """Daily request counts per final status, with distinct users."""
-    decided = action_request_decisions(spark, data_dir, dry_run).join(
-        policy.distinct_requests(_requests(spark, data_dir)).select("request_id", "request_ts"), "request_id"
-    )
-    return decided.groupBy(F.to_date("request_ts").alias("date"), "status").agg(
+    decided = decisions(spark, data_dir, dry_run)
+    return decided.groupBy(F.to_date("request_ts").alias("date"), F.col("decision").alias("status")).agg(
         F.count(F.lit(1)).alias("requests"), F.count_distinct("user_email").alias("users")
     )
 

@@ -131,23 +131,56 @@ def write_alerts(alerts: DataFrame, path: str, start: datetime, end: datetime |
     write_partitioned(alerts, path, "check_hour", alerts.sparkSession.range(1).select(hours))
 
 
-def append_audit(rows: DataFrame, table_path: str, staging_path: str) -> DataFrame:
+def append_audit(rows: DataFrame, table_path: str) -> DataFrame:
     """Append audit rows to the append-only table and return the rows appended.
 
-    A ledger beside the table (``_requests``) lists the ``request_id`` of every row appended, by
-    day, and requests listed there are not appended again, whatever their outcome is by now. The new
-    rows are staged first and appended from the staging copy, so the returned rows stay what was appended.
+    Each ``request_id`` is appended once, whatever its outcome is by now. An append is a run in two phases.
+    Its rows are staged in a hidden folder of the table (``_requests``), which lists the requests of every
+    run, and the run is recorded as prepared. Then the rows are added to the table, in files that
+    carry the run's name, and the run is recorded as committed. Where a call finds a run that was prepared and not
+    committed, it first adds the rows that the run's files lack. So a failure at any point neither
+    loses a row nor doubles one. The table takes one writer at a time.
     """
-    spark, ledger = rows.sparkSession, f"{table_path}/_requests"
-    rows = rows.select("request_id", *[F.col(f.name).cast(f.dataType) for f in AUDIT.fields], F.to_date("timestamp").alias("day"))
+    spark, staging, record = rows.sparkSession, f"{table_path}/_requests", f"{table_path}/_appends"
+    day = F.to_date("timestamp").alias("day")
+    rows = rows.select("request_id", *[F.col(f.name).cast(f.dataType) for f in AUDIT.fields], day)
+    schema, runs = _with_run(rows.schema), None
     try:
-        listed = spark.read.schema("request_id long, day date").parquet(ledger)
-        rows = rows.join(listed, ["request_id", "day"], "left_anti")
+        runs = spark.read.schema(f"{RUN} string, committed boolean").parquet(record)
+        staged = spark.read.schema(schema).parquet(staging)
     except AnalysisException:
-        pass  # nothing appended yet
-    staged_at = f"{staging_path}/{RUN}={new_run_id()}"
-    rows.write.parquet(staged_at)
-    staged = spark.read.schema(rows.schema).parquet(staged_at)
-    staged.select(*AUDIT.fieldNames()).write.mode("append").parquet(table_path)
-    staged.select("request_id", "day").write.mode("append").partitionBy("day").parquet(ledger)
-    return staged.select(*AUDIT.fieldNames())
+        runs = None  # nothing appended yet
+    unfinished = []
+    if runs is not None:
+        state = runs.groupBy(RUN).agg(F.max("committed").alias("committed"))
+        unfinished = [r[RUN] for r in state.where("not committed").collect()]
+        rows = rows.join(staged.join(state, RUN, "left_semi").select("request_id", "day"), ["request_id", "day"], "left_anti")
+    for run in unfinished:
+        own = staged.where(F.col(RUN) == run).select(*AUDIT.fieldNames())
+        _append_run_files(own.exceptAll(_run_files(spark, table_path, run)), table_path, run)
+        _record_append(spark, record, run, committed=True)
+    run = new_run_id()
+    rows.withColumn(RUN, F.lit(run)).write.mode("append").partitionBy("day", RUN).parquet(staging)
+    _record_append(spark, record, run, committed=False)
+    staged = spark.read.schema(schema).parquet(staging)
+    _append_run_files(staged.where(F.col(RUN) == run).select(*AUDIT.fieldNames()), table_path, run)
+    _record_append(spark, record, run, committed=True)
+    return staged.where(F.col(RUN).isin([*unfinished, run])).select(*AUDIT.fieldNames())
+
+
+def _record_append(spark: SparkSession, record: str, run: str, committed: bool) -> None:
+    entry = spark.range(1).select(F.lit(run).alias(RUN), F.lit(committed).alias("committed"))
+    entry.coalesce(1).write.mode("append").parquet(record)
+
+
+def _append_run_files(rows: DataFrame, table_path: str, run: str) -> None:
+    rows.write.mode("append").option("mapreduce.output.basename", f"audit-{run}").parquet(table_path)
+
+
+def _run_files(spark: SparkSession, table_path: str, run: str) -> DataFrame:
+    """The rows in the files that a run has added so far."""
+    try:
+        table = spark.read.schema(AUDIT).parquet(table_path)
+    except AnalysisException:
+        return spark.createDataFrame([], AUDIT)
+    return table.where(F.col("_metadata.file_name").startswith(f"audit-{run}")).select(*AUDIT.fieldNames())

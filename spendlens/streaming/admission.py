@@ -4,27 +4,31 @@ Clicks arrive out of event-time order (up to about half an hour late) and
 may repeat. Repeats are dropped within the watermark. Each user's requests
 wait in keyed state until the watermark passes them, so every earlier request
 of that user has arrived; they are then decided in time order against the
-user's last admissions, which stay in state across batches and restarts. An
-event-time timeout wakes a user's state when the watermark moves on without
-new clicks from that user. State per user is the waiting requests plus at
-most ``limit`` admission times.
+user's last admissions, which stay in state across batches and restarts. Each
+waiting request is an entry of its own with a timer, so a busy user's requests
+are never read or written together. Admission times stay for as long as they
+can still limit a request, and at most ``limit`` of them.
 
 When a finite replay ends, the watermark stops short of the last requests.
 ``finish=True`` then decides the rest in one batch pass seeded with the
 admissions already made, which gives the same rows as deciding the whole
-table in one batch.
+table in one batch. These decisions are provisional: they are kept apart from the
+stream's own, and the next ``finish`` works them out anew, since requests that
+have come in by then may change them. So a stream can be finished, go on and be
+finished again. Requests that arrived too late for the stream are decided there too.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.streaming.stateful_processor import ExpiredTimerInfo, TimerValues
 from pyspark.sql.types import (
-    ArrayType,
     BooleanType,
     DoubleType,
     LongType,
@@ -40,24 +44,16 @@ from spendlens.plans.common import table
 from spendlens.schemas import REQUESTS
 from spendlens.session import run_dir
 from spendlens.sources.sinks import append_audit
-from spendlens.streaming.common import read_batches, read_stream, run_available, stream_source, write_batch
+from spendlens.streaming.common import read_batches, read_stream, run_stream, stream_source, write_batch
 
 DEFAULT_DELAY = "30 minutes"
 
-# Batch folder of decisions made once input has ended; it sorts after every micro-batch.
-END_OF_INPUT_BATCH = 999_999_999
+#: Folder of the decisions made once input has ended, beside those of the stream.
+PROVISIONAL = "provisional"
 
 _JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
-_STATE = StructType(
-    [
-        StructField("pending_t", ArrayType(LongType())),
-        StructField("pending_id", ArrayType(LongType())),
-        StructField("pending_q", ArrayType(BooleanType())),
-        StructField("pending_p", ArrayType(StringType())),
-        StructField("recent", ArrayType(LongType())),
-    ]
-)
+_WAITING = "requests array<struct<t: bigint, request_id: bigint, quota: boolean, payload: string>>"
 
 _DECIDED = StructType(
     [
@@ -68,54 +64,53 @@ _DECIDED = StructType(
 )
 
 
-def _decide_when_due(limit: int, width: int):
-    """The keyed state function: hold, then decide requests the watermark has passed."""
-
-    def decide(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            pt, pid, pq, pp, recent = state.get
-            pending = list(zip(pt, pid, pq, pp))
-            recent = list(recent)
-        else:
-            pending, recent = [], []
-        if not state.hasTimedOut:
-            for pdf in batches:
-                pending.extend(
-                    zip(pdf["__t"].tolist(), pdf["request_id"].tolist(), pdf["__quota"].tolist(),
-                        pdf["__payload"].tolist())
-                )
-        watermark = state.getCurrentWatermarkMs() * 1000
-        pending.sort(key=lambda r: (r[0], r[1]))
-        ids, limited, payloads, rest = [], [], [], []
-        for t, rid, uses, payload in pending:
-            if t >= watermark:
-                rest.append((t, rid, uses, payload))
-                continue
-            refused = len(recent) >= limit and recent[-limit] > t - width
-            if not refused and uses:
-                recent.append(t)
-                del recent[:-limit]
-            ids.append(rid)
-            limited.append(refused)
-            payloads.append(payload)
-        wake_floor = watermark // 1000 + 1
-        if rest:
-            state.update(([r[0] for r in rest], [r[1] for r in rest], [r[2] for r in rest], [r[3] for r in rest], recent))
-            state.setTimeoutTimestamp(max(rest[0][0] // 1000 + 1, wake_floor))
-        elif recent and recent[-1] > watermark - width:
-            state.update(([], [], [], [], recent))
-            state.setTimeoutTimestamp(max((recent[-1] + width) // 1000 + 1, wake_floor))
-        else:
-            state.remove()
-        yield pd.DataFrame(
-            {
-                "request_id": pd.Series(ids, dtype="int64"),
-                "limited": pd.Series(limited, dtype="bool"),
-                "payload": pd.Series(payloads, dtype="object"),
-            }
-        )
+class OrderedAdmission(StatefulProcessor):
+    """Holds each request of a user until no earlier one can arrive, then decides it.
+
+    Requests are held by the first millisecond after their own, and a timer fires once the
+    watermark reaches it. Timers fire in time order, so requests are decided in that order.
+    """
 
-    return decide
+    def __init__(self, limit: int, width: int):
+        self.limit, self.width = limit, width
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.waiting = handle.getMapState("waiting", "due bigint", _WAITING)
+        self.recent = handle.getValueState("recent", "times array<bigint>")
+
+    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: TimerValues) -> Iterator[pd.DataFrame]:
+        arrived = defaultdict(list)
+        for pdf in rows:
+            for request in zip(*(pdf[c].tolist() for c in ("t", "request_id", "quota", "payload")), strict=True):
+                arrived[request[0] // 1000 + 1].append(request)
+        for due, requests in arrived.items():
+            held = self.waiting.getValue((due,))
+            self.waiting.updateValue((due,), ([*(held[0] if held else []), *requests],))
+            self.handle.registerTimer(due)
+        return iter([])
+
+    def handleExpiredTimer(self, key: tuple, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo) -> Iterator[pd.DataFrame]:
+        due = expiredTimerInfo.getExpiryTimeInMs()
+        held, times = self.waiting.getValue((due,)), self.recent.get()
+        recent, decided = list(times[0]) if times else [], []
+        for t, request_id, uses_quota, payload in sorted(held[0]) if held else []:
+            refused = len(recent) >= self.limit and recent[-self.limit] > t - self.width
+            if uses_quota and not refused:
+                recent = [*recent, t][-self.limit :]
+            decided.append((request_id, refused, payload))
+        if held:
+            self.waiting.removeKey((due,))
+        if recent and recent[-1] + self.width < due * 1000:  # no later request can meet them
+            self.recent.clear()
+        elif decided and recent:
+            self.recent.update((recent,))
+            self.handle.registerTimer((recent[-1] + self.width) // 1000 + 1)
+        if decided:
+            yield pd.DataFrame(decided, columns=["request_id", "limited", "payload"])
+
+    def close(self) -> None:
+        pass
 
 
 def admit_stream(
@@ -135,13 +130,11 @@ def admit_stream(
         "user_email",
         "request_ts",
         "request_id",
-        F.unix_micros("request_ts").alias("__t"),
-        quota.alias("__quota"),
-        F.to_json(F.struct(*payload_cols), _JSON).alias("__payload"),
-    )
-    return prepared.groupBy("user_email").applyInPandasWithState(
-        _decide_when_due(limit, width), _DECIDED, _STATE, "append", GroupStateTimeout.EventTimeTimeout
+        F.unix_micros("request_ts").alias("t"),
+        quota.alias("quota"),
+        F.to_json(F.struct(*payload_cols), _JSON).alias("payload"),
     )
+    return prepared.groupBy("user_email").transformWithStateInPandas(OrderedAdmission(limit, width), _DECIDED, "append", "eventTime")
 
 
 def _unpack(decided: DataFrame, schema: StructType) -> DataFrame:
@@ -184,7 +177,8 @@ def run_admission(
 
     ``state_dir`` holds the checkpoint (per-user state) and the decisions;
     running again resumes. With ``finish`` the requests still held are decided
-    from ``all_requests`` (the complete request table) once input has ended.
+    from ``all_requests`` (every request so far) as if input had ended. That may be
+    repeated as more requests arrive.
     With a ``trigger`` such as ``{"processingTime": "1 minute"}`` the stream
     keeps running and its StreamingQuery is returned instead.
     """
@@ -199,42 +193,36 @@ def run_admission(
         )
         write_batch(out, log, batch_id)
 
-    query = (
-        decided.writeStream.option("checkpointLocation", f"{state_dir}/checkpoint")
-        .foreachBatch(write)
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
-    )
-    if trigger is not None:
+    query = run_stream(decided.writeStream.foreachBatch(write), spark, f"{state_dir}/checkpoint", trigger)
+    if query is not None:
         return query
-    run_available(query)
-    done = read_batches(spark, log, ADMISSIONS)
-    if finish and all_requests is not None:
-        everything = policy.eligible_for_admission(policy.with_grants(all_requests, grants))
-        _finish(done, everything.select("request_id", "user_email", "request_ts"), log, limit)
-        done = read_batches(spark, log, ADMISSIONS)
-    return done.drop("batch_id")
+    done = read_batches(spark, log, ADMISSIONS).drop("batch_id")
+    if not finish or all_requests is None:
+        return done
+    everything = policy.eligible_for_admission(policy.with_grants(all_requests, grants))
+    held = _decide_held(done, everything.select("request_id", "user_email", "request_ts"), limit)
+    held = held.select("request_id", "user_email", "request_ts", (~F.col("limited")).alias("admitted"))
+    return done.unionByName(spark.read.schema(ADMISSIONS).parquet(write_batch(held, f"{state_dir}/{PROVISIONAL}", 0)))
 
 
-def _finish(done: DataFrame, candidates: DataFrame, log: str, limit: int, uses_quota: str | None = None) -> None:
-    """Decide candidates the stream still holds, seeded with its admissions from the hour before."""
+def _decide_held(done: DataFrame, candidates: DataFrame, limit: int, uses_quota: str | None = None) -> DataFrame:
+    """The candidates that the stream has not decided, with ``limited``.
+
+    ``done`` has the stream's decisions (request_id, user_email, request_ts, admitted). Its admissions
+    from the hour before a user's first undecided request seed the limit.
+    """
     remaining = candidates.join(done.select("request_id"), "request_id", "left_anti")
     first = remaining.groupBy("user_email").agg(F.min("request_ts").alias("__first"))
+    quota = F.lit(True) if uses_quota is None else F.col(uses_quota)
     seed = (
         done.where(F.col("admitted"))
         .join(first, "user_email")
         .where(F.col("request_ts") >= F.col("__first") - F.expr("INTERVAL 1 HOUR"))
-        .select("request_id", "user_email", "request_ts", F.lit(True).alias("__forced"))
+        .select("request_id", "user_email", "request_ts", F.lit(True).alias("__quota"), F.lit(True).alias("__forced"))
     )
-    quota_col = [] if uses_quota is None else [uses_quota]
-    rest = remaining.select("request_id", "user_email", "request_ts", *quota_col, F.lit(False).alias("__forced"))
-    if uses_quota is not None:
-        seed = seed.withColumn(uses_quota, F.lit(True))
-    decided = policy.admit_in_order(seed.unionByName(rest), uses_quota, limit, forced="__forced")
-    final = decided.where(~F.col("__forced")).select(
-        "request_id", "user_email", "request_ts", (~F.col("limited")).alias("admitted")
-    )
-    write_batch(final, log, END_OF_INPUT_BATCH)
+    rest = remaining.select("request_id", "user_email", "request_ts", quota.alias("__quota"), F.lit(False).alias("__forced"))
+    decided = policy.admit_in_order(seed.unionByName(rest), "__quota", limit, forced="__forced")
+    return decided.where(~F.col("__forced")).drop("__forced", "__quota")
 
 
 def stream_action_admission(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -309,6 +297,8 @@ def run_decisions(
     arrives. Requests that pass them wait for the ordered rate limit (only when
     not a dry run). Each batch writes its decisions and appends their audit
     rows; both writes are idempotent, so a replayed batch changes nothing.
+    With ``finish`` the requests still held are decided as if input had ended, as in
+    :func:`run_admission`. The audit keeps the first decision on each request.
     """
     requests = _deduped_requests(spark, source, delay, max_files)
     staged = policy.stage_decisions(policy.validation_status(policy.join_grants(requests, grants)), inventory)
@@ -331,48 +321,28 @@ def run_decisions(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         written = spark.read.parquet(write_batch(batch, log, batch_id))
-        append_audit(_audit_rows(written), audit_table, f"{state_dir}/audit_staging/batch_id={batch_id}")
+        append_audit(_audit_rows(written), audit_table)
 
-    query = (
-        decided.writeStream.option("checkpointLocation", f"{state_dir}/checkpoint")
-        .foreachBatch(write)
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
-    )
-    if trigger is not None:
+    query = run_stream(decided.writeStream.foreachBatch(write), spark, f"{state_dir}/checkpoint", trigger)
+    if query is not None:
         return query
-    run_available(query)
-    full = StructType([f for f in DECISIONS.fields]).add("grant_action", StringType())
-    done = read_batches(spark, log, full)
-    if finish and all_requests is not None and not dry_run:
-        everything = policy.stage_decisions(
-            policy.validation_status(policy.with_grants(all_requests, grants)), inventory
-        )
-        remaining = everything.where(F.col("pre_status").isNull()).join(done.select("request_id"), "request_id", "left_anti")
-        _finish_decisions(spark, done, remaining, log, state_dir, audit_table, limit)
-        done = read_batches(spark, log, full)
-    return done.select(*DECISIONS.fieldNames()[:4])
-
-
-def _finish_decisions(spark, done, remaining, log, state_dir, audit_table, limit) -> None:
-    """Decide held candidates once input has ended, seeded with the approvals already made."""
-    first = remaining.groupBy("user_email").agg(F.min("request_ts").alias("__first"))
-    seed = (
-        done.where(F.col("status") == "approved")
-        .join(first, "user_email")
-        .where(F.col("request_ts") >= F.col("__first") - F.expr("INTERVAL 1 HOUR"))
-        .select("request_id", "user_email", "request_ts", F.lit(True).alias("__uses_quota"),
-                F.lit(True).alias("__forced"))
-    )
-    rest = remaining.select("request_id", "user_email", "request_ts",
-                            (F.col("status") != "TERMINATED").alias("__uses_quota"), F.lit(False).alias("__forced"))
-    limited = policy.admit_in_order(seed.unionByName(rest), "__uses_quota", limit, forced="__forced")
-    decided = remaining.join(limited.where(~F.col("__forced")).select("request_id", "limited"), "request_id")
-    decided = decided.withColumn("decision", policy.final_status(F.col("limited"), False)).select(
-        *[F.col("decision").alias("status") if c == "status" else c for c in _DECISION_COLUMNS]
+    done, result = read_batches(spark, log, DECISIONS), DECISIONS.fieldNames()[:4]
+    if not finish or all_requests is None:
+        return done.select(*result)
+    staged = policy.stage_decisions(policy.validation_status(policy.with_grants(all_requests, grants)), inventory)
+    remaining = staged.join(done.select("request_id"), "request_id", "left_anti").withColumn("limited", F.lit(False))
+    if not dry_run:
+        approved = done.withColumn("admitted", F.col("status") == "approved")
+        undecided = remaining.where(F.col("pre_status").isNull())
+        undecided = undecided.select("request_id", "user_email", "request_ts", (F.col("status") != "TERMINATED").alias("uses_quota"))
+        limited = _decide_held(approved, undecided, limit, "uses_quota").select("request_id", "limited")
+        remaining = remaining.drop("limited").join(limited, "request_id", "left")
+    held = remaining.withColumn("decision", policy.final_status(F.col("limited"), dry_run)).select(
+        *[with_status if c == "status" else c for c in _DECISION_COLUMNS]
     )
-    path = write_batch(decided, log, END_OF_INPUT_BATCH)
-    append_audit(_audit_rows(spark.read.parquet(path)), audit_table, f"{state_dir}/audit_staging/final")
+    provisional = spark.read.parquet(write_batch(held, f"{state_dir}/{PROVISIONAL}", 0))
+    append_audit(_audit_rows(provisional), audit_table)
+    return done.select(*result).unionByName(provisional.select(*result))
 
 
 def stream_request_decisions(spark: SparkSession, data_dir: str, dry_run: bool = True) -> DataFrame:

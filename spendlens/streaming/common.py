@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructType
 
 from spendlens.session import use_utc
 from spendlens.sources.sinks import RUN, keep_newest, new_run_id
 
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def stream_source(data_dir: str, name: str) -> str:
     """A file-stream path for table ``name``: the ``<name>.parquet`` file or folder, and any
@@ -64,8 +67,21 @@ def latest_per_key(updates: DataFrame, keys: list[str]) -> DataFrame:
     return updates.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn", "batch_id")
 
 
-def run_available(query) -> None:
-    """Wait for an ``availableNow`` query and surface its failure."""
+def run_stream(writer: DataStreamWriter, spark: SparkSession, checkpoint: str, trigger: dict | None) -> StreamingQuery | None:
+    """Start a query that keeps its state on disk (RocksDB).
+
+    Without a ``trigger`` it handles what has arrived, its failure is raised, and nothing is returned.
+    """
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider)
+    spark.conf.set(provider, STATE_STORE)
+    try:  # a query keeps the settings that it starts with
+        query = writer.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start()
+    finally:
+        spark.conf.set(provider, before)
+    if trigger is not None:
+        return query
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    return None

@@ -34,7 +34,7 @@ from spendlens.sources.sinks import (
     write_alerts,
     write_partitioned,
 )
-from spendlens.streaming.common import read_stream, run_available, stream_source, write_batch
+from spendlens.streaming.common import read_stream, run_stream, stream_source, write_batch
 
 _PROGRESS = StructType([StructField("newest_export_us", LongType())])
 
@@ -97,15 +97,10 @@ def run_cost_monitor(
     returned instead.
     """
     flat = flatten_billing(read_stream(spark, source, BILLING, max_files))
-    query = (
-        flat.writeStream.option("checkpointLocation", f"{state_dir}/checkpoint")
-        .foreachBatch(_check_batch(spark, state_dir, budgets, settings))
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
-    )
-    if trigger is not None:
+    writer = flat.writeStream.foreachBatch(_check_batch(spark, state_dir, budgets, settings))
+    query = run_stream(writer, spark, f"{state_dir}/checkpoint", trigger)
+    if query is not None:
         return query
-    run_available(query)
     newest = current_as_of_micros(spark, state_dir)
     if newest is None:
         return spark.createDataFrame([], StructType([f for f in CHECKS.fields if f.name in CHECK_OUTPUT]))

@@ -20,10 +20,7 @@ from spendlens.operators.filters import charges_only
 from spendlens.schemas import BILLING
 from spendlens.session import run_dir
 from spendlens.sources.billing import flatten_billing
-from spendlens.streaming.common import batch_writer, latest_per_key, read_batches, read_stream, run_available, stream_source
-
-STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
+from spendlens.streaming.common import batch_writer, latest_per_key, read_batches, read_stream, run_stream, stream_source
 
 def stream_spend(
     billing_stream: DataFrame, by: Sequence[str] = ("project_id",), grain: str = "1 hour"
@@ -36,23 +33,8 @@ def stream_spend(
 
 
 def _run(spend: DataFrame, checkpoint: str, log: str, trigger: dict | None):
-    conf, provider = spend.sparkSession.conf, "spark.sql.streaming.stateStore.providerClass"
-    before = conf.get(provider)
-    conf.set(provider, STATE_STORE)
-    try:  # a query keeps the settings that it starts with
-        query = (
-            spend.writeStream.outputMode("update")
-            .option("checkpointLocation", checkpoint)
-            .foreachBatch(batch_writer(log))
-            .trigger(**(trigger or {"availableNow": True}))
-            .start()
-        )
-    finally:
-        conf.set(provider, before)
-    if trigger is not None:
-        return query
-    run_available(query)
-    return None
+    writer = spend.writeStream.outputMode("update").foreachBatch(batch_writer(log))
+    return run_stream(writer, spend.sparkSession, checkpoint, trigger)
 
 
 HOURLY_LOG = StructType(

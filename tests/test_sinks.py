@@ -6,6 +6,8 @@ import os
 from datetime import datetime
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 import oracle
@@ -140,17 +142,59 @@ def test_rows_without_a_partition_value_are_read_back(spark, tmp_path):
     assert {tuple(r) for r in read_newest(spark, str(tmp_path), rows.schema, "part").collect()} == {(11, None), (2, "a")}
 
 
+AUDIT_ROWS = "request_id long, timestamp timestamp, project_id string, resource_id string, action string, estimated_savings double, user_email string, token_issued_at timestamp, result_status string"
+
+
+def audit_row(request_id: int, status: str = "pending") -> tuple:
+    at = datetime(2026, 3, 1, 12)
+    return (request_id, at, "p", "vm", "stop", 1.0, "a@corp.example", at, status)
+
+
 def test_audit_lists_each_request_once(spark, tmp_path):
     """Equal requests are both kept; one whose outcome is known by now is not appended again."""
-    at = datetime(2026, 3, 1, 12)
-    columns = "request_id long, timestamp timestamp, project_id string, resource_id string, action string, estimated_savings double, user_email string, token_issued_at timestamp, result_status string"
-    row = lambda i, status: (i, at, "p", "vm", "stop", 1.0, "a@corp.example", at, status)
-    table, staging = str(tmp_path / "audit"), str(tmp_path / "staging")
-    assert append_audit(spark.createDataFrame([row(1, "pending"), row(2, "pending")], columns), table, staging).count() == 2
-    assert append_audit(spark.createDataFrame([row(1, "success"), row(3, "pending")], columns), table, staging).count() == 1
+    table = str(tmp_path / "audit")
+    assert append_audit(spark.createDataFrame([audit_row(1), audit_row(2)], AUDIT_ROWS), table).count() == 2
+    assert append_audit(spark.createDataFrame([audit_row(1, "success"), audit_row(3)], AUDIT_ROWS), table).count() == 1
     assert spark.read.parquet(table).count() == 3
 
 
+@pytest.mark.parametrize("after", [False, True])
+@pytest.mark.parametrize("failing", [1, 2, 3, 4])
+def test_an_append_that_failed_is_completed(spark, tmp_path, monkeypatch, failing, after):
+    """Whichever of an append's four writes fails, before or after it is done, a rerun leaves every request once."""
+    table = str(tmp_path / "audit")
+    append_audit(spark.createDataFrame([audit_row(1)], AUDIT_ROWS), table)
+    rows = spark.createDataFrame([audit_row(2), audit_row(3), audit_row(4)], AUDIT_ROWS).repartition(3)
+    write, writes = DataFrameWriter.parquet, []
+
+    def parquet(self, path, *args, **kwargs):
+        writes.append(path)
+        if len(writes) == failing and not after:
+            raise OSError("lost")
+        write(self, path, *args, **kwargs)
+        if len(writes) == failing:
+            raise OSError("lost")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(DataFrameWriter, "parquet", parquet)
+        with pytest.raises(OSError):
+            append_audit(rows, table)
+    append_audit(rows, table)
+    append_audit(rows, table)
+    assert spark.read.parquet(table).count() == 4
+
+
+def test_an_append_that_added_some_files_adds_only_the_others(spark, tmp_path):
+    table = tmp_path / "audit"
+    rows = spark.createDataFrame([audit_row(i, f"s{i}") for i in range(6)], AUDIT_ROWS).repartition(3)
+    append_audit(rows, str(table))
+    record = next(p for p in (table / "_appends").glob("*.parquet") if pq.read_table(p)["committed"].to_pylist() == [True])
+    record.unlink()
+    sorted(table.glob("audit-*.parquet"))[0].unlink()
+    append_audit(rows, str(table))
+    assert sorted(r["result_status"] for r in spark.read.parquet(str(table)).collect()) == [f"s{i}" for i in range(6)]
+
+
 def test_month_total_does_not_depend_on_the_baseline_window(spark, small):
     at = datetime(2026, 3, 30, 22, 59, 59)
     full, short = (checks.account_cost_check(spark, small, at, Settings(baseline_days=d)).first() for d in (30, 7))

@@ -6,10 +6,11 @@ import os
 import time
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 import oracle
-from spendlens.operators import filters
+from spendlens.operators import filters, policy
 from spendlens.plans import checks, remediation
 from spendlens.plans.common import billing_lines, table
 from spendlens.streaming import admission, monitor, spend
@@ -86,6 +87,33 @@ def test_live_decision_stream_equals_batch_and_audits_once(spark, medium, tmp_pa
     assert appended == granted
 
 
+@pytest.mark.parametrize("dry_run", [None, False])
+def test_a_stream_can_be_finished_again_and_again(spark, medium, tmp_path, dry_run):
+    """Each finish follows new requests and gives the batch result of all so far; the audit has each request once."""
+    requests = table(spark, medium, "action_requests")
+    grants, inventory = table(spark, medium, "action_grants"), table(spark, medium, "vm_inventory")
+    half, n = requests.count() // 2, requests.count()
+    cuts = [0, half, half + 20, half + 22, n]
+    folder = tmp_path / "source"
+    folder.mkdir()
+    args = dict(source=str(folder), grants=grants, state_dir=str(tmp_path / "state"), max_files=1, finish=True)
+    for i, (start, end) in enumerate(zip(cuts, cuts[1:])):
+        pq.write_table(pq.read_table(f"{medium}/action_requests.parquet").slice(start, end - start), folder / f"part-{i}.parquet")
+        so_far = spark.read.schema(requests.schema).parquet(str(folder))
+        if dry_run is None:
+            got = admission.run_admission(spark, all_requests=so_far, **args)
+            eligible = policy.eligible_for_admission(policy.with_grants(so_far, grants)).select("request_id", "user_email", "request_ts")
+            want = policy.admit_in_order(eligible).withColumn("limited", ~F.col("limited"))
+        else:
+            audit = str(tmp_path / "audit")
+            got = admission.run_decisions(spark, all_requests=so_far, inventory=inventory, audit_table=audit, dry_run=dry_run, **args)
+            decided = policy.decide_actions(so_far, grants, inventory, dry_run)
+            want = decided.select("request_id", "user_email", "instance_id", "decision")
+            known = decided.where(F.col("grant_action").isNotNull()).count()
+            assert spark.read.parquet(audit).count() == known
+        assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
 def test_cost_monitor_resumes_and_ends_with_the_batch_check(spark, small, tmp_path):
     parts = stage(f"{small}/billing_export.parquet", str(tmp_path), 3)
     state = str(tmp_path / "state")
