@@ -34,8 +34,8 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 UNREAD = set("script style noscript template svg iframe object textarea select title".split())
 #: Open elements that the start of another one of a kind ends.
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
-#: A comment or declaration, or a tag: its slash, name and attributes.
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*'|["'])*+)>""", re.DOTALL)
+#: A comment or declaration, or a tag: its slash, name and attributes. Only a quote after an equals sign opens a value.
+TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*(?:"[^"]*"|'[^']*')|=)*+)>""", re.DOTALL)
 ATTRIBUTE = re.compile(r"""([^\s=/"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"']+)))?""")
 NAME = re.compile(r"[a-z]+|[A-Z][a-z]*")
 SENTENCE = re.compile(r"[.,;:!?](?:\s|$)")
@@ -59,14 +59,17 @@ class Page:
         self.tags, self.parents, self.names, self.labels = ["#page"], [0], [()], [True]
         self.pieces: list[tuple[int, str]] = []
         self.open, at = [0], 0
-        while found := TAG.search(html, at):
+        last = html.rfind(">") + 1  # nothing after it is a tag, however many are begun there
+        while found := TAG.search(html, at, last):
             if found.start() > at:
                 self._read(html[at : found.start()])
             at, (slash, tag, attributes) = found.end(), found.groups()
             if not tag:
+                if found.group().startswith("<!--") and not found.group().endswith("-->"):
+                    at = len(html)  # a comment without an end
                 continue
             if (tag := tag.lower()) in UNREAD and not slash:
-                end = re.compile(f"</{tag}[^>]*>", re.IGNORECASE).search(html, at)
+                end = re.compile(f"</{tag}[^>]*>", re.IGNORECASE).search(html, at, last)
                 at = end.end() if end else len(html)
             elif tag in VOID:
                 if tag not in ("wbr", "img"):
@@ -75,7 +78,7 @@ class Page:
                 self._end(tag)
             else:
                 self._start(tag, attributes)
-        self._read(html[at:])
+        self._read(html[at:].partition("<!--")[0])
 
     def _read(self, data: str) -> None:
         self.pieces.append((self.open[-1], unescape(data) if "&" in data else data))

@@ -27,7 +27,7 @@ NO_LETTER = re.compile(r"[\W\d_]+")
 #: Bytes read in one run; longer words, as in scripts without spaces, are read in several.
 LONGEST = 32
 #: Distinct words whose results a task keeps before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
@@ -151,7 +151,10 @@ def stacked(words: list[bytes]) -> np.ndarray:
 
 def runs_of_letters(token: str) -> list[bytes]:
     """The bytes of a token's letters, in runs of at most ``LONGEST``."""
-    letters = NO_LETTER.sub("", token).encode("utf-8", "replace")
+    letters = NO_LETTER.sub("", token)
+    if not letters.isalpha():  # numbers such as fractions are left
+        letters = "".join(filter(str.isalpha, letters))
+    letters = letters.encode("utf-8", "replace")
     return [letters[at : at + LONGEST] for at in range(0, len(letters), LONGEST)]
 
 
@@ -215,8 +218,8 @@ def label_languages(docs: DataFrame, model: ByteTagger, text_col: str = "text")
             for at in range(0, len(texts), 500):  # so few texts' words are held at once
                 found.append(labeller.probabilities(texts.iloc[at : at + 500].tolist()))
             p = np.concatenate([*found, np.zeros((0, len(model.languages)))])
-            p = np.column_stack([p, np.where(p.sum(axis=1) > 0, -1, 0)])
-            best = p.argmax(axis=1)
+            p = np.column_stack([p, np.zeros(len(p))])
+            best = np.where(p.sum(axis=1) > 0, p.argmax(axis=1), len(model.languages))
             yield pd.DataFrame({"lang_pred": names[best], "score": p.max(axis=1).clip(0, 1)})
 
     found = docs.withColumn("_label", label(F.col(text_col)))

@@ -22,15 +22,17 @@ LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 PLAIN = re.compile(f"( ?)([{LETTERS}]+)([.,]?)")
 #: Separators that Python counts as white space and the vocabularies do not.
 UNCOMMON = re.compile("[\x1c-\x1f]")
-#: Words remembered by a worker before it starts its table afresh (about 250 MB).
-REMEMBERED = 1_000_000
+#: White space besides spaces and line ends.
+OTHER_SPACE = re.compile("[\t\x0b\x0c\r\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
+#: Words remembered by a worker before it starts its table afresh (about 100 MB).
+REMEMBERED = 400_000
 #: Letters of the longest word worth remembering.
 LONGEST = 100
 
 
 def chunks(text: str) -> list[str]:
     """``text`` cut where no vocabulary merges: before each word's space, and around line ends."""
-    if len(text.split()) == text.count(" ") + text.count("\n") + 1 and "\0" not in text:
+    if len(text.split()) == text.count(" ") + text.count("\n") + 1 and "\0" not in text and not OTHER_SPACE.search(text):
         # Single spaces and line ends only, which plain replacement cuts several times faster.
         return text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
     return [text] if UNCOMMON.search(text) else CHUNK.findall(text)
