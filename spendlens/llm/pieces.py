@@ -19,7 +19,6 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from os.path import commonprefix
 from struct import pack
 
 import numpy as np
@@ -30,7 +29,7 @@ from sentencepiece import SentencePieceProcessor
 
 SPACE = "▁"
 #: Pairs of pieces, and letters of texts' parts, that a worker remembers; texts handled at once.
-PAIRS, LETTERS, BATCH = 200_000, 2_000_000, 100
+PAIRS, LETTERS, BATCH = 500_000, 3_000_000, 100
 #: A word and what follows it, of which no piece may hold both.
 WORD, MARK = "[A-Za-zÀ-ÖØ-öø-ÿ]", r"[!-/:-@\[-`{-~]"
 
@@ -89,7 +88,11 @@ class PieceEncoder:
         pairs, before = self.pairs, ""
         last, sizes = [0], [0]  # id and length of the last piece of each prefix
         for part in sorted(parts):
-            shared = len(commonprefix((before, part)))
+            shared = 0
+            for a, b in zip(before, part):
+                if a != b:
+                    break
+                shared += 1
             last[shared + 1 :] = sizes[shared + 1 :] = [0] * (len(part) - shared)
             for end, (size, piece) in self.automaton.iter(part):
                 if end >= shared and not last[end + 1]:
