@@ -337,6 +337,14 @@ def alert_deltas(lines: DataFrame, label_key: str = RESOURCE_LABEL_KEY) -> DataF
     )
 
 
+def merge_deltas(deltas: DataFrame) -> DataFrame:
+    """One row for each series, shard and usage start of several :func:`alert_deltas`."""
+    keys = ["set_id", "project_id", "service_name", "resource_name", "shard_date", "usage_start_time"]
+    return deltas.groupBy(*keys).agg(
+        F.sum("pos").alias("pos"), F.sum("n").alias("n"), F.sum("vm_cost").alias("vm_cost"), F.max("named").alias("named")
+    )
+
+
 def parts_from_deltas(deltas: DataFrame, as_of, days: int = 30) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The daily rollup, service totals and VM totals a check at ``as_of`` needs, from deltas."""
     as_of = as_of_from(as_of)

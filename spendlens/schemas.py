@@ -228,3 +228,19 @@ TABLES = {
     "step_results": STEP_RESULTS,
     "action_audit": AUDIT,
 }
+
+# An additive rollup of billing lines: sums for each project, service or named VM by shard and usage start.
+ALERT_DELTAS = StructType(
+    [
+        StructField("set_id", IntegerType()),
+        StructField("project_id", StringType()),
+        StructField("service_name", StringType()),
+        StructField("resource_name", StringType()),
+        StructField("shard_date", DateType()),
+        StructField("usage_start_time", TimestampType()),
+        StructField("pos", DecimalType(38, 6)),
+        StructField("n", LongType()),
+        StructField("vm_cost", DecimalType(38, 6)),
+        StructField("named", BooleanType()),
+    ]
+)

@@ -6,13 +6,13 @@ advances the check time to the newest export time landed so far, and reruns
 the check over everything landed (late lines always count; there is no
 watermark). The check aggregates the deltas of the trailing thirty days of
 shards, not the landed lines, so a batch costs in proportion to its own lines
-and the rollup. Every write is keyed by batch or by check hour, so a batch
-replayed after a failure rewrites the same files.
+and the rollup. Deltas of older batches are merged again and again, so a check
+opens few files for each shard however long the stream has run. Every write is keyed by
+batch or by check hour, so a batch replayed after a failure replaces what it wrote.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -22,45 +22,49 @@ from spendlens.functions.columns import ts_lit
 from spendlens.operators import monitor
 from spendlens.plans.checks import CHECK_OUTPUT
 from spendlens.plans.common import table
-from spendlens.schemas import BILLING, CHECKS
+from spendlens.schemas import ALERT_DELTAS, BILLING, CHECKS
 from spendlens.session import run_dir
 from spendlens.settings import Settings
 from spendlens.sources.billing import flatten_billing
 from spendlens.sources.sinks import (
-    keep_newest,
     load_baseline,
     read_newest,
     save_baseline,
     write_alerts,
     write_partitioned,
 )
+from spendlens.streaming.batch_log import BatchLog, last_batch
 from spendlens.streaming.common import read_stream, run_stream, stream_source, write_batch
 
 _PROGRESS = StructType([StructField("newest_export_us", LongType())])
 
 
+def rollup_log(state_dir: str) -> BatchLog:
+    """The stream's additive rollup, merged by adding up."""
+    return BatchLog(f"{state_dir}/rollup", ALERT_DELTAS, monitor.merge_deltas, "shard_date")
+
+
+def progress_log(state_dir: str) -> BatchLog:
+    """The newest export time of each batch, merged to the newest of all."""
+    return BatchLog(f"{state_dir}/progress", _PROGRESS, lambda times: times.agg(F.max("newest_export_us").alias("newest_export_us")))
+
+
 def _check_batch(spark: SparkSession, state_dir: str, budgets: DataFrame, settings: Settings):
-    landed = f"{state_dir}/billing"
-    deltas = f"{state_dir}/rollup"
+    deltas, progress = rollup_log(state_dir), progress_log(state_dir)
 
     def run(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            newest = batch.agg(F.unix_micros(F.max("export_time"))).first()[0]
-            if newest is None:
-                return
-            write_batch(batch, landed, batch_id, "shard_date")
-            # Deltas are aggregated and small, so each shard's rows can go to one writer.
-            write_batch(
-                monitor.alert_deltas(batch, settings.resource_label_key).repartition("shard_date"),
-                deltas, batch_id, "shard_date",
-            )
-            write_batch(spark.createDataFrame([(newest,)], _PROGRESS), f"{state_dir}/progress", batch_id)
+            write_batch(batch, f"{state_dir}/billing", batch_id, "shard_date")
+            deltas.append(monitor.alert_deltas(batch, settings.resource_label_key), batch_id)
+            progress.append(batch.select(F.unix_micros(F.max("export_time")).alias("newest_export_us")), batch_id)
         finally:
             batch.unpersist()
-        as_of = AsOf(from_micros(current_as_of_micros(spark, state_dir)))
-        stored = keep_newest(spark.read.parquet(deltas), "batch_id")
-        parts = monitor.parts_from_deltas(stored, as_of, settings.baseline_days)
+        newest = progress.read(spark, batch_id).first()[0]
+        if newest is None:
+            return
+        as_of = AsOf(from_micros(newest))
+        parts = monitor.parts_from_deltas(deltas.read(spark, batch_id), as_of, settings.baseline_days)
         save_baseline(monitor.daily_from_rollup(parts[0], ("project_id",)), f"{state_dir}/baseline", as_of)
         stored = load_baseline(spark, f"{state_dir}/baseline")
         checks, alerts = monitor.check_with_alerts(None, as_of, budgets, settings, stored, parts=parts)
@@ -72,11 +76,7 @@ def _check_batch(spark: SparkSession, state_dir: str, budgets: DataFrame, settin
 
 
 def current_as_of_micros(spark: SparkSession, state_dir: str) -> int | None:
-    try:
-        progress = spark.read.schema(_PROGRESS).parquet(f"{state_dir}/progress")
-    except AnalysisException:
-        return None
-    return progress.agg(F.max("newest_export_us")).first()[0]
+    return progress_log(state_dir).read(spark, last_batch(spark, f"{state_dir}/checkpoint")).first()[0]
 
 
 def run_cost_monitor(

@@ -14,6 +14,7 @@ from spendlens.operators import filters, policy
 from spendlens.plans import checks, remediation
 from spendlens.plans.common import billing_lines, table
 from spendlens.streaming import admission, monitor, spend
+from spendlens.streaming.batch_log import BatchLog
 
 
 def stage(source_file: str, folder: str, parts: int) -> list[str]:
@@ -159,3 +160,29 @@ def test_a_replayed_batch_supersedes_its_earlier_attempt(spark, tmp_path):
     got = sorted(tuple(r) for r in read_batches(spark, log, spark.createDataFrame([], schema).schema).collect())
     assert got == [("p1", 1, 0), ("p1", 11, 1), ("p2", 2, 0), ("p3", 3, 1)]
     assert spark.read.parquet(log).count() == 5
+
+
+def test_a_batch_log_reads_few_parts_and_loses_nothing(spark, tmp_path):
+    """Parts are merged level by level; a replayed batch counts once, and later batches don't show before they are asked for."""
+    schema = spark.createDataFrame([], "day string, n long").schema
+    log = BatchLog(str(tmp_path), schema, lambda rows: rows.groupBy("day").agg(F.sum("n").alias("n")), "day", fan=3)
+    for batch in range(11):
+        rows = [(f"d{batch % 2}", 10**batch)] if batch != 4 else []
+        log.append(spark.createDataFrame(rows, schema), batch)
+        if batch == 8:
+            log.append(spark.createDataFrame(rows, schema), batch)
+        for through in {batch, batch // 2}:
+            got = dict(log.read(spark, through).collect())
+            wanted = {f"d{k}": sum(10**b for b in range(k, through + 1, 2) if b != 4) for k in range(2)}
+            assert got == {day: n for day, n in wanted.items() if n}
+    assert log.parts(11) == [(0, 9), (0, 10), (2, 0)]
+    assert all(len(log.parts(n)) <= 2 * 8 for n in range(3**8))
+    assert log.read(spark, None).count() == 0
+
+
+def test_current_spend_opens_few_files_of_a_long_stream(spark, small, tmp_path):
+    parts = stage(f"{small}/billing_export.parquet", str(tmp_path), 9)
+    arrive(parts, str(tmp_path))
+    got = spend.run_hourly_spend(spark, str(tmp_path / "source"), str(tmp_path / "state"), max_files=1)
+    assert {p.split("/level=")[1][:9] for p in got.inputFiles()} == {"0/part=8/", "1/part=0/"}
+    assert got.count() == got.dropDuplicates(["project_id", "window_start"]).count() > 0
