@@ -177,15 +177,20 @@ def check_and_alert_rollup(
     charge = F.col("cost") > 0
     in_month = (F.col("shard_date") >= date_lit(as_of.month_start)) & charge
     keys = ["project_id", "date", "service_name", "resource_name"]
-    return rows.groupingSets(
-        [["project_id", "date"], ["project_id", "service_name"], ["project_id", "resource_name"]], *keys
-    ).agg(
-        F.grouping_id().alias("set_id"),
+    # Lines are summed by all keys first, so that only these few sums are repeated for each grouping set.
+    finest = rows.groupBy(*keys).agg(
         F.sum(F.when(once & charge & recent, F.col("cost"))).alias("daily"),
         F.sum(F.when(once & in_month, F.col("cost"))).alias("mtd"),
         F.sum(F.when(named & in_month, F.col("cost"))).alias("vm_cost"),
         F.max(named & in_month).alias("vm_named"),
     )
+    return finest.groupingSets(
+        [["project_id", "date"], ["project_id", "service_name"], ["project_id", "resource_name"]], *keys
+    ).agg(
+        F.grouping_id().alias("set_id"),
+        *[F.sum(c).alias(c) for c in ("daily", "mtd", "vm_cost")],
+        F.max("vm_named").alias("vm_named"),
+    )
 
 
 def split_alert_rollup(rollup: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -321,7 +326,13 @@ def alert_deltas(lines: DataFrame, label_key: str = RESOURCE_LABEL_KEY) -> DataF
     named = F.col("vm_pos").isNotNull()
     charge = F.col("cost") > 0
     cols = ["project_id", "service_name", "resource_name", "shard_date", "usage_start_time"]
-    return rows.groupingSets(
+    finest = rows.groupBy(*cols).agg(
+        F.sum(F.when(once & charge, F.col("cost"))).alias("pos"),
+        F.count(F.when(once, F.lit(1))).alias("n"),
+        F.sum(F.when(named & charge, F.col("cost"))).alias("vm_cost"),
+        F.max(named).alias("named"),
+    )
+    return finest.groupingSets(
         [
             ["project_id", "shard_date", "usage_start_time"],
             ["project_id", "service_name", "shard_date", "usage_start_time"],
@@ -330,10 +341,8 @@ def alert_deltas(lines: DataFrame, label_key: str = RESOURCE_LABEL_KEY) -> DataF
         *cols,
     ).agg(
         F.grouping_id().cast("int").alias("set_id"),
-        F.sum(F.when(once & charge, F.col("cost"))).alias("pos"),
-        F.count(F.when(once, F.lit(1))).alias("n"),
-        F.sum(F.when(named & charge, F.col("cost"))).alias("vm_cost"),
-        F.max(named).alias("named"),
+        *[F.sum(c).alias(c) for c in ("pos", "n", "vm_cost")],
+        F.max("named").alias("named"),
     )
 
 

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from datetime import timedelta
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from spendlens.functions.clock import as_of_from
 from spendlens.functions.columns import MICROS_PER_HOUR, ts_lit
-from spendlens.session import shared_dir
+from spendlens.session import written
 from spendlens.settings import ACTIONS, DEFAULT_ZONE, PRODUCTION_ENV_VALUES, PROTECTED_TAGS
 
 # Actions that stop a VM and so use a user's hourly quota.
@@ -330,126 +331,107 @@ def _segments(candidates: DataFrame, width: int, limit: int) -> DataFrame:
 CHUNK_KEYS = ("__user", "__segment", "__chunk")
 
 _CHUNK_OUT = (
-    "request_id bigint, limited boolean, __user string, __segment bigint, __chunk bigint, __exit array<bigint>"
+    "request_id bigint, limited boolean, __user string, __segment bigint, __chunk bigint, "
+    "__start array<bigint>, __exit array<bigint>"
 )
 
 
 def _admit_batches(limit: int, width: int, span: int):
-    """Admit rows sorted by chunk, time and id, carrying at most ``limit`` times.
-
-    Each chunk starts from its ``__enter`` times (admissions assumed in the
-    hour before it; none if null). Forced rows were admitted earlier (for
-    example by a stream before a restart): they are kept admitted and use
-    quota. Seed rows are forced rows copied from the hour before a segment;
-    they are not reported. After each chunk one row reports its exit: the
-    admissions in the chunk's last hour, which the next chunk starts from.
+    """Admit rows sorted by stretch, chunk, time and id, carrying at most ``limit`` times.
+
+    A stretch is one chunk or several in a row. It starts from the ``__enter`` times of its first chunk:
+    admissions in the hour before. Where a later chunk of it was already decided from the very
+    admissions that reach it now (``__used``), that result stands and the rest of the stretch is passed over.
+    Forced rows were admitted earlier (for example by a stream before a restart): they are kept
+    admitted and use quota. Seed rows are forced rows copied from the hour before a segment; they are
+    not reported. For each chunk one more row tells the admissions it started from and its exit:
+    those in its last hour, which the next chunk starts from.
     """
 
-    def exit_row(key, recent):
-        user, segment, chunk = key
-        last_hour = (chunk + 1) * span - width
-        return (user, segment, chunk, [t for t in recent if t >= last_hour])
-
-    def frame(ids, limited, keys, exits):
-        exits = [e for e in exits if e[3]]
-        keys = keys + [e[:3] for e in exits]
-        return pd.DataFrame({
-            "request_id": pd.array(ids + [None] * len(exits), dtype="Int64"),
-            "limited": pd.array(limited + [None] * len(exits), dtype="boolean"),
-            "__user": pd.Series([k[0] for k in keys], dtype=object),
-            "__segment": pd.array([k[1] for k in keys], dtype="Int64"),
-            "__chunk": pd.array([k[2] for k in keys], dtype="Int64"),
-            "__exit": pd.Series([None] * len(ids) + [e[3] for e in exits], dtype=object),
-        })
+    def frame(decided: list[tuple], chunks: list[tuple]) -> pd.DataFrame:
+        rows = [(*d, None, None) for d in decided] + [(None, None, *c) for c in chunks]
+        out = pd.DataFrame(rows, columns=["request_id", "limited", "__user", "__segment", "__chunk", "__start", "__exit"], dtype=object)
+        return out.astype({"request_id": "Int64", "limited": "boolean", "__segment": "Int64", "__chunk": "Int64"})
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        key = None
+        stretch = key = None
         recent: list[int] = []
+        start: list[int] = []
+        settled = False
+        names = ["request_id", "__user", "__segment", "__first", "__chunk", "__t", "__quota", "__forced", "__seed", "__enter", "__used"]
+
+        def leaving() -> list[int]:
+            return [t for t in recent if t >= (key[2] + 1) * span - width]
+
         for pdf in batches:
-            ids, limited, keys, exits = [], [], [], []
-            rows = zip(pdf["request_id"].tolist(), pdf["__user"].tolist(), pdf["__segment"].tolist(),
-                       pdf["__chunk"].tolist(), pdf["__t"].tolist(), pdf["__quota"].tolist(),
-                       pdf["__forced"].tolist(), pdf["__seed"].tolist(), pdf["__enter"].tolist())
-            for request_id, user, segment, chunk, t, uses, forced, seed, enter in rows:
-                if (user, segment, chunk) != key:
-                    if key is not None:
-                        exits.append(exit_row(key, recent))
-                    key = (user, segment, chunk)
-                    recent = [] if enter is None else [int(x) for x in enter]
+            decided, chunks = [], []
+            for request_id, user, segment, first, chunk, t, uses, forced, seed, enter, used in zip(*(pdf[n].tolist() for n in names)):
+                if (user, segment, chunk) != key or (user, segment, first) != stretch:
+                    carried = leaving() if key else []
+                    if key and not settled:
+                        chunks.append((*key, start, carried))
+                    if (user, segment, first) != stretch:
+                        stretch, settled, carried = (user, segment, first), False, [int(x) for x in enter]
+                    elif not settled:
+                        settled = used is not None and carried == [int(x) for x in used]
+                    key, recent, start = (user, segment, chunk), list(carried), carried
+                if settled:
+                    continue
                 refused = not forced and len(recent) >= limit and recent[-limit] > t - width
                 if not seed:
-                    ids.append(request_id)
-                    limited.append(refused)
-                    keys.append(key)
+                    decided.append((request_id, refused, *key))
                 if not refused and (uses or forced):
                     recent.append(t)
                     del recent[:-limit]
-            yield frame(ids, limited, keys, exits)
-        if key is not None:
-            yield frame([], [], [], [exit_row(key, recent)])
+            yield frame(decided, chunks)
+        if key and not settled:
+            yield frame([], [(*key, start, leaving())])
 
     return run
 
 
-def _run_chunks(rows: DataFrame, entering: DataFrame, limit: int, width: int, span: int) -> DataFrame:
-    """Every chunk in parallel, each from its assumed entering admissions."""
-    ordered = (
-        rows.join(entering, list(CHUNK_KEYS), "left")
-        .repartition(*CHUNK_KEYS)
-        .sortWithinPartitions(*CHUNK_KEYS, "__t", "request_id")
-    )
+def _run_chunks(rows: DataFrame, limit: int, width: int, span: int) -> DataFrame:
+    """All stretches in parallel, each in order; ``__first`` is the chunk that a row's stretch starts with."""
+    stretch = ["__user", "__segment", "__first"]
+    ordered = rows.repartition(*stretch).sortWithinPartitions(*stretch, "__chunk", "__t", "request_id")
     return ordered.mapInPandas(_admit_batches(limit, width, span), _CHUNK_OUT)
 
 
-def _admit_chunks(rows: DataFrame, limit: int, width: int, span: int, max_rounds: int) -> DataFrame:
+def _admit_chunks(rows: DataFrame, limit: int, width: int, span: int, max_rounds: int, stretch: int) -> DataFrame:
     """Exact admission of segments cut into chunks of ``span``, run in parallel.
 
-    Round one runs every chunk as if no admission preceded it. Each later
-    round starts every chunk from the exit its predecessor reported in the
-    round before. A segment's first chunk has no predecessor, so it is right
-    in round one, and a chunk whose start equals the exit of a right
-    predecessor is right too. When no start changes, every chunk is decided
-    as one ordered pass would decide it; bursts usually settle in one or two
-    rounds. Requests at a steady period can keep chunks out of step for as
-    many rounds as there are chunks, so after ``max_rounds`` each segment
-    keeps its chunks proven right and decides the rest in one ordered pass
-    from the last proven exit. Only emptiness tests reach the driver; each
-    round's result is checkpointed to the shared folder.
+    Round one runs every chunk as if no admission preceded it. Each later round runs only the chunks
+    whose predecessor has reported another exit than they started from. A segment's first chunk has no
+    predecessor, so it is right in round one, and a chunk that started from the exit of a right one is right
+    too. When no chunk has to run again, all are decided as one ordered pass would decide them; bursts
+    usually settle in one or two rounds. Requests at a steady period can keep chunks out of step
+    for long, so after ``max_rounds`` a segment goes on from its first chunk that is not settled, up to
+    ``stretch`` chunks in order, and stops where it meets a chunk that started from the same admissions.
+    Only emptiness tests reach the driver; each round's result is written to the shared folder.
     """
-    spark = rows.sparkSession
-    keys = list(CHUNK_KEYS)
-    used = spark.createDataFrame([], "__user string, __segment bigint, __chunk bigint, __enter array<bigint>")
-    for round_no in range(max_rounds):
-        out = _run_chunks(rows, used, limit, width, span).checkpoint()
-        chunks = out.where(F.col("request_id").isNotNull()).select(*keys).distinct()
-        proposed = (
-            out.where(F.col("request_id").isNull())
-            .select("__user", "__segment", (F.col("__chunk") + 1).alias("__chunk"), F.col("__exit").alias("__enter"))
-            .join(chunks, keys, "left_semi")
-        )
-        if proposed.exceptAll(used).unionByName(used.exceptAll(proposed)).isEmpty():
-            return out.where(F.col("request_id").isNotNull()).select("request_id", "limited")
-        if round_no == 0:
-            rows = rows.checkpoint()
-        previous, used = used, proposed.checkpoint()
-    starts = (
-        chunks.join(previous.withColumnRenamed("__enter", "__was"), keys, "left")
-        .join(used, keys, "left")
-        .where(~F.col("__was").eqNullSafe(F.col("__enter")))
-        .groupBy("__user", "__segment")
-        .agg(F.min("__chunk").alias("__first"))
-    )
-    decided = out.where(F.col("request_id").isNotNull()).join(starts, ["__user", "__segment"], "left")
-    settled = decided.where(F.col("__first").isNull() | (F.col("__chunk") < F.col("__first")))
-    tail = (
-        rows.join(starts, ["__user", "__segment"])
-        .where(F.col("__chunk") >= F.col("__first"))
-        .withColumn("__chunk", F.col("__first"))
-        .drop("__first")
-    )
-    tail_start = used.join(starts.withColumnRenamed("__first", "__chunk"), keys, "left_semi")
-    rest = _run_chunks(tail, tail_start, limit, width, span).where(F.col("request_id").isNotNull())
-    return settled.select("request_id", "limited").unionByName(rest.select("request_id", "limited"))
+    keys, times = list(CHUNK_KEYS), "array<bigint>"
+    todo = rows.withColumns({"__first": F.col("__chunk"), "__enter": F.array().cast(times), "__used": F.lit(None).cast(times)})
+    rounds, chunks = [], None
+    while True:
+        out = written(_run_chunks(todo, limit, width, span), "admission")
+        rounds.append(out.where("request_id is not null").withColumn("__round", F.lit(len(rounds))))
+        ran = out.where("request_id is null").select(*keys, "__start", "__exit", F.lit(len(rounds) - 1).alias("__round"))
+        chunks = ran if chunks is None else written(chunks.join(ran, keys, "left_anti").unionByName(ran), "admission")
+        exits = chunks.select("__user", "__segment", (F.col("__chunk") + 1).alias("__chunk"), F.col("__exit").alias("__enter"))
+        changed = chunks.join(exits, keys).where("__enter != __start").select(*keys, "__enter", F.col("__start").alias("__used"))
+        if changed.isEmpty():
+            break
+        if len(rounds) == 1:
+            rows = written(rows, "admission")
+        if len(rounds) < max_rounds:
+            todo = rows.join(changed.withColumn("__first", F.col("__chunk")), keys)
+            continue
+        first = changed.groupBy("__user", "__segment").agg(F.min(F.struct("__chunk", "__enter")).alias("__from"))
+        first = first.select("__user", "__segment", F.col("__from.__chunk").alias("__first"), "__from.__enter")
+        near = F.col("__chunk").between(F.col("__first"), F.col("__first") + stretch - 1)
+        todo = rows.join(first, ["__user", "__segment"]).where(near).join(chunks.select(*keys, F.col("__start").alias("__used")), keys)
+    decided = reduce(DataFrame.unionByName, rounds)
+    return decided.join(chunks.select(*keys, "__round"), [*keys, "__round"], "left_semi").select("request_id", "limited")
 
 
 def admit_in_order(
@@ -462,6 +444,7 @@ def admit_in_order(
     forced: str | None = None,
     chunk_hours: int = 24,
     max_rounds: int = 4,
+    stretch: int = 30,
 ) -> DataFrame:
     """Adds ``limited``: refused because ``limit`` earlier admissions of the user fall in the hour.
 
@@ -472,7 +455,8 @@ def admit_in_order(
     independent segments (:func:`_segments`), segments into chunks of
     ``chunk_hours``, and every chunk runs in order in parallel, streamed in
     Arrow batches with at most ``limit`` times of state, until the chunks
-    agree at their borders or ``max_rounds`` have run (:func:`_admit_chunks`).
+    agree at their borders. Chunks that still differ after ``max_rounds`` are run in
+    order, at most ``stretch`` of a segment in one task (:func:`_admit_chunks`).
     Rows whose ``forced`` column is true are earlier admissions that seed the
     limit.
     """
@@ -490,8 +474,7 @@ def admit_in_order(
     # Seeds lie in the hour before their segment and belong to its first chunk.
     shift = F.when(F.col("__seed"), F.lit(width)).otherwise(F.lit(0))
     rows = segments.withColumn("__chunk", F.floor((F.col("__t") + shift) / F.lit(span)))
-    shared_dir(candidates.sparkSession)
-    decided = _admit_chunks(rows, limit, width, span, max_rounds)
+    decided = _admit_chunks(rows, limit, width, span, max_rounds, stretch)
     return candidates.join(decided, "request_id", "left")
 
 

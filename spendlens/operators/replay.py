@@ -173,30 +173,9 @@ def alert_replay_rollup(
         & (F.col("shard_date") <= date_lit(end.date()))
         & (F.col("usage_start_time") <= ts_lit(end_of_hour(end)))
     )
-    key = settings.resource_label_key
-    vms = F.transform(F.filter("labels", lambda l: l["key"] == F.lit(key)), lambda l: l["value"])
-    rows = window.select(
-        "project_id", "service_name", "cost", "shard_date", F.date_trunc("hour", "usage_start_time").alias("uh"),
-        F.posexplode_outer(vms).alias("vm_pos", "resource_name"),
-    )
-    once = F.col("vm_pos").isNull() | (F.col("vm_pos") == 0)
-    named = F.col("vm_pos").isNotNull()
-    charge = F.col("cost") > 0
-    cols = ["project_id", "service_name", "resource_name", "shard_date", "uh"]
-    return rows.groupingSets(
-        [
-            ["project_id", "shard_date", "uh"],
-            ["project_id", "service_name", "shard_date", "uh"],
-            ["project_id", "resource_name", "shard_date", "uh"],
-        ],
-        *cols,
-    ).agg(
-        F.grouping_id().alias("set_id"),
-        F.sum(F.when(once & charge, F.col("cost"))).alias("pos"),
-        F.count(F.when(once, F.lit(1))).alias("n"),
-        F.sum(F.when(named & charge, F.col("cost"))).alias("vm_pos_cost"),
-        F.max(named).alias("named"),
-    )
+    hourly = window.withColumn("usage_start_time", F.date_trunc("hour", "usage_start_time"))
+    deltas = monitor.alert_deltas(hourly, settings.resource_label_key)
+    return deltas.withColumnsRenamed({"usage_start_time": "uh", "vm_cost": "vm_pos_cost"})
 
 
 def replay_alerts(

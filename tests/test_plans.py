@@ -78,3 +78,15 @@ def test_newest_run_reads_prune_by_partition(spark, small, tmp_path):
     for line in scans:
         pruned = line.split("PartitionFilters: [")[1].split("]")[0]
         assert wanted in pruned and "= 2026-03-30 22:00:00)" in pruned
+
+
+def test_lines_are_summed_before_they_are_repeated_for_grouping_sets(spark, small):
+    from datetime import datetime
+
+    from spendlens.operators import monitor, replay
+    from spendlens.plans.common import billing_lines
+
+    lines, at = billing_lines(spark, small), datetime(2026, 3, 30, 22, 59, 59)
+    for rollup in (monitor.check_and_alert_rollup(lines, at), monitor.alert_deltas(lines), replay.alert_replay_rollup(lines, at, at)):
+        below = _plan(rollup).split("Expand", 1)[1]
+        assert "HashAggregate" in below.split("FileScan")[0]
