@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from spendlens.llm.decontamination import find_passages
 from spendlens.llm.jobs import read
-from spendlens.llm.language_id import UNDETERMINED, label_languages, learn_languages
+from spendlens.llm.language_id import label_languages, learn_languages
 from spendlens.llm.line_dedup import remove_repeated_lines
 from spendlens.llm.packing import pack_documents
 from spendlens.llm.simhash import near_duplicates
@@ -20,8 +20,12 @@ from spendlens.llm.tokens import vocabulary
 from spendlens.session import run_dir
 
 
+#: Languages to keep; where empty, all that the corpus names.
+LANGUAGES: tuple[str, ...] = ()
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without the null ones and those without a letter, which have no language.
+    """Documents in one of ``LANGUAGES``, as predicted; null ones and those without a letter have none and go.
 
     Where no document names its language, none can be told, and every text with a letter stays.
     """
@@ -29,7 +33,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     labelled = label_languages(docs.withColumnsRenamed({"score": "_score", "lang_pred": "_lang_pred"}), model)
-    return labelled.where(F.col("lang_pred") != UNDETERMINED).drop("lang_pred", "score").withColumnsRenamed({"_score": "score", "_lang_pred": "lang_pred"})
+    return labelled.where(F.col("lang_pred").isin(*(LANGUAGES or model.languages))).drop("lang_pred", "score").withColumnsRenamed({"_score": "score", "_lang_pred": "lang_pred"})
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
