@@ -18,7 +18,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -209,18 +209,17 @@ class Labeller:
 def label_languages(docs: DataFrame, model: ByteTagger, text_col: str = "text") -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score``, the document's probability of that language."""
 
-    @F.pandas_udf("lang_pred string, score double")
-    def label(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("lang_pred string, score double")
+    def label(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         labeller = Labeller(model)
         names = np.array([*model.languages, UNDETERMINED], dtype=object)
         for texts in batches:
-            found = []
-            for at in range(0, len(texts), 500):  # so few texts' words are held at once
-                found.append(labeller.probabilities(texts.iloc[at : at + 500].tolist()))
-            p = np.concatenate([*found, np.zeros((0, len(model.languages)))])
-            p = np.column_stack([p, np.zeros(len(p))])
-            best = np.where(p.sum(axis=1) > 0, p.argmax(axis=1), len(model.languages))
-            yield pd.DataFrame({"lang_pred": names[best], "score": p.max(axis=1).clip(0, 1)})
+            for at in range(0, len(texts), 500):  # so few texts and their words are held at once
+                p = labeller.probabilities(texts.slice(at, 500).to_pylist())
+                p = np.column_stack([p, np.zeros(len(p))])
+                best = np.where(p.sum(axis=1) > 0, p.argmax(axis=1), len(model.languages))
+                found = [pa.array(names[best], pa.string()), pa.array(p.max(axis=1).clip(0, 1), pa.float64())]
+                yield pa.StructArray.from_arrays(found, names=["lang_pred", "score"])
 
     found = docs.withColumn("_label", label(F.col(text_col)))
     return found.withColumns({"lang_pred": F.col("_label.lang_pred"), "score": F.col("_label.score")}).drop("_label")

@@ -39,10 +39,10 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int, end_id: int, i
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        part, seen = TaskContext.get().partitionId(), Counter()
+        part, seen, own_encoder = TaskContext.get().partitionId(), Counter(), encoder(vocabulary)
         for batch in batches:
             rows = []
-            for doc_id, ids in zip(batch["doc_id"], map(encoder(vocabulary).encode, batch["text"]), strict=True):
+            for doc_id, ids in zip(batch["doc_id"], map(own_encoder.encode, batch["text"]), strict=True):
                 ids += end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     own = ids[at : at + 4 * capacity]
@@ -51,6 +51,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int, end_id: int, i
                     seen[length] += 1
             out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32", "part", "nth"])
             yield out.astype({"doc_id": batch["doc_id"].dtype})
+        own_encoder.clear()  # the worker may go on to other work that needs the room
 
     kind = docs.schema[id_col].dataType.simpleString()
     schema = f"doc_id {kind}, piece int, start long, length long, ids_crc32 long, part int, nth long"
