@@ -21,7 +21,15 @@ from spendlens.session import run_dir
 from spendlens.sources.tables import table_path
 
 
+def few_texts_at_once(spark: SparkSession, rows: int = 1000) -> None:
+    """Hand Python workers ``rows`` texts at a time where the session has no smaller setting: whole texts are long."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= rows:
+        spark.conf.set(setting, str(rows))
+
+
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    few_texts_at_once(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
 

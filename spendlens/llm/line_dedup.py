@@ -37,7 +37,7 @@ GROUP = 4000
 #: Candidates of a line at one token that are verified in any case.
 FEW = 4
 #: Documents handled at once, and line hashes a task remembers to skip copies.
-BATCH, SEEN = 50, 2_000_000
+BATCH, SEEN = 50, 300_000
 #: Rows up to which texts to verify, or tokens of unsettled lines, are looked up by a broadcast.
 LOOKED_UP = 500_000
 
