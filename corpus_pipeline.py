@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.llm.decontamination import find_passages
-from spendlens.llm.jobs import read
+from spendlens.llm.jobs import few_texts_at_once, read
 from spendlens.llm.language_id import label_languages, learn_languages
 from spendlens.llm.line_dedup import remove_repeated_lines
 from spendlens.llm.packing import pack_documents
@@ -29,6 +29,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
     Where no document names its language, none can be told, and every text with a letter stays.
     """
+    few_texts_at_once(spark)
     model = learn_languages(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
@@ -38,6 +39,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without lines that repeat earlier ones; those of which nothing is left go."""
+    few_texts_at_once(spark)
     left = remove_repeated_lines(docs)
     left = left.where((F.col("removed_lines") == 0) | F.col("text").rlike(r"\S")).select(*docs.columns)
     return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
@@ -51,6 +53,7 @@ def row_key() -> Column:
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of each group of near-duplicates the document with the smallest id."""
+    few_texts_at_once(spark)
     keyed = docs.withColumn("_row", row_key())
     groups = near_duplicates(keyed, shingle=3, max_distance=2, id_col="_row")
     kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_row"))
@@ -65,6 +68,7 @@ def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, data_dir: str
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Each document's pieces with their places in 4,096-token sequences."""
+    few_texts_at_once(spark)
     return pack_documents(docs, vocabulary("word_bpe_49k.json"))
 
 
