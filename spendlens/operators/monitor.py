@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.functions.clock import as_of_from
@@ -225,6 +225,12 @@ def costliest_resource(resources: DataFrame) -> DataFrame:
     return best.select("project_id", F.col("resource_name").alias("target_resource"))
 
 
+def alert_subject(severity: Column, month_total: Column) -> Column:
+    """The subject line of an alert: severity in capitals and the month total, halves of a cent to the even one."""
+    amount = F.bround(month_total.cast("decimal(28,6)"), 2).cast("decimal(28,2)").cast("string")
+    return F.concat(F.lit("["), F.upper(severity), F.lit("] Cost anomaly detected ($"), amount, F.lit(")"))
+
+
 def build_alerts(
     checks: DataFrame,
     contributors: DataFrame,

@@ -237,3 +237,27 @@ def replay_alerts(
         "estimated_savings",
     )
 
+
+def replay_account_alerts(lines: DataFrame, start: datetime, end: datetime, settings: Settings = Settings()) -> DataFrame:
+    """Alerts of whole billing accounts for every hour from ``start`` to ``end``, with their subject line.
+
+    Each account is one series. Its target is the project and VM of greatest cost; a line counts for the VM
+    that its first label names. The pair is kept as one text that sorts by project, then VM, those without a project last.
+    """
+    pair = F.concat(F.coalesce(F.concat(F.lit("p"), "project_id"), F.lit("q")), F.lit("\t"), "resource_name")
+    label = F.struct(F.lit(settings.resource_label_key).alias("key"), pair.alias("value"))
+    accounts = lines.withColumn("labels", F.when(F.col("resource_name").isNotNull(), F.array(label)))
+    alerts = replay_alerts(accounts.withColumn("project_id", F.col("billing_account_id")), start, end, None, settings)
+    named = F.col("target_resource").contains("\t")
+    return alerts.select(
+        "check_hour",
+        F.col("project_id").alias("billing_account_id"),
+        monitor.alert_subject(F.col("severity"), F.col("month_total")).alias("subject"),
+        "severity",
+        "month_total",
+        "budget_percent",
+        "contributors",
+        F.when(F.col("target_resource").startswith("p") & named, F.expr("substring(substring_index(target_resource, '\t', 1), 2)")).alias("target_project_id"),
+        F.when(named, F.expr("substring(target_resource, instr(target_resource, '\t') + 1)")).otherwise(F.lit("unknown")).alias("target_resource"),
+        "estimated_savings",
+    )

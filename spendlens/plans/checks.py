@@ -12,7 +12,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.functions.clock import AsOf, as_of_from
+from spendlens.functions.clock import AsOf, as_of_from, from_micros
 from spendlens.functions.columns import ts_lit
 from spendlens.operators import monitor, policy, replay, reports
 from spendlens.plans.common import billing_lines, latest_usage_hour, resolve_as_of, table
@@ -189,3 +189,23 @@ def alert_history_replay(
     write_alerts(alerts, path, start, end)
     written = read_newest(spark, path, OUTBOX, "check_hour")
     return written.where(F.col("check_hour").between(ts_lit(start), ts_lit(end))).select(*OUTBOX.fieldNames())
+
+
+def account_cost_alerts(
+    spark: SparkSession, data_dir: str, start=None, end=None, warehouse: str | None = None, settings: Settings = Settings()
+) -> DataFrame:
+    """The alerts of every billing account as a whole, with subject line and VM to act on, for each hour of a period.
+
+    By default the period reaches from the first usage hour of the export to the last. The alerts are written
+    to an outbox partitioned by check hour; rerunning an hour replaces its alerts, also when it now has none.
+    """
+    lines = billing_lines(spark, data_dir)
+    if start is None or end is None:
+        least, greatest = lines.agg(F.unix_micros(F.min("usage_start_time")), F.unix_micros(F.max("usage_start_time"))).first()
+        start, end = (from_micros(least) if start is None else start), (from_micros(greatest) if end is None else end)
+    start, end = as_of_from(start).hour, as_of_from(end).hour
+    alerts = replay.replay_account_alerts(lines, start, end, settings)
+    path = f"{warehouse or run_dir(spark, 'account_cost_alerts')}/outbox"
+    write_alerts(alerts, path, start, end)
+    written = read_newest(spark, path, alerts.schema, "check_hour")
+    return written.where(F.col("check_hour").between(ts_lit(start), ts_lit(end)))

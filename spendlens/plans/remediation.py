@@ -8,12 +8,15 @@ approved, so nothing uses quota.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.operators import policy
 from spendlens.plans.common import table
 from spendlens.session import run_dir
+from spendlens.settings import DEFAULT_ZONE, Settings
 from spendlens.sources.sinks import append_audit
 
 
@@ -29,10 +32,16 @@ def _inventory(spark, data_dir):
     return table(spark, data_dir, "vm_inventory")
 
 
-def decisions(spark: SparkSession, data_dir: str, dry_run: bool = True) -> DataFrame:
-    """Every request with its grant, instance, protection and final ``decision``."""
+def decisions(
+    spark: SparkSession, data_dir: str, dry_run: bool | None = None, settings: Settings = Settings()
+) -> DataFrame:
+    """Every request with its grant, instance, protection and final ``decision``.
+
+    ``settings`` give the protected tags, the hourly limit, the default zone and, unless ``dry_run`` is given, the mode.
+    """
     return policy.decide_actions(
-        _requests(spark, data_dir), _grants(spark, data_dir), _inventory(spark, data_dir), dry_run
+        _requests(spark, data_dir), _grants(spark, data_dir), _inventory(spark, data_dir),
+        settings.dry_run if dry_run is None else dry_run, settings.actions_per_hour, settings.protected_tags, settings.default_zone,
     )
 
 
@@ -42,18 +51,18 @@ def request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return checked.select("request_id", "request_ts", "action", "validation")
 
 
-def instance_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+def instance_resolution(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """The instance each granted request targets, found in the inventory (null when absent)."""
     granted = policy.with_grants(_requests(spark, data_dir), _grants(spark, data_dir)).where(
         F.col("grant_action").isNotNull()
     )
-    resolved = policy.resolve_instances(granted, _inventory(spark, data_dir))
+    resolved = policy.resolve_instances(granted, _inventory(spark, data_dir), settings.default_zone)
     return resolved.select("request_id", "project_id", "zone", "instance_name", "instance_id", "status")
 
 
-def protected_instances(spark: SparkSession, data_dir: str) -> DataFrame:
+def protected_instances(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Inventory instances whose labels protect them from automated actions, with the reason."""
-    return policy.flag_protected(_inventory(spark, data_dir))
+    return policy.flag_protected(_inventory(spark, data_dir), settings.protected_tags)
 
 
 def recent_action_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,26 +97,57 @@ def user_admission_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def high_cost_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+def high_cost_flags(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Granted requests whose claimed savings ask for a confirmation (a warning, never a block)."""
     granted = policy.with_grants(_requests(spark, data_dir), _grants(spark, data_dir)).where(
         F.col("grant_action").isNotNull()
     )
-    return policy.flag_high_cost(granted).select(
+    return policy.flag_high_cost(granted, settings.confirmation_threshold).select(
         "request_id", "estimated_savings", "needs_confirmation", "confirmation_reason"
     )
 
 
-def action_request_decisions(spark: SparkSession, data_dir: str, dry_run: bool = True) -> DataFrame:
+def action_request_decisions(
+    spark: SparkSession, data_dir: str, dry_run: bool | None = None, settings: Settings = Settings()
+) -> DataFrame:
     """One final status per request after token checks, lookup, protection, rate limit and dry run."""
-    return decisions(spark, data_dir, dry_run).select(
+    return decisions(spark, data_dir, dry_run, settings).select(
         "request_id", "user_email", "instance_id", F.col("decision").alias("status")
     )
 
 
-def safety_checks(spark: SparkSession, data_dir: str, dry_run: bool = True) -> DataFrame:
+def safety_checks(
+    spark: SparkSession, data_dir: str, dry_run: bool | None = None, settings: Settings = Settings()
+) -> DataFrame:
     """Blocklist, rate limit and high-cost checks of requests that reached them."""
-    return policy.check_safety(decisions(spark, data_dir, dry_run))
+    return policy.check_safety(decisions(spark, data_dir, dry_run, settings), settings.confirmation_threshold)
+
+
+def policy_change_impact(
+    spark: SparkSession, data_dir: str, tags: str = "production,prod,critical, Staging", max_actions: int = 2,
+    confirmation_threshold: float = 50.0, default_zone: str = DEFAULT_ZONE, settings: Settings = Settings(),
+) -> DataFrame:
+    """The requests that would end differently, or ask for another confirmation, under proposed safety settings.
+
+    Every request is decided twice as outside a dry run: with ``settings``, and with the proposed values in
+    their place. ``tags`` are separated by commas.
+    """
+    proposed = replace(
+        settings, protected_tags=tuple(tag.strip() for tag in tags.split(",") if tag.strip()), actions_per_hour=max_actions,
+        confirmation_threshold=confirmation_threshold, default_zone=default_zone,
+    )
+    before, after = (
+        policy.flag_high_cost(decisions(spark, data_dir, False, own), own.confirmation_threshold).select(
+            "request_id", F.col("decision").alias(f"status_{name}"), F.col("needs_confirmation").alias(f"needs_confirmation_{name}")
+        )
+        for name, own in (("before", settings), ("after", proposed))
+    )
+    changed = (F.col("status_before") != F.col("status_after")) | (
+        F.col("needs_confirmation_before") != F.col("needs_confirmation_after")
+    )
+    return before.join(after, "request_id").where(changed).select(
+        "request_id", "status_before", "status_after", "needs_confirmation_before", "needs_confirmation_after"
+    )
 
 
 def snapshot_plan(spark: SparkSession, data_dir: str, dry_run: bool = True, prefix: str = "spendlens") -> DataFrame:

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from builders import GRANTS, INVENTORY, REQUESTS, STEP_RESULTS, frame
 from spendlens.operators import policy
+from spendlens.plans import remediation
+from spendlens.settings import Settings
 
 T0 = datetime(2026, 2, 1, 9, 0)
 
@@ -288,3 +290,26 @@ def test_no_user_exceeds_the_limit_in_any_hour(spark, medium):
     )
     worst_live = live.select(F.max(F.count(F.lit(1)).over(w)).over(Window.partitionBy()).alias("m")).first()
     assert worst_live is None or worst_live.m <= 3
+
+
+def test_settings_change_decisions(spark, medium):
+    """Each policy setting has its effect, and the impact report lists exactly the requests it changes."""
+    now = {r["request_id"]: r["status"] for r in remediation.action_request_decisions(spark, medium, dry_run=False).collect()}
+    for proposed, settings in (
+        ({"tags": "etl, Batch"}, Settings(protected_tags=("etl", "batch"))),
+        ({"max_actions": 1}, Settings(actions_per_hour=1)),
+        ({"default_zone": "nowhere"}, Settings(default_zone="nowhere")),
+    ):
+        then = {r["request_id"]: r["status"] for r in remediation.action_request_decisions(spark, medium, False, settings).collect()}
+        current = {"tags": "production,prod,critical", "max_actions": 3, "confirmation_threshold": 100.0}
+        impact = remediation.policy_change_impact(spark, medium, **{**current, **proposed}).collect()
+        assert {r["request_id"]: (r["status_before"], r["status_after"]) for r in impact} == {i: (now[i], then[i]) for i in now if now[i] != then[i]}
+        assert impact
+    assert remediation.policy_change_impact(spark, medium, " Critical,PROD, production", 3, 100.0).count() == 0
+    flags = remediation.policy_change_impact(spark, medium, "production,prod,critical", 3, 50.0).collect()
+    assert flags and all(r["needs_confirmation_after"] and not r["needs_confirmation_before"] for r in flags)
+
+
+def test_a_request_without_an_action_is_invalid(spark):
+    requests = frame(spark, REQUESTS, [(1, T0, None, None, None, T0)])
+    assert policy.validate_requests(requests, frame(spark, GRANTS, [])).first()["validation"] == "invalid_action"

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 import oracle
-from spendlens.functions.clock import end_of_hour
+from spendlens.functions.clock import AsOf, end_of_hour
 from spendlens.functions.columns import ts_lit
+from spendlens.operators import filters, monitor
 from spendlens.plans import checks
+from spendlens.plans.common import billing_lines
 
 START, END = datetime(2026, 3, 30, 22), datetime(2026, 4, 1, 1)
 
@@ -42,3 +44,30 @@ def test_lasting_anomaly_alerts_every_hour(replayed):
     _, alerts = replayed
     per_project = alerts.groupBy("project_id").count().collect()
     assert per_project and max(r["count"] for r in per_project) > 1
+
+
+def test_account_alerts_equal_single_checks_of_the_account(spark, small, tmp_path):
+    """At the first, a middle and the last alerting hour of each account, and at an hour before each without an alert."""
+    lines = billing_lines(spark, small)
+    alerts = checks.account_cost_alerts(spark, small, warehouse=str(tmp_path)).collect()
+    found = {(r["billing_account_id"], r["check_hour"]): r for r in alerts}
+    assert found and len(found) == len(alerts)
+    for account in sorted({a for a, _ in found}):
+        hours = sorted(h for a, h in found if a == account)
+        quiet = next(h - timedelta(hours=1) for h in hours if (account, h - timedelta(hours=1)) not in found)
+        for hour in {hours[0], hours[len(hours) // 2], hours[-1], quiet}:
+            own = lines.where(F.col("billing_account_id") == account)
+            at = AsOf(hour + timedelta(hours=1) - timedelta(microseconds=1))
+            check = monitor.cost_check(monitor.check_rollup(own, at, ()), at, ()).first()
+            row = found.get((account, hour))
+            assert check["is_anomaly"] == (row is not None)
+            if row is None:
+                continue
+            assert (row["severity"], round(row["month_total"], 6)) == (check["severity"], round(check["month_total"], 6))
+            assert row["subject"] == f"[{row['severity'].upper()}] Cost anomaly detected (${row['month_total']:.2f})"
+            month = filters.charges_only(filters.month_to_date(own, at))
+            top = month.groupBy("service_name").agg(F.sum("cost").alias("c")).orderBy(F.desc("c"), "service_name").limit(5).collect()
+            assert [c["service_name"] for c in row["contributors"]] == [t["service_name"] for t in top]
+            vms = month.where("resource_name is not null").groupBy("project_id", "resource_name").agg(F.sum("cost").alias("c"))
+            best = vms.orderBy(F.desc("c"), F.asc_nulls_last("project_id"), "resource_name").first()
+            assert (row["target_project_id"], row["target_resource"]) == (best["project_id"], best["resource_name"])
