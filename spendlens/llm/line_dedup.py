@@ -5,15 +5,19 @@ and punctuation. A line goes if an earlier one (by document id, then line number
 same text or shares so many tokens that their Jaccard similarity is 0.8 or more.
 
 Similar lines are found by an exact set-similarity join. Tokens are ordered by rarity, so
-two similar lines share a token among the first fifth of each (the prefix); only lines that
-meet at such a token are compared, and length, the token's position and a parity
-bitmap of the tokens rule out most of these. How rare a token is comes from a table of
-fixed size, which orders tokens but never decides a match. Tokens of very many lines are
-split, so that no task holds all their lines. Where a line has many candidates at a token, it is
-first verified against a few of them and the likeliest, and against all others only if those fail.
+two similar lines share a token among the first fifth of each (the prefix). How rare a token is
+comes from a table of fixed size, which orders tokens but never decides a match.
+
+A first shuffle carries only hashes, one for each prefix token, and finds the lines that share one with
+another line; most lines of ordinary text share none and take no further part. The others meet at
+their prefix tokens, where length, the token's position and a parity bitmap of the tokens rule out most
+pairs. Lines of a token that has very many are split by their exact number, so that no task holds all of them.
+Where a line has many candidates at a token, it is first verified against a few of them and the
+likeliest, and against all others only if those fail.
 
 Blank lines always stay. Null texts stay null. Null ids come first. Rows with equal id and
-text keep the same lines.
+text keep the same lines. Very long texts are read whole. An empty table gives an empty result. Other columns stay as
+they are, but for one named ``removed_lines``, which is replaced.
 """
 
 from __future__ import annotations
@@ -27,7 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.llm.shingles import word_runs
-from spendlens.session import checkpointed
+from spendlens.session import written
 
 WORDS = 5
 #: log2 of the number of counters that tell how rare tokens are, and the parts that they are summed in.
@@ -38,14 +42,14 @@ GROUP = 4000
 FEW = 4
 #: Documents handled at once, and line hashes a task remembers to skip copies.
 BATCH, SEEN = 50, 300_000
-#: Rows up to which texts to verify, or tokens of unsettled lines, are looked up by a broadcast.
-LOOKED_UP = 500_000
+#: Lines whose tokens are sorted at once: 12 bits tell them apart, 6 bits a token's rarity, 46 bits the token.
+CHUNK = 2**12
 
 #: What the word pattern of SQL counts as blank.
 ASCII_SPACE = " \t\n\x0b\f\r"
 
-POSTING = "token long, slot int, line long, doc long, number int, size int, place int, even long, odd long, every boolean"
-PAIR = "token long, line long, doc long, number int, near_line long, near_doc long, near_number int, others long"
+POSTING = "token long, line long, doc long, number int, size int, place int, even long, odd long"
+PAIR = "token long, line long, near_line long, others long"
 
 
 class Lines:
@@ -96,67 +100,107 @@ def token_counts(texts: DataFrame) -> np.ndarray:
     return counts.reshape(-1)
 
 
-def postings(texts: DataFrame, counts: np.ndarray, threshold: float) -> DataFrame:
-    """One row per prefix token of a line, with what the filters need."""
-    rarity = np.minimum(8 * np.log2(1 + counts), 255).astype(np.uint64) << np.uint64(40)
+class Prefixes:
+    """The rarest tokens of up to ``CHUNK`` lines: enough of each that lines as similar as ``threshold`` share one."""
 
-    def make(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def __init__(self, hashes: np.ndarray, owner: np.ndarray, lines: int, counts: np.ndarray, threshold: float) -> None:
+        rarity = counts[hashes >> np.uint64(64 - COUNTERS)].astype(np.uint64) << np.uint64(46)
+        # Line, rarity and hash in one number, so that sorting it orders every line's tokens by rarity.
+        keys = owner.astype(np.uint64) << np.uint64(52) | rarity | hashes & np.uint64(2**46 - 1)
+        keys.sort()
+        keys = keys[np.diff(keys, prepend=~keys[:1]) != 0]
+        self.all_owners, self.all_tokens = (keys >> np.uint64(52)).astype(int), keys & np.uint64(2**52 - 1)
+        self.sizes = np.bincount(self.all_owners, minlength=lines)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        place = np.arange(len(keys)) - self.starts[self.all_owners]
+        first = place < (self.sizes - np.ceil(threshold * self.sizes - 1e-9) + 1)[self.all_owners]
+        self.owner, self.tokens, self.place = self.all_owners[first], self.all_tokens[first].view(np.int64), place[first]
+
+    def parities(self) -> tuple[np.ndarray, np.ndarray]:
+        """For each line, 128 bits that say whether it has an odd number of the tokens that fall on each."""
+        bits, upper = np.uint64(1) << (self.all_tokens & np.uint64(63)), (self.all_tokens & np.uint64(64)).astype(bool)
+        even, odd = np.zeros((2, len(self.sizes)), np.int64)
+        if (held := self.sizes > 0).any():
+            even[held] = np.bitwise_xor.reduceat(bits * ~upper, self.starts[held]).view(np.int64)
+            odd[held] = np.bitwise_xor.reduceat(bits * upper, self.starts[held]).view(np.int64)
+        return even, odd
+
+
+def rarities(counts: np.ndarray) -> np.ndarray:
+    """Counts as numbers from 0 to 63, two for each doubling."""
+    return np.minimum(2 * np.log2(1 + counts), 63).astype(np.uint8)
+
+
+def lines_in_company(texts: DataFrame, counts: np.ndarray, threshold: float) -> DataFrame:
+    """Hashes of the lines that share a prefix token with a different line.
+
+    Where several lines handled together share a token, they are found at once, and one of them stands for
+    all: so a token sends one row for each batch of documents, however many lines have it.
+    """
+
+    def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         lines = Lines()
         for batch in batches:
             for at in range(0, len(batch), BATCH):
-                yield from listed(lines, batch.iloc[at : at + BATCH])
+                some = batch.iloc[at : at + BATCH]
+                places, hashes, owner = lines.read(some["doc"].tolist(), some["text"].tolist())
+                for first in range(0, len(places), CHUNK):
+                    own = slice(*np.searchsorted(owner, [first, first + CHUNK]))
+                    line = places[first : first + CHUNK, 2].view(np.int64)
+                    found = Prefixes(hashes[own], owner[own] - first, len(line), counts, threshold)
+                    token, at_first, n = np.unique(found.tokens, return_index=True, return_counts=True)
+                    together = line[np.unique(found.owner[np.isin(found.tokens, token[n > 1])])]
+                    yield pd.DataFrame({
+                        "token": np.concatenate([token, together]), "line": np.concatenate([line[found.owner[at_first]], together]),
+                        "found": np.arange(len(token) + len(together)) >= len(token),
+                    })
+
+    def met(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        last = np.zeros((2, 0), np.int64)
+        for batch in batches:  # sorted by token: of two lines or more, each is next to a different one somewhere
+            token, line = np.concatenate([last, batch[["token", "line"]].to_numpy().T], axis=1)
+            apart = (token[1:] == token[:-1]) & (line[1:] != line[:-1])
+            yield pd.DataFrame({"line": np.unique(np.concatenate([line[1:][apart], line[:-1][apart], batch["line"][batch["found"]]]))})
+            last = np.stack([token[-1:], line[-1:]])
+
+    rows = texts.mapInPandas(listed, "token long, line long, found boolean")
+    return rows.repartition("token").sortWithinPartitions("token").mapInPandas(met, "line long").distinct()
+
+
+def postings(lines: DataFrame, counts: np.ndarray, threshold: float) -> DataFrame:
+    """One row per prefix token of each of the different ``lines``, with what the filters need."""
 
-    def listed(lines: Lines, batch: pd.DataFrame) -> Iterator[pd.DataFrame]:
-        places, hashes, owner = lines.read(batch["doc"].tolist(), batch["text"].tolist())
-        for at in range(0, len(places), 2**16):
-            own = slice(*np.searchsorted(owner, [at, at + 2**16]))
-            yield prefixes(batch["doc"].to_numpy(), places[at : at + 2**16], hashes[own], owner[own] - at)
+    def make(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for at in range(0, len(batch), CHUNK):
+                some = batch.iloc[at : at + CHUNK]
+                own = Prefixes(*word_runs(some["words"].tolist(), WORDS), len(some), counts, threshold)
+                even, odd = own.parities()
+                places = {c: some[c].to_numpy()[own.owner] for c in ("line", "doc", "number")}
+                yield pd.DataFrame({
+                    "token": own.tokens, **places, "size": own.sizes[own.owner], "place": own.place, "even": even[own.owner], "odd": odd[own.owner],
+                })
 
-    def prefixes(docs: np.ndarray, places: np.ndarray, hashes: np.ndarray, owner: np.ndarray) -> pd.DataFrame:
-        # Line, rarity and hash in one number, so that sorting it orders every line's tokens by rarity.
-        keys = owner.astype(np.uint64) << np.uint64(48) | rarity[hashes >> np.uint64(64 - COUNTERS)] | hashes & np.uint64(2**40 - 1)
-        keys.sort()
-        keys = keys[np.diff(keys, prepend=~keys[:1]) != 0]
-        owner, tokens = (keys >> np.uint64(48)).astype(int), keys & np.uint64(2**48 - 1)
-        sizes = np.bincount(owner, minlength=len(places))
-        starts = np.cumsum(sizes) - sizes
-        held = sizes > 0
-        bits, upper = np.uint64(1) << (tokens & np.uint64(63)), (tokens & np.uint64(64)).astype(bool)
-        even, odd = np.zeros((2, len(places)), np.int64)
-        for parity, own in ((even, ~upper), (odd, upper)):
-            parity[held] = np.bitwise_xor.reduceat(bits * own, starts[held]).view(np.int64) if held.any() else 0
-        place = np.arange(len(tokens)) - starts[owner]
-        first = place < (sizes - np.ceil(threshold * sizes - 1e-9) + 1)[owner]
-        owner, tokens = owner[first], tokens[first].view(np.int64)
-        number, line = places[:, 1].astype(int), places[:, 2].view(np.int64)
-        out = pd.DataFrame({
-            "token": tokens, "slot": 0, "line": line[owner], "doc": docs[places[:, 0].astype(int)][owner], "number": number[owner],
-            "size": sizes[owner], "place": place[first], "even": even[owner], "odd": odd[owner], "every": False,
-        })
-        return split_common(out, (2 ** (((tokens >> 40) + 1) / 8) // GROUP + 1).astype(int))
-
-    return texts.mapInPandas(make, POSTING)
-
-
-def split_common(rows: pd.DataFrame, parts: np.ndarray) -> pd.DataFrame:
-    """Tokens of many lines in several groups (``slot``), such that any two of their lines meet in one."""
-    if not (common := parts > 1).any():
-        return rows
-    some, parts = rows[common], parts[common]
-    own = some["line"].to_numpy() % parts
-    copies = np.repeat(np.arange(len(some)), parts)
-    other = np.arange(len(copies)) - np.repeat(np.cumsum(parts) - parts, parts)
-    low, high = np.minimum(own[copies], other), np.maximum(own[copies], other)
-    return pd.concat([rows[~common], some.iloc[copies].assign(slot=high * (high + 1) // 2 + low)])
+    return lines.mapInPandas(make, POSTING)
+
+
+def split_common(lists: DataFrame) -> DataFrame:
+    """Tokens of more than ``GROUP`` lines in several groups (``slot``), such that any two of their lines meet in one."""
+    common = written(lists.groupBy("token").agg(F.count("*").alias("n")).where(F.col("n") > GROUP), "line_dedup")
+    parts = F.expr(f"coalesce(n, 0) div {GROUP} + 1")
+    slots = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda other: _slot(F.pmod("line", "parts"), other))
+    split = lists.join(common, "token", "left").withColumn("parts", parts.cast("int"))
+    return split.withColumn("slot", F.explode(slots)).drop("n", "parts")
+
+
+def _slot(a: Column, b: Column) -> Column:
+    high = F.greatest(a.cast("long"), b.cast("long"))
+    return F.shiftright(high * (high + 1), 1) + F.least(a.cast("long"), b.cast("long"))
 
 
 def likely_pairs(rows: pd.DataFrame, threshold: float) -> pd.DataFrame:
     """Lines with a few earlier candidates and the likeliest (with all, if marked so) in each group of ``rows``, which are sorted."""
-    token, slot, line = (rows[c].to_numpy() for c in ("token", "slot", "line"))
-    copy = np.zeros(len(rows), bool)
-    copy[1:] = (token[1:] == token[:-1]) & (slot[1:] == slot[:-1]) & (line[1:] == line[:-1])
-    rows = rows[~copy]
-    token, slot, line, doc, number, size, place = (rows[c].to_numpy() for c in rows.columns[:7])
+    token, slot, line, doc, number, size, place = (rows[c].to_numpy() for c in ("token", "slot", "line", "doc", "number", "size", "place"))
     even, odd = (rows[c].to_numpy().view(np.uint64) for c in ("even", "odd"))
     few = np.where(rows["every"], len(rows), FEW)
     best, near, others = np.full(len(rows), 2**30), np.zeros(len(rows), int), np.zeros(len(rows), int)
@@ -181,20 +225,11 @@ def likely_pairs(rows: pd.DataFrame, threshold: float) -> pd.DataFrame:
     others = np.maximum(others - few, 0)
     many = np.flatnonzero(others)
     later, earlier = np.concatenate([*found, np.stack([many, near[many]])], axis=1)
-    return pd.DataFrame({
-        "token": token[later], "line": line[later], "doc": doc[later], "number": number[later],
-        "near_line": line[earlier], "near_doc": doc[earlier], "near_number": number[earlier], "others": others[later],
-    })
+    return pd.DataFrame({"token": token[later], "line": line[later], "near_line": line[earlier], "others": others[later]})
 
 
-def candidates(lists: DataFrame, threshold: float, open_lines: DataFrame | None = None, open_tokens: DataFrame | None = None) -> DataFrame:
-    """Pairs to verify: a few for each line and token, or for ``open_lines`` all that meet at ``open_tokens``."""
-    if open_lines is not None:
-        if open_tokens.count() < LOOKED_UP:  # then only their rows are shuffled
-            open_tokens = F.broadcast(open_tokens)
-        lists = lists.join(open_tokens, "token", "left_semi").select(*lists.columns)
-        marked = lists.drop("every").join(open_lines.withColumn("every", F.lit(True)), "line", "left")
-        lists = marked.select(*lists.columns[:-1], F.coalesce("every", F.lit(False)).alias("every"))
+def candidates(lists: DataFrame, threshold: float) -> DataFrame:
+    """Pairs to verify: a few for each line and token, and all for lines marked ``every``."""
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = None
@@ -206,14 +241,7 @@ def candidates(lists: DataFrame, threshold: float, open_lines: DataFrame | None
         if held is not None:
             yield likely_pairs(held, threshold)
 
-    ordered = lists.repartition("token", "slot").sortWithinPartitions("token", "slot", "line", "doc", "number")
-    pairs = ordered.mapInPandas(compare, PAIR)
-    if open_lines is not None:
-        pairs = pairs.join(open_lines, "line", "left_semi")
-    return pairs.groupBy("line", "near_line").agg(
-        *(F.min(c).alias(c) for c in ("doc", "number", "near_doc", "near_number")), F.max("others").alias("others"),
-        F.collect_set(F.when(F.col("others") > 0, F.col("token"))).alias("tokens"),
-    )
+    return lists.repartition("token", "slot").sortWithinPartitions("token", "slot", "line").mapInPandas(compare, PAIR)
 
 
 def token_sets(lines: pd.Series) -> list[set[int]]:
@@ -221,38 +249,35 @@ def token_sets(lines: pd.Series) -> list[set[int]]:
     return [set(own.tolist()) for own in np.split(tokens, np.searchsorted(owner, np.arange(1, len(lines))))]
 
 
-def confirmed(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    """``pairs`` with ``similar``: whether the texts of both lines reach the threshold."""
+def confirmed(pairs: DataFrame, lines: DataFrame, threshold: float) -> DataFrame:
+    """Each pair once, with ``similar``: whether the texts of both lines reach the threshold."""
 
     @F.pandas_udf("boolean")
     def similar(a: pd.Series, b: pd.Series) -> pd.Series:
         pairs = zip(token_sets(a), token_sets(b), strict=True)
         return pd.Series([len(x & y) >= threshold * len(x | y) - 1e-9 for x, y in pairs], dtype=bool)
 
-    places = pairs.select("doc", "number").union(pairs.select("near_doc", "near_number"))
-    wanted = places.groupBy("doc").agg(F.collect_set("number").alias("numbers"))
-    if pairs.count() < LOOKED_UP:  # at most two documents for each pair
-        wanted = F.broadcast(wanted)
-    split = F.split("text", "\n", -1)
-    held = texts.join(wanted, "doc").select(F.explode(F.transform("numbers", lambda n: F.get(split, n))).alias("words"))
-    lines = held.dropna().select(F.xxhash64("words").alias("line"), "words").dropDuplicates(["line"])
-    near = lines.select(F.col("line").alias("near_line"), F.col("words").alias("near_words"))
-    both = pairs.join(lines, "line").join(near, "near_line")
-    return both.withColumn("similar", similar("words", "near_words")).select("line", "others", "tokens", "similar")
+    words = lines.select("line", "words")
+    both = pairs.select("line", "near_line").distinct().join(words, "line").join(words.toDF("near_line", "near_words"), "near_line")
+    return both.select("line", similar("words", "near_words").alias("similar"))
 
 
 def near_repeats(texts: DataFrame, threshold: float) -> DataFrame:
     """Hashes (``line``) of the lines that are similar to an earlier, different one."""
-    lists = postings(texts, token_counts(texts), threshold)
-    checked = checkpointed(confirmed(checkpointed(candidates(lists, threshold)), texts, threshold))
-    repeats = checked.where("similar").select("line").distinct()
-    unsettled = checked.groupBy("line").agg(F.max("similar").alias("found"), F.max("others").alias("others"))
-    unsettled = unsettled.where("not found and others > 0").select("line")
-    if unsettled.isEmpty():
-        return repeats
-    tokens = checked.join(unsettled, "line", "left_semi").select(F.explode("tokens").alias("token")).distinct()
-    rest = confirmed(checkpointed(candidates(lists, threshold, unsettled, tokens)), texts, threshold)
-    return repeats.union(rest.where("similar").select("line")).distinct()
+    counts = rarities(token_counts(texts))
+    some = written(lines_in_company(texts, counts, threshold), "line_dedup")
+    lines = texts.select("doc", F.posexplode(F.split("text", "\n", -1)).alias("number", "words")).withColumn("line", F.xxhash64("words"))
+    lines = lines.join(some, "line", "left_semi").groupBy("line").agg(F.min(F.struct("doc", "number")).alias("first"), F.first("words").alias("words"))
+    lines = written(lines.select("line", "first.*", "words"), "line_dedup")
+    lists = written(split_common(written(postings(lines, counts, threshold), "line_dedup")), "line_dedup")
+
+    pairs = written(candidates(lists.withColumn("every", F.lit(False)), threshold), "line_dedup")
+    repeats = written(confirmed(pairs, lines, threshold).where("similar").select("line").distinct(), "line_dedup")
+    unsettled = written(pairs.where("others > 0").join(repeats, "line", "left_anti").select("line", "token").distinct(), "line_dedup")
+    marked = unsettled.select("line").distinct().withColumn("every", F.lit(True))
+    rest = lists.join(unsettled.select("token").distinct(), "token", "left_semi").join(marked, "line", "left")
+    rest = candidates(rest.withColumn("every", F.coalesce("every", F.lit(False))), threshold).join(marked, "line", "left_semi")
+    return repeats.union(confirmed(rest, lines, threshold).where("similar").select("line")).distinct()
 
 
 def _number(id_col: str) -> Column:
@@ -267,7 +292,8 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8, id_col: str =
         F.xxhash64("words").alias("line"), F.crc32("words").alias("check"), F.struct("doc", "version", "number").alias("first")
     )
     firsts = lines.groupBy("line", "check").agg(F.min("first").alias("first"))
-    kept = firsts.join(near_repeats(texts, threshold), "line", "left_anti").select("first.*")
+    repeats = written(near_repeats(texts, threshold), "line_dedup")
+    kept = firsts.join(repeats, "line", "left_anti").select("first.*")
     kept = kept.groupBy("doc", "version").agg(F.collect_set("number").alias("_kept"))
     keys = {"_doc": _number(id_col), "_version": F.xxhash64(F.col(text_col))}
     joined = docs.withColumns(keys).join(kept.withColumnsRenamed({"doc": "_doc", "version": "_version"}), ["_doc", "_version"], "left")
