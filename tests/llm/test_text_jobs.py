@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from spendlens.llm import line_dedup
 from spendlens.llm.decontamination import find_passages
 from spendlens.llm.fingerprints import changes, likeness, merkle_tree
 from spendlens.llm.html_text import Extractor, choose
@@ -72,6 +73,18 @@ def test_repeated_lines_match_brute_force(docs, texts):
     assert len(got) == len(texts)
 
 
+def test_only_tokens_of_many_lines_are_split_and_all_their_lines_meet(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "GROUP", 4)
+    rows = [(1, line) for line in range(-6, 7)] + [(token, line) for token in range(2, 40) for line in range(3)]
+    groups: dict[tuple, set] = {}
+    split = line_dedup.split_common(spark.createDataFrame(rows, "token long, line long")).collect()
+    for r in split:
+        groups.setdefault((r["token"], r["slot"]), set()).add(r["line"])
+    met = {pair for (token, _), lines in groups.items() if token == 1 for pair in combinations(sorted(lines), 2)}
+    assert met == set(combinations(range(-6, 7), 2))
+    assert sum(r["token"] > 1 for r in split) == 38 * 3
+
+
 def test_benchmark_items_are_found_whole_and_nearly_whole(spark, docs):
     rng = random.Random(8)
     items = [sentence(rng, n) for n in (15, 40, 60)]
