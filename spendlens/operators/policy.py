@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from spendlens.functions.clock import as_of_from
 from spendlens.functions.columns import MICROS_PER_HOUR, ts_lit
-from spendlens.session import written
+from spendlens.session import shuffled, written
 from spendlens.settings import ACTIONS, DEFAULT_ZONE, PRODUCTION_ENV_VALUES, PROTECTED_TAGS
 
 # Actions that stop a VM and so use a user's hourly quota.
@@ -115,7 +115,7 @@ def join_grants(requests: DataFrame, grants: DataFrame) -> DataFrame:
         "issued_at",
         "expires_at",
     )
-    return requests.join(g, "grant_id", "left")
+    return requests.join(shuffled(g), "grant_id", "left")
 
 
 def validation_status(granted: DataFrame) -> DataFrame:
@@ -165,13 +165,13 @@ def one_instance_per_name(inventory: DataFrame) -> DataFrame:
 def resolve_instances(granted: DataFrame, inventory: DataFrame, default_zone: str = DEFAULT_ZONE) -> DataFrame:
     """Find each request's instance in the inventory by the grant's project, zone and name.
 
-    A plain equi-join against one row per name; adaptive execution broadcasts
-    the inventory when its measured size allows, else shuffles both sides.
+    A plain equi-join against one row per name; both sides are dealt by key,
+    since the inventory grows with the projects.
     """
     inv = one_instance_per_name(inventory).select(
         *INSTANCE_KEY, "instance_id", "status", F.col("labels").alias("instance_labels"), "disks",
     )
-    return parse_resource(granted, default_zone).join(inv, list(INSTANCE_KEY), "left")
+    return parse_resource(granted, default_zone).join(shuffled(inv), list(INSTANCE_KEY), "left")
 
 
 def protection_reason(labels, tags=PROTECTED_TAGS):
@@ -239,7 +239,7 @@ def _running_counts(events: DataFrame, queries: DataFrame, width: int) -> DataFr
         .rowsBetween(Window.unboundedPreceding, 0)
     )
     counted = rows.withColumn("inside", F.sum("is_event").over(in_bucket)).where(F.col("is_event") == 0)
-    return counted.join(prefix, ["user_email", "bucket"]).select(
+    return counted.join(shuffled(prefix), ["user_email", "bucket"]).select(
         "request_id", "user_email", "side", (F.col("prefix") + F.col("inside")).alias("through")
     )
 
@@ -273,7 +273,7 @@ def recent_action_counts(pending: DataFrame, audit: DataFrame, limit: int = 3, w
         .cast("bigint")
         .alias("recent_count")
     )
-    out = pending.select("request_id", "user_email").join(counts, "request_id", "left")
+    out = pending.select("request_id", "user_email").join(shuffled(counts), "request_id", "left")
     out = out.withColumn("recent_count", F.coalesce("recent_count", F.lit(0).cast("bigint")))
     return out.withColumn("limited", F.col("recent_count") >= limit)
 
@@ -314,13 +314,13 @@ def _segments(candidates: DataFrame, width: int, limit: int) -> DataFrame:
         "__user", "__bucket", "__seeded",
         F.sum("__new").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("__segment"),
     )
-    own = with_bucket.join(numbered.drop("__seeded"), ["__user", "__bucket"]).withColumn("__seed", F.lit(False))
+    own = with_bucket.join(shuffled(numbered.drop("__seeded")), ["__user", "__bucket"]).withColumn("__seed", F.lit(False))
     seed_of = numbered.where("__seeded").select(
         "__user", (F.col("__bucket") - 1).alias("__bucket"), "__segment"
     )
     seeds = (
         with_bucket.where(F.col("__quota") | F.col("__forced"))
-        .join(seed_of, ["__user", "__bucket"])
+        .join(shuffled(seed_of), ["__user", "__bucket"])
         .withColumn("__forced", F.lit(True))
         .withColumn("__seed", F.lit(True))
     )
@@ -416,22 +416,23 @@ def _admit_chunks(rows: DataFrame, limit: int, width: int, span: int, max_rounds
         out = written(_run_chunks(todo, limit, width, span), "admission")
         rounds.append(out.where("request_id is not null").withColumn("__round", F.lit(len(rounds))))
         ran = out.where("request_id is null").select(*keys, "__start", "__exit", F.lit(len(rounds) - 1).alias("__round"))
-        chunks = ran if chunks is None else written(chunks.join(ran, keys, "left_anti").unionByName(ran), "admission")
+        chunks = ran if chunks is None else written(chunks.join(shuffled(ran), keys, "left_anti").unionByName(ran), "admission")
         exits = chunks.select("__user", "__segment", (F.col("__chunk") + 1).alias("__chunk"), F.col("__exit").alias("__enter"))
-        changed = chunks.join(exits, keys).where("__enter != __start").select(*keys, "__enter", F.col("__start").alias("__used"))
+        changed = chunks.join(shuffled(exits), keys).where("__enter != __start").select(*keys, "__enter", F.col("__start").alias("__used"))
         if changed.isEmpty():
             break
         if len(rounds) == 1:
             rows = written(rows, "admission")
         if len(rounds) < max_rounds:
-            todo = rows.join(changed.withColumn("__first", F.col("__chunk")), keys)
+            todo = rows.join(shuffled(changed.withColumn("__first", F.col("__chunk"))), keys)
             continue
         first = changed.groupBy("__user", "__segment").agg(F.min(F.struct("__chunk", "__enter")).alias("__from"))
         first = first.select("__user", "__segment", F.col("__from.__chunk").alias("__first"), "__from.__enter")
         near = F.col("__chunk").between(F.col("__first"), F.col("__first") + stretch - 1)
-        todo = rows.join(first, ["__user", "__segment"]).where(near).join(chunks.select(*keys, F.col("__start").alias("__used")), keys)
+        used = chunks.select(*keys, F.col("__start").alias("__used"))
+        todo = rows.join(shuffled(first), ["__user", "__segment"]).where(near).join(shuffled(used), keys)
     decided = reduce(DataFrame.unionByName, rounds)
-    return decided.join(chunks.select(*keys, "__round"), [*keys, "__round"], "left_semi").select("request_id", "limited")
+    return decided.join(shuffled(chunks.select(*keys, "__round")), [*keys, "__round"], "left_semi").select("request_id", "limited")
 
 
 def admit_in_order(
@@ -475,7 +476,7 @@ def admit_in_order(
     shift = F.when(F.col("__seed"), F.lit(width)).otherwise(F.lit(0))
     rows = segments.withColumn("__chunk", F.floor((F.col("__t") + shift) / F.lit(span)))
     decided = _admit_chunks(rows, limit, width, span, max_rounds, stretch)
-    return candidates.join(decided, "request_id", "left")
+    return candidates.join(shuffled(decided), "request_id", "left")
 
 
 def eligible_for_admission(granted: DataFrame) -> DataFrame:
@@ -542,7 +543,7 @@ def decide_actions(
         )
         limited = admit_in_order(candidates.select("request_id", "user_email", "request_ts", "__uses_quota"),
                                  "__uses_quota", limit)
-        decided = staged.join(limited.select("request_id", "limited"), "request_id", "left")
+        decided = staged.join(shuffled(limited.select("request_id", "limited")), "request_id", "left")
     return decided.withColumn("decision", final_status(F.col("limited"), dry_run)).withColumn(
         "dry_run", F.lit(dry_run)
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from spendlens.operators import policy
 from spendlens.plans.common import table
-from spendlens.session import run_dir
+from spendlens.session import run_dir, shuffled
 from spendlens.settings import DEFAULT_ZONE, Settings
 from spendlens.sources.sinks import append_audit
 
@@ -145,7 +145,7 @@ def policy_change_impact(
     changed = (F.col("status_before") != F.col("status_after")) | (
         F.col("needs_confirmation_before") != F.col("needs_confirmation_after")
     )
-    return before.join(after, "request_id").where(changed).select(
+    return before.join(shuffled(after), "request_id").where(changed).select(
         "request_id", "status_before", "status_after", "needs_confirmation_before", "needs_confirmation_after"
     )
 
@@ -212,7 +212,7 @@ def grant_click_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per issued grant: clicks, clicks after expiry, clicks with another action, first and last."""
     grants = _grants(spark, data_dir)
     clicks = policy.distinct_requests(_requests(spark, data_dir)).join(
-        grants.select("grant_id", F.col("action").alias("grant_action"), "expires_at"), "grant_id"
+        shuffled(grants.select("grant_id", F.col("action").alias("grant_action"), "expires_at")), "grant_id"
     )
     per_grant = clicks.groupBy("grant_id").agg(
         F.count(F.lit(1)).alias("clicks"),
@@ -222,7 +222,7 @@ def grant_click_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("request_ts").alias("last_click"),
     )
     zero = F.lit(0).cast("bigint")
-    return grants.select("grant_id", "action").join(per_grant, "grant_id", "left").select(
+    return grants.select("grant_id", "action").join(shuffled(per_grant), "grant_id", "left").select(
         "grant_id",
         "action",
         F.coalesce("clicks", zero).alias("clicks"),

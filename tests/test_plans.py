@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from spendlens.plans import remediation, reports
 from spendlens.sources.billing import read_flat_billing
 
@@ -90,3 +92,8 @@ def test_lines_are_summed_before_they_are_repeated_for_grouping_sets(spark, smal
     for rollup in (monitor.check_and_alert_rollup(lines, at), monitor.alert_deltas(lines), replay.alert_replay_rollup(lines, at, at)):
         below = _plan(rollup).split("Expand", 1)[1]
         assert "HashAggregate" in below.split("FileScan")[0]
+
+
+@pytest.mark.parametrize("job", [remediation.policy_change_impact])
+def test_tables_that_grow_with_the_data_are_not_copied_to_every_executor(spark, small, job):
+    assert "Broadcast" not in _plan(job(spark, small))
