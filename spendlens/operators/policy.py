@@ -616,7 +616,7 @@ def action_outcomes(approved: DataFrame, step_results: DataFrame) -> DataFrame:
     rolled = steps.groupBy("request_id").agg(
         failed_snapshot.alias("fs"), stop.alias("st"), F.count(F.lit(1)).cast("int").alias("steps_reported")
     )
-    joined = approved.select("request_id").join(rolled, "request_id", "left")
+    joined = approved.select("request_id").join(shuffled(rolled), "request_id", "left")
     status = (
         F.when(F.col("fs").isNotNull(), F.lit("failed"))
         .when(F.col("st").isNotNull(), F.when(F.col("st.success"), F.lit("success")).otherwise(F.lit("failed")))

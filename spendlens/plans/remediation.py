@@ -169,7 +169,7 @@ def audit_rows(spark: SparkSession, data_dir: str, dry_run: bool = False) -> Dat
     """The audit row of every decided request with a known grant."""
     decided = decisions(spark, data_dir, dry_run).where(F.col("grant_action").isNotNull())
     rolled = outcomes(spark, data_dir, decided).select("request_id", F.col("result_status").alias("outcome"))
-    joined = decided.join(rolled, "request_id", "left")
+    joined = decided.join(shuffled(rolled), "request_id", "left")
     status = F.when(F.col("decision") == "approved", F.coalesce("outcome", F.lit("pending"))).otherwise(
         F.col("decision")
     )

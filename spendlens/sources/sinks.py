@@ -24,6 +24,7 @@ from pyspark.sql.types import StringType, StructType
 from spendlens.functions.clock import as_of_from
 from spendlens.functions.columns import ts_lit
 from spendlens.schemas import AUDIT, BASELINE
+from spendlens.session import shuffled
 
 RUN = "run_id"
 #: Folder of the record of runs within a table's folder; the underscore hides it from readers of the table.
@@ -154,7 +155,8 @@ def append_audit(rows: DataFrame, table_path: str) -> DataFrame:
     if runs is not None:
         state = runs.groupBy(RUN).agg(F.max("committed").alias("committed"))
         unfinished = [r[RUN] for r in state.where("not committed").collect()]
-        rows = rows.join(staged.join(state, RUN, "left_semi").select("request_id", "day"), ["request_id", "day"], "left_anti")
+        known = staged.join(state, RUN, "left_semi").select("request_id", "day")
+        rows = rows.join(shuffled(known), ["request_id", "day"], "left_anti")
     for run in unfinished:
         own = staged.where(F.col(RUN) == run).select(*AUDIT.fieldNames())
         _append_run_files(own.exceptAll(_run_files(spark, table_path, run)), table_path, run)
