@@ -94,6 +94,6 @@ def test_lines_are_summed_before_they_are_repeated_for_grouping_sets(spark, smal
         assert "HashAggregate" in below.split("FileScan")[0]
 
 
-@pytest.mark.parametrize("job", [remediation.policy_change_impact, remediation.audit_rows])
+@pytest.mark.parametrize("job", [remediation.policy_change_impact, remediation.audit_rows, remediation.action_outcome_rollup])
 def test_tables_that_grow_with_the_data_are_not_copied_to_every_executor(spark, small, job):
     assert "Broadcast" not in _plan(job(spark, small))
