@@ -53,13 +53,10 @@ def _check_batch(spark: SparkSession, state_dir: str, budgets: DataFrame, settin
     deltas, progress = rollup_log(state_dir), progress_log(state_dir)
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            write_batch(batch, f"{state_dir}/billing", batch_id, "shard_date")
-            deltas.append(monitor.alert_deltas(batch, settings.resource_label_key), batch_id)
-            progress.append(batch.select(F.unix_micros(F.max("export_time")).alias("newest_export_us")), batch_id)
-        finally:
-            batch.unpersist()
+        # Later steps read the columns they need from the landed files, so no task holds whole lines of a large file in memory.
+        landed = spark.read.schema(batch.schema).parquet(write_batch(batch, f"{state_dir}/billing", batch_id, "shard_date"))
+        deltas.append(monitor.alert_deltas(landed, settings.resource_label_key), batch_id)
+        progress.append(landed.select(F.unix_micros(F.max("export_time")).alias("newest_export_us")), batch_id)
         newest = progress.read(spark, batch_id).first()[0]
         if newest is None:
             return

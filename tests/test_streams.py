@@ -186,3 +186,10 @@ def test_current_spend_opens_few_files_of_a_long_stream(spark, small, tmp_path):
     got = spend.run_hourly_spend(spark, str(tmp_path / "source"), str(tmp_path / "state"), max_files=1)
     assert {p.split("/level=")[1][:9] for p in got.inputFiles()} == {"0/part=8/", "1/part=0/"}
     assert got.count() == got.dropDuplicates(["project_id", "window_start"]).count() > 0
+
+
+def test_cost_monitor_keeps_no_billing_lines_in_memory(spark, small, tmp_path, monkeypatch):
+    budgets, held = table(spark, small, "project_budgets"), []
+    monkeypatch.setattr(type(budgets), "persist", lambda df, *level: held.append(df.columns) or df)
+    got = monitor.run_cost_monitor(spark, f"{small}/billing_export.parquet*", budgets, str(tmp_path / "state"))
+    assert got.count() and not held
