@@ -186,6 +186,17 @@ def test_languages_and_toxicity_on_held_out_documents(spark):
     assert both >= 0.5 * (found["toxic"] == 1).sum() and both >= 0.7 * found["predicted"].sum()
 
 
+def test_toxicity_is_learned_from_every_labelled_document(spark):
+    """Texts and insults are made up for the test; each insult is so rare that a sample would miss it."""
+    rng = random.Random(8)
+    insults = ["".join(rng.choices("pqrstuvw", k=7)) for _ in range(100)]
+    rows = [(i, f"{sentence(rng, 3)} {insults[i % 4000] if i % 4000 < 100 else ''}", int(i % 4000 < 100)) for i in range(48_000)]
+    known = spark.createDataFrame(rows, "doc_id long, text string, toxic int").withColumn("lang", F.lit(None).cast("string"))
+    net = learn_toxicity(known, known.select("doc_id", "toxic"), learn_languages(known.limit(0)))
+    asked = spark.createDataFrame([(f"{sentence(rng, 3)} {word}", None) for word in insults], "text string, lang_pred string")
+    assert score_toxicity(asked, net).where("predicted = 1").count() >= 90
+
+
 def test_texts_without_any_known_language_are_undetermined_and_stay(spark):
     rows = [(1, "one two", None), (2, "été", None), (3, "12 3.", None), (4, None, None), (5, None, "en")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
