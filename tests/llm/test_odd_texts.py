@@ -10,8 +10,9 @@ import pytest
 from tokenizers import Tokenizer
 
 from spendlens.llm.html_text import Page
-from spendlens.llm.language_id import UNDETERMINED, label_languages, learn_languages
+from spendlens.llm.language_id import UNDETERMINED, ByteTagger, label_languages, learn_languages
 from spendlens.llm.tokens import TextEncoder, vocabulary
+from spendlens.llm.toxicity import learn_toxicity
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
@@ -24,6 +25,20 @@ def test_ids_equal_the_library_whatever_the_white_space(name):
         assert np.frombuffer(own.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_texts_are_read_once_to_learn_toxicity(spark):
+    read_rows = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read_rows.add(len(batch))
+            yield batch
+
+    docs = spark.range(60).selectExpr("id as doc_id", "if(id % 3 = 0, concat('vile ', id), concat('fine ', id)) as text")
+    labels = docs.selectExpr("doc_id", "int(doc_id % 3 = 0) as toxic")
+    learn_toxicity(docs.mapInPandas(counted, docs.schema), labels, ByteTagger(["en"]))
+    assert read_rows.value == 60
+
+
 def read(html: str) -> str:
     page = Page(html)
     return page.text([True] * len(page.tags))
