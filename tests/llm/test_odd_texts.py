@@ -25,6 +25,16 @@ def test_ids_equal_the_library_whatever_the_white_space(name):
         assert np.frombuffer(own.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_a_word_is_encoded_once_whatever_marks_follow_it(name, monkeypatch):
+    own, library, seen = TextEncoder(vocabulary(name)), Tokenizer.from_file(vocabulary(name)), []
+    word = own._word
+    monkeypatch.setattr(own, "_word", lambda *args: seen.append(args) or word(*args))
+    text = "A house, house. house$$$ house!? house_ house' house"
+    assert np.frombuffer(own.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+    assert len(seen) == 2
+
+
 def test_texts_are_read_once_to_learn_toxicity(spark):
     read_rows = spark.sparkContext.accumulator(0)
 
