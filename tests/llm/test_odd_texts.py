@@ -11,6 +11,7 @@ from tokenizers import Tokenizer
 
 from spendlens.llm.html_text import Page
 from spendlens.llm.language_id import UNDETERMINED, ByteTagger, label_languages, learn_languages
+from spendlens.llm.pieces import PieceEncoder
 from spendlens.llm.tokens import TextEncoder, vocabulary
 from spendlens.llm.toxicity import learn_toxicity
 
@@ -35,6 +36,17 @@ def test_a_word_is_encoded_once_whatever_marks_follow_it(name, monkeypatch):
     assert len(seen) == 2
 
 
+def test_usual_words_are_left_to_the_library_and_others_equal_it(monkeypatch):
+    own, rng = PieceEncoder(vocabulary("piece_bpe_32k.model")), random.Random(4)
+    slow, follows = [], own.follows
+    monkeypatch.setattr(own, "follows", lambda *pair: slow.append(pair) or follows(*pair))
+    usual = " ".join("".join(rng.choices("abeinorstÀß", k=rng.randint(1, 12))) for _ in range(2000))
+    odd = ["".join(rng.choices(["word", " ", " ", "▁", "10", "é,", "漢", "$$", "ﬁ", "\u0301", "<s>", "\t", "x" * 101], k=12)) for _ in range(2000)]
+    ids = [np.frombuffer(found, "<u4").tolist() for found in own.encode([usual])]
+    assert ids == [own.library.encode(usual)] and not slow
+    assert [np.frombuffer(found, "<u4").tolist() for found in own.encode(odd)] == own.library.encode(odd)
+
+
 def test_texts_are_read_once_to_learn_toxicity(spark):
     read_rows = spark.sparkContext.accumulator(0)
 
