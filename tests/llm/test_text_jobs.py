@@ -73,6 +73,22 @@ def test_repeated_lines_match_brute_force(docs, texts):
     assert len(got) == len(texts)
 
 
+def test_lines_that_share_a_single_run_by_chance_take_no_further_part(spark):
+    rng = random.Random(6)
+    run = sentence(rng, 15).replace(" ", "", 10)  # five words, longer than any others, so in every prefix
+    lines = [f"{sentence(rng, 20)} {run} {sentence(rng, 20)}" for _ in range(6)]
+    close = [lines[0], f"{lines[0]} more", "Short line.", "short line"]
+    texts = spark.createDataFrame(enumerate([*lines, *close[1:]]), "doc long, text string").repartition(1)
+    got = {r["line"] for r in line_dedup.lines_in_company(texts, 0.8).collect()}
+    assert got == {r["line"] for r in texts.where(F.col("text").isin(close)).select(F.xxhash64("text").alias("line")).collect()}
+
+
+def test_repeated_lines_do_not_depend_on_how_much_a_task_gathers(docs, monkeypatch):
+    usual = sorted(remove_repeated_lines(docs).select("doc_id", "text", "removed_lines").collect(), key=str)
+    monkeypatch.setattr(line_dedup, "HELD", 20)
+    assert sorted(remove_repeated_lines(docs).select("doc_id", "text", "removed_lines").collect(), key=str) == usual
+
+
 def test_only_tokens_of_many_lines_are_split_and_all_their_lines_meet(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "GROUP", 4)
     rows = [(1, line) for line in range(-6, 7)] + [(token, line) for token in range(2, 40) for line in range(3)]
