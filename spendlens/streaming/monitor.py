@@ -1,8 +1,8 @@
 """The hourly project check kept current from the billing stream.
 
 Each micro-batch lands its lines in a billing table partitioned by shard date,
-adds an additive rollup of them (per shard and usage start) to a delta table,
-advances the check time to the newest export time landed so far, and reruns
+advances the check time to the newest export time landed so far, adds an
+additive rollup of them (per shard and usage day) to a delta table, and reruns
 the check over everything landed (late lines always count; there is no
 watermark). The check aggregates the deltas of the trailing thirty days of
 shards, not the landed lines, so a batch costs in proportion to its own lines
@@ -49,18 +49,30 @@ def progress_log(state_dir: str) -> BatchLog:
     return BatchLog(f"{state_dir}/progress", _PROGRESS, lambda times: times.agg(F.max("newest_export_us").alias("newest_export_us")))
 
 
+def _by_day(lines: DataFrame, as_of: AsOf | None) -> DataFrame:
+    """``lines`` with usage that started by ``as_of`` moved to the start of its day, so that far fewer rows sum it up.
+
+    The check time never goes back: every later check sees this usage whole and asks only for its day. Usage
+    that starts after ``as_of`` keeps its time, as the next checks may still be too early for it.
+    """
+    if as_of is None:
+        return lines
+    start = F.col("usage_start_time")
+    return lines.withColumn("usage_start_time", F.when(start <= ts_lit(as_of.at), F.date_trunc("day", start)).otherwise(start))
+
+
 def _check_batch(spark: SparkSession, state_dir: str, budgets: DataFrame, settings: Settings):
     deltas, progress = rollup_log(state_dir), progress_log(state_dir)
 
     def run(batch: DataFrame, batch_id: int) -> None:
         # Later steps read the columns they need from the landed files, so no task holds whole lines of a large file in memory.
         landed = spark.read.schema(batch.schema).parquet(write_batch(batch, f"{state_dir}/billing", batch_id, "shard_date"))
-        deltas.append(monitor.alert_deltas(landed, settings.resource_label_key), batch_id)
         progress.append(landed.select(F.unix_micros(F.max("export_time")).alias("newest_export_us")), batch_id)
         newest = progress.read(spark, batch_id).first()[0]
-        if newest is None:
+        as_of = None if newest is None else AsOf(from_micros(newest))
+        deltas.append(monitor.alert_deltas(_by_day(landed, as_of), settings.resource_label_key), batch_id)
+        if as_of is None:
             return
-        as_of = AsOf(from_micros(newest))
         parts = monitor.parts_from_deltas(deltas.read(spark, batch_id), as_of, settings.baseline_days)
         save_baseline(monitor.daily_from_rollup(parts[0], ("project_id",)), f"{state_dir}/baseline", as_of)
         stored = load_baseline(spark, f"{state_dir}/baseline")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import time
+from datetime import date, datetime
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,6 +15,7 @@ import oracle
 from spendlens.operators import filters, policy
 from spendlens.plans import checks, remediation
 from spendlens.plans.common import billing_lines, table
+from spendlens.schemas import BILLING, BUDGETS
 from spendlens.streaming import admission, monitor, spend
 from spendlens.streaming.batch_log import BatchLog
 
@@ -130,6 +133,38 @@ def test_cost_monitor_resumes_and_ends_with_the_batch_check(spark, small, tmp_pa
     assert landed == billing_lines(spark, small).count()
 
 
+def test_cost_monitor_sums_past_usage_by_day_and_counts_later_usage_once_it_has_begun(spark, tmp_path):
+    def at(hour: int, day: int = 10) -> datetime:
+        return datetime(2026, 3, day, hour, 30)
+
+    def land(rows: list[tuple]) -> None:
+        lines = [
+            {"project": {"id": project}, "service": {"description": "s"}, "labels": labels, "usage_start_time": start,
+             "export_time": exported, "cost": cost, "shard_date": date(2026, 3, 10)}
+            for project, start, exported, cost, labels in rows
+        ]
+        spark.createDataFrame(lines, BILLING).coalesce(1).write.mode("append").parquet(str(tmp_path / "billing_export.parquet"))
+
+    vms = [{"key": "goog-compute-instance-name", "value": name} for name in ("vm1", "vm2")]
+    spark.createDataFrame([], BUDGETS).write.parquet(str(tmp_path / "project_budgets.parquet"))
+    batches = [
+        [("p", at(1), at(10), Decimal(1), vms), ("p", at(2), at(9), Decimal(2), vms), ("p", at(3, 9), at(9), Decimal(4), None),
+         ("p", at(12), at(10), Decimal(8), vms), (None, at(5), None, Decimal(16), None), ("q", at(13), at(9), None, None)],
+        [("p", at(11), at(12), Decimal(32), None), ("p", at(11), at(12), Decimal(32), None), ("p", at(15), at(12), Decimal(64), None),
+         ("p", None, at(12), Decimal(128), None), (None, at(1, 9), at(12), Decimal(-1), None)],
+    ]
+    for batch, rows in enumerate(batches):
+        land(rows)
+        got = monitor.run_cost_monitor(
+            spark, str(tmp_path / "billing_export.parquet"), table(spark, str(tmp_path), "project_budgets"), str(tmp_path / "state")
+        )
+        newest = max(row[2] for row in rows if row[2])
+        want = checks.project_cost_check(spark, str(tmp_path), newest, warehouse=str(tmp_path / f"batch-{batch}"))
+        assert got.count() and not oracle.diff(oracle.rows_of_spark(got), oracle.rows_of_spark(want))
+    kept = monitor.rollup_log(str(tmp_path / "state")).read(spark, 1).select("usage_start_time").distinct().collect()
+    assert {row[0] for row in kept} == {datetime(2026, 3, 9), datetime(2026, 3, 10), at(12), at(13), at(15), None}
+
+
 def test_rollup_deltas_add_up_to_the_one_scan_rollup(spark, medium):
     from spendlens.operators import monitor as checks_ops
     from spendlens.plans.common import default_as_of
