account_cost_alerts: join charges with the days of alerts before repeating them

Symptom: Replaying alerts shuffled several times as much as it read, though few hours have an alert.
Evidence: On 0.09 GB one exchange wrote 476 of 731 MB. Each charge of a VM was repeated for every later day of its month, and only then joined with the days that have an alert.
Fix: Charges meet the alert days of their month by project and month, so each is dealt out once at most. Alerting hours are written once to the shared folder, so Spark knows their size: it copies them to the executors only while they are below its own limit and deals out both sides otherwise.
Effect: at 1 GB of input CPU 838 -> 578 s, shuffle 8.99 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 3467 -> 2142 s, shuffle 55.21 -> 8.88 GB, spill 0.00 -> 0.00 GB, read 2.36 -> 2.36 GB, longest task 35 -> 22 s, peak JVM execution memory of a task 814 -> 537 MB; with hot keys, at 1 GB of input CPU 738 -> 547 s, shuffle 8.99 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from spendlens.functions.clock import end_of_hour
 from spendlens.functions.columns import date_lit, money, null_safe_join, positive_cost, ts_lit
 from spendlens.operators import anomaly, monitor, reports
-from spendlens.session import checkpointed
+from spendlens.session import checkpointed, written
 from spendlens.settings import Settings
 
 P = ("project_id",)
@@ -133,16 +133,16 @@ def _amounts_at(rollup: DataFrame, anomalous: DataFrame, start: datetime, end: d
     """Month-to-date charges per project and ``dim`` at each anomalous check hour.
 
     ``rollup`` holds charges per project, ``dim``, shard and usage hour. Rows
-    fan out to the check days of their shard's month that have an anomaly;
-    rows from before the check day collapse to one, and each row then fans out
-    to the check hours of its day from its usage hour on (at most 24).
+    meet the check days of their shard's month that have an anomaly, so a row
+    is dealt out once and not once for each day; rows from before the check
+    day collapse to one, and each row then fans out to the check hours of its
+    day from its usage hour on (at most 24).
     """
-    charged = rollup.where(F.col("pos").isNotNull())
-    fanned = _fan_to_days(charged, start, end, F.last_day("shard_date"))
-    alert_days = anomalous.select(*P, "D").distinct()
-    fanned = null_safe_join(fanned, alert_days, [*P, "D"], "left_semi")
+    charged = rollup.where(F.col("pos").isNotNull()).withColumn("month", F.trunc("shard_date", "month"))
+    alert_days = anomalous.select(*P, F.trunc("D", "month").alias("month"), "D").distinct()
+    seen = null_safe_join(charged, alert_days, [*P, "month"]).where(F.col("D") >= F.greatest("shard_date", F.to_date("uh")))
     day_start = F.to_timestamp(F.col("D"))
-    collapsed = fanned.withColumn("uh", F.when(F.col("u") < F.col("D"), day_start).otherwise(F.col("uh")))
+    collapsed = seen.withColumn("uh", F.greatest("uh", day_start))
     per_hour = collapsed.groupBy(*P, dim, "D", "uh").agg(F.sum("pos").alias("pos"))
     lo = F.greatest(F.col("uh"), ts_lit(start))
     hi = F.least(day_start + F.expr("INTERVAL 23 HOURS"), ts_lit(end))
@@ -189,10 +189,10 @@ def replay_alerts(
     rollup = checkpointed(alert_replay_rollup(lines, start, end, settings))
     per_project = rollup.where(F.col("set_id") == _PROJECT_SET).select(*P, "shard_date", "uh", "pos", "n")
     checks = replay_checks(lines, start, end, budgets, settings, per_project)
-    # Anomalous check hours feed three branches below; checkpointing them keeps the
-    # replayed checks from being computed once per branch.
+    # Anomalous check hours feed three branches below; writing them once keeps the replayed
+    # checks from being computed for each, and the joins with them know their size.
     anomalous = checks.where(F.col("is_anomaly")).withColumn("D", F.to_date("check_hour"))
-    anomalous = checkpointed(anomalous.withColumnRenamed("today_spend", "current"))
+    anomalous = written(anomalous.withColumnRenamed("today_spend", "current"), "replayed_alerts")
     keyed = [*P, "check_hour"]
     per_service = rollup.where(F.col("set_id") == _SERVICE_SET).select(*P, "service_name", "shard_date", "uh", "pos")
     services = _amounts_at(per_service, anomalous, start, end, "service_name")

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 import oracle
 from spendlens.functions.clock import AsOf, end_of_hour
 from spendlens.functions.columns import ts_lit
-from spendlens.operators import filters, monitor
+from spendlens.operators import filters, monitor, replay
 from spendlens.plans import checks
 from spendlens.plans.common import billing_lines
 
@@ -71,3 +72,25 @@ def test_account_alerts_equal_single_checks_of_the_account(spark, small, tmp_pat
             vms = month.where("resource_name is not null").groupBy("project_id", "resource_name").agg(F.sum("cost").alias("c"))
             best = vms.orderBy(F.desc("c"), F.asc_nulls_last("project_id"), "resource_name").first()
             assert (row["target_project_id"], row["target_resource"]) == (best["project_id"], best["resource_name"])
+
+
+def test_charges_meet_the_days_of_alerts_before_they_are_repeated(spark):
+    """Each alerting hour has the charges of its month's shards so far whose usage has begun, null keys and repeated rows too."""
+    charges = [
+        ("p", "a", date(2026, 3, 5), datetime(2026, 3, 5, 7), Decimal(1)), ("p", "a", date(2026, 3, 5), datetime(2026, 3, 5, 7), Decimal(1)),
+        ("p", "a", date(2026, 3, 5), datetime(2026, 3, 5, 9), Decimal(2)), ("p", None, date(2026, 3, 6), datetime(2026, 2, 27, 9), Decimal(4)),
+        ("p", "b", date(2026, 3, 5), datetime(2026, 3, 6, 1), Decimal(8)), ("p", "b", date(2026, 2, 28), datetime(2026, 3, 1), Decimal(16)),
+        ("p", "b", date(2026, 3, 31), datetime(2026, 3, 31, 23), Decimal(32)), (None, "a", date(2026, 3, 1), datetime(2026, 3, 1), Decimal(64)),
+        ("q", "a", date(2026, 3, 1), datetime(2026, 3, 1), Decimal(128)), ("p", "a", date(2026, 3, 1), datetime(2026, 3, 1), None),
+    ]
+    alerts = [("p", datetime(2026, 3, 5, 8)), ("p", datetime(2026, 3, 6, 0)), ("p", datetime(2026, 3, 6, 1)), ("p", datetime(2026, 4, 1)), (None, datetime(2026, 3, 1))]
+    rollup = spark.createDataFrame(charges, "project_id string, name string, shard_date date, uh timestamp, pos decimal(18,6)")
+    anomalous = spark.createDataFrame(alerts, "project_id string, check_hour timestamp").withColumn("D", F.to_date("check_hour"))
+    got = replay._amounts_at(rollup, anomalous, datetime(2026, 3, 1), datetime(2026, 4, 1), "name")
+    want = {}
+    for project, hour in alerts:
+        for owner, name, shard, start, cost in charges:
+            if owner == project and shard <= hour.date() and shard.month == hour.month and start <= hour and cost is not None:
+                want[project, hour, name] = want.get((project, hour, name), 0) + float(cost)
+    assert {(r["project_id"], r["check_hour"], r["name"]): r["amount"] for r in got.collect()} == want
+    assert got._jdf.queryExecution().optimizedPlan().toString().count("Generate explode") == 1
